@@ -13,63 +13,71 @@ Null handling stays in the JVM: a null array or a null element gives null.
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-_INF = float("inf")
-
-
-def format_double(x: float) -> str:
-    """Shortest round-trip rendering of one double in the JVM style."""
-    if x != x:
-        return "NaN"
-    if x == _INF:
-        return "Infinity"
-    if x == -_INF:
-        return "-Infinity"
-    if x == 0.0:
-        return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
-    r = repr(x)
-    negative = r[0] == "-"
-    if negative:
-        r = r[1:]
-    e = r.find("e")
-    mantissa, exponent = (r[:e], int(r[e + 1:])) if e >= 0 else (r, 0)
-    dot = mantissa.find(".")
-    whole, frac = (mantissa[:dot], mantissa[dot + 1:]) if dot >= 0 else (mantissa, "")
-    digits = whole + frac
-    point = len(whole) + exponent
-    stripped = digits.lstrip("0")
-    point -= len(digits) - len(stripped)
-    digits = stripped.rstrip("0") or "0"
-    if len(digits) == 1:
-        # A one-digit decimal may lose to a closer two-digit one (subnormals).
-        two = "%.1e" % abs(x)
-        if float(two) == abs(x) and two[2] != "0":
-            digits = two[0] + two[2]
-            point = int(two[4:]) + 1
-    magnitude = abs(x)
-    if 1e-3 <= magnitude < 1e7:
-        if point <= 0:
-            text = "0." + "0" * (-point) + digits
-        elif point >= len(digits):
-            text = digits + "0" * (point - len(digits)) + ".0"
+from pyspark.sql import types as T
+
+def _make_formatter():
+    """Build the formatter as a closure so Spark ships it to workers by value."""
+    import math
+
+    _INF = float("inf")
+
+    def format_double(x: float) -> str:
+        """Shortest round-trip rendering of one double in the JVM style."""
+        if x != x:
+            return "NaN"
+        if x == _INF:
+            return "Infinity"
+        if x == -_INF:
+            return "-Infinity"
+        if x == 0.0:
+            return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
+        r = repr(x)
+        negative = r[0] == "-"
+        if negative:
+            r = r[1:]
+        e = r.find("e")
+        mantissa, exponent = (r[:e], int(r[e + 1:])) if e >= 0 else (r, 0)
+        dot = mantissa.find(".")
+        whole, frac = (mantissa[:dot], mantissa[dot + 1:]) if dot >= 0 else (mantissa, "")
+        digits = whole + frac
+        point = len(whole) + exponent
+        stripped = digits.lstrip("0")
+        point -= len(digits) - len(stripped)
+        digits = stripped.rstrip("0") or "0"
+        if len(digits) == 1:
+            # A one-digit decimal may lose to a closer two-digit one (subnormals).
+            two = "%.1e" % abs(x)
+            if float(two) == abs(x) and two[2] != "0":
+                digits = two[0] + two[2]
+                point = int(two[4:]) + 1
+        magnitude = abs(x)
+        if 1e-3 <= magnitude < 1e7:
+            if point <= 0:
+                text = "0." + "0" * (-point) + digits
+            elif point >= len(digits):
+                text = digits + "0" * (point - len(digits)) + ".0"
+            else:
+                text = digits[:point] + "." + digits[point:]
         else:
-            text = digits[:point] + "." + digits[point:]
-    else:
-        text = digits[0] + "." + (digits[1:] or "0") + "E" + str(point - 1)
-    return "-" + text if negative else text
+            text = digits[0] + "." + (digits[1:] or "0") + "E" + str(point - 1)
+        return "-" + text if negative else text
+
+    return format_double
+
+
+format_double = _make_formatter()
+format_double.__doc__ = "Shortest round-trip rendering of one double in the JVM style."
 
 
 def _joiner(sep: str):
-    @F.pandas_udf("string")
+    fmt = _make_formatter()
+
+    @F.pandas_udf(T.StringType())
     def join_doubles(vectors: pd.Series) -> pd.Series:
-        return vectors.map(
-            lambda v: None if v is None else sep.join(format_double(float(x)) for x in v)
-        )
+        return vectors.map(lambda v: None if v is None else sep.join(fmt(float(x)) for x in v))
 
     return join_doubles
 

@@ -16,7 +16,7 @@ Shared rules for element-wise operators on two vectors ``a`` and ``b``:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Two coordinates are equal when they differ by strictly less than this.
@@ -188,20 +188,38 @@ def all_finite(a) -> Column:
     return F.forall(a, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
 
 
-def nearest_centroid(point, centroids) -> Column:
+def nearest_centroid(point, centroids, with_centroid: bool = False) -> Column:
     """Nearest entry of ``centroids`` (``ARRAY<STRUCT<cluster INT, centroid ARRAY<DOUBLE>>>``).
 
-    Returns ``STRUCT<d2 DOUBLE, cluster INT>``: the smallest squared distance
-    and its cluster.  Struct ordering compares ``d2`` first and then the
-    cluster id, so ties go to the lowest id.  Null for an empty list.
+    Returns ``STRUCT<d2 DOUBLE, cluster INT>`` (plus ``centroid`` when asked):
+    the smallest squared distance and its cluster.  Struct ordering compares
+    ``d2`` first and then the cluster id, so ties go to the lowest id.  Null
+    for an empty list.  Runs per row inside the scan: no shuffle.
     """
     point, centroids = _col(point), _col(centroids)
-    return F.array_min(
-        F.transform(
-            centroids,
-            lambda c: F.struct(
-                vec_squared_distance(point, c["centroid"]).alias("d2"),
-                c["cluster"].alias("cluster"),
-            ),
-        )
+
+    def entry(c):
+        fields = [vec_squared_distance(point, c["centroid"]).alias("d2"), c["cluster"].alias("cluster")]
+        if with_centroid:
+            fields.append(c["centroid"].alias("centroid"))
+        return F.struct(*fields)
+
+    return F.array_min(F.transform(centroids, entry))
+
+
+def vector_sum_by(df: DataFrame, keys: list[str], vector_col: str) -> DataFrame:
+    """Element-wise vector sum and row count per key: ``(*keys, point_sum, num_points)``.
+
+    Vectors are exploded to ``(position, value)`` inside the scan stage and
+    summed by a hash aggregate with map-side combining, so each task ships at
+    most one partial sum per key and position; no group is ever collected.
+    All vectors of one key must have the same length.
+    """
+    exploded = df.select(*keys, F.posexplode(vector_col).alias("_pos", "_x"))
+    per_pos = exploded.groupBy(*keys, "_pos").agg(
+        F.sum("_x").alias("_s"), F.count("*").alias("_n")
+    )
+    return per_pos.groupBy(*keys).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_s"))), lambda e: e["_s"]).alias("point_sum"),
+        F.max(F.when(F.col("_pos") == 0, F.col("_n"))).cast("long").alias("num_points"),
     )

@@ -72,15 +72,23 @@ def history_frame(spark: SparkSession, results: list[ModelResult], key_fields: l
     return spark.createDataFrame(rows, schema)
 
 
-def label_points(points: DataFrame, centroids: DataFrame, join_cols: list[str], vector_col: str = "point") -> DataFrame:
+def label_points(
+    points: DataFrame,
+    centroids: DataFrame,
+    join_cols: list[str],
+    vector_col: str = "point",
+    model_cols: list[str] = (),
+) -> DataFrame:
     """Label each point with its nearest centroid among those sharing ``join_cols``.
 
-    ``centroids`` is ``(*join_cols, cluster, centroid)``; it is folded into one
-    sorted list per key and joined to the points, so the points are never
-    shuffled when the list side is small enough for Spark to broadcast.
-    Adds ``cluster`` and ``squared_distance``; points without centroids drop out.
+    ``centroids`` is ``(*join_cols, *model_cols, cluster, centroid)``; it is
+    folded into one sorted list per model and joined to the points, so the
+    points are never shuffled when the list side is small enough for Spark to
+    broadcast.  With several models per join key (``model_cols``) a point
+    gets one row per model.  Adds ``cluster`` and ``squared_distance``;
+    points without centroids drop out.
     """
-    lists = centroids.groupBy(*join_cols).agg(
+    lists = centroids.groupBy(*join_cols, *model_cols).agg(
         F.array_sort(F.collect_list(F.struct("cluster", "centroid"))).alias("_cents")
     )
     near = nearest_centroid(F.col(vector_col), F.col("_cents"))
@@ -203,8 +211,10 @@ def variant_comparison(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "point_datasets"),
         variants=["fixed", "converge"],
     )
-    fixed = centroid_frame(spark, [_rekey(r) for r in results if r.key[2] == "fixed"], _DATASET)
-    conv = centroid_frame(spark, [_rekey(r) for r in results if r.key[2] == "converge"], _DATASET)
+    fixed_results = [r for r in results if r.key[2] == "fixed"]
+    converge_results_ = [r for r in results if r.key[2] == "converge"]
+    fixed = centroid_frame(spark, [_rekey(r) for r in fixed_results], _DATASET)
+    conv = centroid_frame(spark, [_rekey(r) for r in converge_results_], _DATASET)
     joined = fixed.select("dataset", "cluster", F.col("centroid").alias("fixed_centroid")).join(
         conv.select("dataset", "cluster", F.col("centroid").alias("converge_centroid")),
         ["dataset", "cluster"],

@@ -52,6 +52,11 @@ from pyspark.sql import types as T
 
 # Largest centroid payload (bytes of doubles) shipped to executors per pass.
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# Partial-sum rows (over all partitions) that may be merged on the driver
+# instead of by a shuffle; above this the merge is a Spark aggregate.
+MAX_DRIVER_MERGE_ROWS = 2_000_000
+# Coordinates per cached partition the point table aims for.
+TARGET_VALUES_PER_PARTITION = 2_000_000
 
 # Positions in the kernel's long-form output besides coordinates 0..d-1.
 POS_COUNT = -1
@@ -230,27 +235,48 @@ def _run_pass(spark: SparkSession, points: DataFrame, states: list[_State]) -> d
             f"centroids of the active models take {size} bytes, above the broadcast limit "
             f"{MAX_BROADCAST_BYTES}; fit fewer models per call"
         )
+    # Rows the kernel emits per partition: (d + 2) per cluster plus two per model.
+    per_partition = sum(s.cents.shape[0] * (s.cents.shape[1] + 2) + 2 for s in states)
+    partial_rows = per_partition * points.rdd.getNumPartitions()
     bc = spark.sparkContext.broadcast(payload)
     try:
         groups = list(payload.keys())
         active = points.filter(F.col("_group").isin(groups))
         partials = active.mapInArrow(_make_kernel(bc), PARTIAL_SCHEMA)
-        merged = partials.groupBy("model", "cluster", "pos").agg(F.sum("value").alias("value"))
-        rows = merged.collect()
+        if partial_rows <= MAX_DRIVER_MERGE_ROWS:
+            # Small enough to merge on the driver: skips a shuffle stage per step.
+            table = partials.toArrow()
+            rows = _merge_arrow(table)
+        else:
+            merged = partials.groupBy("model", "cluster", "pos").agg(F.sum("value").alias("value"))
+            rows = _merge_arrow(merged.toArrow())
     finally:
         bc.destroy()
     out: dict[int, dict] = {}
-    for r in rows:
-        m = out.setdefault(r["model"], {"cells": {}, "prev_loss": None, "changed": None})
-        if r["pos"] == POS_PREV_LOSS:
-            m["prev_loss"] = r["value"]
-        elif r["pos"] == POS_CHANGED:
-            m["changed"] = r["value"]
+    for (model, cluster, pos), value in rows.items():
+        m = out.setdefault(model, {"cells": {}, "prev_loss": None, "changed": None})
+        if pos == POS_PREV_LOSS:
+            m["prev_loss"] = value
+        elif pos == POS_CHANGED:
+            m["changed"] = value
         else:
-            m["cells"].setdefault(r["cluster"], {})[r["pos"]] = r["value"]
+            m["cells"].setdefault(cluster, {})[pos] = value
     return out
 
 
+def _merge_arrow(table: pa.Table) -> dict[tuple[int, int, int], float]:
+    """Sum the ``value`` column per ``(model, cluster, pos)`` of a small Arrow table."""
+    if table.num_rows == 0:
+        return {}
+    summed = table.group_by(["model", "cluster", "pos"]).aggregate([("value", "sum")])
+    keys = zip(
+        summed.column("model").to_pylist(),
+        summed.column("cluster").to_pylist(),
+        summed.column("pos").to_pylist(),
+    )
+    return dict(zip(keys, summed.column("value_sum").to_pylist()))
+
+
 def _cluster_stats(cells: dict[int, dict[int, float]], dim: int):
     ids = sorted(cells)
     counts = {c: int(round(cells[c].get(POS_COUNT, 0.0))) for c in ids}
@@ -259,14 +285,27 @@ def _cluster_stats(cells: dict[int, dict[int, float]], dim: int):
     return ids, counts, self_loss, sums
 
 
-def prepare_points(points: DataFrame, group_col: str, vector_col: str) -> DataFrame:
-    """Project, rebalance when the input is too coarse, and persist the points of a fit."""
+def prepare_points(points: DataFrame, group_col: str, vector_col: str, max_dim: int) -> DataFrame:
+    """Project, size the partitions to the data, and persist the points of a fit.
+
+    Partitions aim at about ``TARGET_VALUES_PER_PARTITION`` coordinates: a
+    large input keeps (at least) its own split count, a coarse one (a single
+    big file) is spread over the cluster, and a tiny one is folded into few
+    partitions so a step is not dominated by task start-up.
+    """
     spark = points.sparkSession
     prepared = points.select(F.col(group_col).alias("_group"), F.col(vector_col).alias("_point"))
-    parallelism = spark.sparkContext.defaultParallelism
-    if prepared.rdd.getNumPartitions() < parallelism:
-        prepared = prepared.repartition(parallelism)
-    return prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    current = prepared.rdd.getNumPartitions()
+    rows = prepared.count()
+    wanted = max(1, -(-rows * max(max_dim, 1) // TARGET_VALUES_PER_PARTITION))
+    wanted = min(wanted, max(current, spark.sparkContext.defaultParallelism))
+    if wanted > current:
+        prepared = prepared.repartition(wanted)
+    elif wanted < current:
+        prepared = prepared.coalesce(wanted)
+    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    prepared.count()
+    return prepared
 
 
 def fit_models(
@@ -307,7 +346,8 @@ def fit_models(
         _check_resumed(st)
         states.append(st)
 
-    prepared = prepare_points(points, group_col, vector_col) if states else None
+    max_dim = max((s.cents.shape[1] for s in states), default=0)
+    prepared = prepare_points(points, group_col, vector_col, max_dim) if states else None
     try:
         active = [s for s in states if s.result is None]
         while active:

@@ -26,7 +26,6 @@ NUMERAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # Leading or trailing characters at or below U+0020.
 EDGE_CONTROL_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
-_EMPTY_STRINGS = F.expr("CAST(array() AS ARRAY<STRING>)")
 
 
 def strip_controls(c: Column) -> Column:
@@ -37,7 +36,7 @@ def strip_controls(c: Column) -> Column:
 def split_fields(value: Column) -> Column:
     """Comma-separated fields with empty fields at the end dropped."""
     trimmed = F.regexp_replace(value, ",+$", "")
-    return F.when(trimmed == "", _EMPTY_STRINGS).otherwise(F.split(trimmed, ",", -1))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, ",", -1))
 
 
 def is_numeral(field: Column) -> Column:
