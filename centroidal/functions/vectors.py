@@ -158,10 +158,13 @@ def _comparable(a: Column, b: Column) -> Column:
 
 
 def _differs(a: Column, b: Column) -> Column:
-    return F.exists(
-        F.transform(a, lambda x, i: F.abs(x - F.try_element_at(b, i + 1)) >= EQUALITY_EPSILON),
-        lambda t: t,
-    )
+    # Spark orders NaN above every number, so a NaN difference is excluded
+    # explicitly: it never counts as a difference.
+    def far(x, i):
+        d = F.abs(x - F.try_element_at(b, i + 1))
+        return ~F.isnan(d) & (d >= EQUALITY_EPSILON)
+
+    return F.exists(F.transform(a, far), lambda t: t)
 
 
 def vec_approx_equal(a, b) -> Column:
