@@ -55,8 +55,10 @@ MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 # Partial-sum rows (over all partitions) that may be merged on the driver
 # instead of by a shuffle; above this the merge is a Spark aggregate.
 MAX_DRIVER_MERGE_ROWS = 2_000_000
-# Coordinates per cached partition the point table aims for.
+# Coordinates per cached partition the point table aims for, and the fewest
+# worth a task of their own (below that, task start-up dominates a step).
 TARGET_VALUES_PER_PARTITION = 2_000_000
+MIN_VALUES_PER_PARTITION = 50_000
 
 # Positions in the kernel's long-form output besides coordinates 0..d-1.
 POS_COUNT = -1
@@ -290,15 +292,21 @@ def prepare_points(points: DataFrame, group_col: str, vector_col: str, max_dim:
 
     Partitions aim at about ``TARGET_VALUES_PER_PARTITION`` coordinates: a
     large input keeps (at least) its own split count, a coarse one (a single
-    big file) is spread over the cluster, and a tiny one is folded into few
-    partitions so a step is not dominated by task start-up.
+    big file) is spread over every core of the cluster, and a tiny one is
+    folded into few partitions so a step is not dominated by task start-up.
     """
     spark = points.sparkSession
     prepared = points.select(F.col(group_col).alias("_group"), F.col(vector_col).alias("_point"))
     current = prepared.rdd.getNumPartitions()
     rows = prepared.count()
-    wanted = max(1, -(-rows * max(max_dim, 1) // TARGET_VALUES_PER_PARTITION))
-    wanted = min(wanted, max(current, spark.sparkContext.defaultParallelism))
+    values = rows * max(max_dim, 1)
+    parallelism = spark.sparkContext.defaultParallelism
+    wanted = max(
+        -(-values // TARGET_VALUES_PER_PARTITION),
+        min(parallelism, -(-values // MIN_VALUES_PER_PARTITION)),
+        1,
+    )
+    wanted = min(wanted, max(current, parallelism))
     if wanted > current:
         prepared = prepared.repartition(wanted)
     elif wanted < current:
