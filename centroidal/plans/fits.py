@@ -306,3 +306,41 @@ def lineitem_kmeans(spark: SparkSession, root: str, k: int = 8, max_iterations:
         for c in sorted(res.centroids)
     ]
     return spark.createDataFrame(rows, "cluster INT, centroid ARRAY<DOUBLE>, num_points BIGINT, loss DOUBLE")
+
+
+def scalability_benchmark(
+    spark: SparkSession,
+    root: str,
+    scales: tuple[int, ...] = (1, 2, 4),
+    ks: tuple[int, ...] = (2, 8),
+    steps: int = 3,
+) -> DataFrame:
+    """Time the fixed-variant fit as the data, dimension and cluster count grow.
+
+    Every valid typed vector is used at every scale; scale ``s`` repeats each
+    vector ``s`` times (a generator over the rows, no join), so the work grows
+    with the table.  Each (scale, k) fits all datasets together for ``steps``
+    steps.  Rows report the points and coordinates processed, the widest
+    dimension, and wall-clock seconds in total and per step.
+    """
+    import time
+
+    fv = read_table(spark, root, "feature_vectors")
+    pds = read_table(spark, root, "point_datasets")
+    base = valid_vectors(fv, pds)
+    rows = []
+    for scale in scales:
+        points = base.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(scale)))).drop("_copy")
+        stats = points.agg(F.count("*").alias("n"), F.sum("dim").alias("values"), F.max("dim").alias("d")).first()
+        for k in ks:
+            specs = _vector_specs(base, [k], ["fixed"], steps, DEFAULT_TOLERANCE)
+            start = time.time()
+            fit_models(points, specs, group_col="dataset")
+            seconds = time.time() - start
+            rows.append((scale, int(stats["n"] or 0), int(stats["values"] or 0), int(stats["d"] or 0), k,
+                         len(specs), steps, seconds, seconds / steps))
+    schema = (
+        "scale INT, points BIGINT, coordinates BIGINT, max_dim INT, k INT, models INT, steps INT, "
+        "seconds DOUBLE, seconds_per_step DOUBLE"
+    )
+    return spark.createDataFrame(rows, schema)

@@ -35,6 +35,7 @@ from centroidal.operators.validation import (
 )
 from centroidal.sources.tables import read_table
 from centroidal.sources.text import read_clustered as _read_clustered
+from centroidal.sources.text import rejected_per_run
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -264,6 +265,12 @@ def read_clustered(spark: SparkSession, root: str) -> DataFrame:
     return _read_clustered(cl, rc, pds)
 
 
+def clustered_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Per run of the labelled output, how many lines fail to parse and are left out."""
+    cl, rc, pds = _tables(spark, root, "clustered_lines", "run_configs", "point_datasets")
+    return rejected_per_run(cl, rc, pds)
+
+
 def cluster_sums(spark: SparkSession, root: str) -> DataFrame:
     """Vector sum and count per (run, cluster) of earlier runs' labelled output."""
     return vector_sum_by(read_clustered(spark, root), ["run_id", "cluster"], "point")
