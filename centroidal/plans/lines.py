@@ -155,3 +155,74 @@ def seed_centroids(spark: SparkSession, root: str) -> DataFrame:
     firsts = first_k(points, ["dataset"], ["file_path", "line_no"], int(max_k), "cluster")
     joined = firsts.join(runs.select("run_id", "dataset", "k"), "dataset").filter(F.col("cluster") < F.col("k"))
     return joined.select("run_id", "cluster", "file_path", "line_no", "point")
+
+
+# Reference SQL (DuckDB) for the line reports, over the tables by their names.
+SCAN_LINES_SQL = """
+SELECT min(line_id) AS line_id, min(dataset) AS dataset, file_path, line_no, min(value) AS value,
+       min(landed_at) AS first_landed_at, count(DISTINCT landed_at) AS deliveries
+FROM point_lines
+GROUP BY file_path, line_no
+"""
+
+FILE_ARRIVALS_SQL = """
+WITH pos AS (
+    SELECT file_path, line_no, min(dataset) AS dataset, min(landed_at) AS arrival,
+           count(DISTINCT landed_at) AS n
+    FROM point_lines GROUP BY file_path, line_no
+), firsts AS (
+    SELECT file_path, min(arrival) AS first_at FROM pos GROUP BY file_path
+)
+SELECT p.file_path, min(p.dataset) AS dataset, count(*) AS lines, max(p.line_no) AS max_line_no,
+       max(p.line_no) - count(*) AS missing, min(p.arrival) AS first_landed_at, max(p.arrival) AS complete_at,
+       sum(CASE WHEN p.arrival > f.first_at + INTERVAL 24 HOUR THEN 1 ELSE 0 END) AS late_lines,
+       sum(CASE WHEN p.n > 1 THEN 1 ELSE 0 END) AS redelivered
+FROM pos p JOIN firsts f USING (file_path)
+GROUP BY p.file_path
+"""
+
+DATASET_DIMENSION_PROFILE_SQL = """
+WITH lines AS (
+    SELECT file_path, line_no, min(dataset) AS dataset, min(value) AS value
+    FROM point_lines GROUP BY file_path, line_no
+), counted AS (
+    SELECT dataset,
+           CASE WHEN regexp_replace(value, ',+$', '') = '' THEN 0
+                ELSE len(string_split(regexp_replace(value, ',+$', ''), ',')) END AS fields
+    FROM lines
+)
+SELECT c.dataset, c.fields::INTEGER AS fields, count(*) AS lines, d.dim AS expected_dim,
+       coalesce(c.fields = d.dim, false) AS matches
+FROM counted c LEFT JOIN point_datasets d USING (dataset)
+GROUP BY c.dataset, c.fields, d.dim
+"""
+
+POINT_LINE_VALIDATION_SQL = r"""
+WITH lines AS (
+    SELECT file_path, line_no, min(line_id) AS line_id, min(dataset) AS dataset, min(value) AS value
+    FROM point_lines GROUP BY file_path, line_no
+), split AS (
+    SELECT l.*, d.dim,
+           CASE WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+                ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS parts
+    FROM lines l LEFT JOIN point_datasets d USING (dataset)
+), checked AS (
+    SELECT *,
+           len(list_filter(parts, lambda f: NOT (
+               regexp_full_match(regexp_replace(f, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                                 '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+               AND isfinite(TRY_CAST(regexp_replace(f, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE))
+           ))) AS bad_fields
+    FROM split
+), reasons AS (
+    SELECT *,
+           CASE WHEN dim IS NULL THEN 'unknown_dataset'
+                WHEN regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') = '' THEN 'blank'
+                WHEN bad_fields > 0 THEN 'not_a_number'
+                WHEN len(parts) <> dim THEN 'wrong_dim'
+           END AS reason
+    FROM checked
+)
+SELECT line_id, dataset, file_path, line_no, len(parts)::INTEGER AS fields, reason IS NULL AS valid, reason
+FROM reasons
+"""

@@ -345,3 +345,114 @@ def label_agreement(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.col("_agree").cast("long")).alias("agreeing"),
         F.sum((~F.col("_known")).cast("long")).alias("unknown_label"),
     )
+
+
+# Reference SQL (DuckDB) for the reports, over the tables by their names.
+RUN_CONFIG_VALIDATION_SQL = """
+SELECT r.run_id, r.dataset, r.num_clusters AS k,
+       coalesce(r.max_iterations, 100) AS max_iterations, coalesce(r.tolerance, 0.01) AS tolerance,
+       coalesce(lower(trim(r.variant)), 'fixed') AS variant,
+       CASE WHEN d.dataset IS NULL THEN 'unknown_dataset'
+            WHEN r.num_clusters IS NULL THEN 'missing_k'
+            WHEN r.num_clusters < 1 THEN 'bad_k'
+            WHEN coalesce(r.max_iterations, 100) < 1 THEN 'bad_max_iterations'
+            WHEN coalesce(r.tolerance, 0.01) < 0 THEN 'bad_tolerance'
+            WHEN coalesce(lower(trim(r.variant)), 'fixed') NOT IN ('fixed', 'converge') THEN 'bad_variant'
+            WHEN r.output_path IS NULL THEN 'missing_output'
+       END AS error
+FROM run_configs r LEFT JOIN point_datasets d ON r.dataset = d.dataset
+"""
+RUN_CONFIG_VALIDATION_SQL = f"""
+SELECT run_id, dataset, k, max_iterations, tolerance, variant, error IS NULL AS valid, error
+FROM ({RUN_CONFIG_VALIDATION_SQL})
+"""
+
+RAGGED_VECTORS_SQL = """
+SELECT f.vector_id, f.dataset, len(f.features)::INTEGER AS dim, d.dim AS expected_dim
+FROM feature_vectors f JOIN point_datasets d USING (dataset)
+WHERE f.features IS NOT NULL AND len(f.features) <> d.dim
+"""
+
+VECTOR_QUARANTINE_SQL = """
+WITH checked AS (
+    SELECT f.vector_id, f.dataset, f.source,
+           CASE WHEN f.features IS NULL THEN NULL ELSE len(f.features)::INTEGER END AS length,
+           CASE WHEN d.dataset IS NULL THEN 'unknown_dataset'
+                WHEN f.features IS NULL THEN 'null_features'
+                WHEN len(f.features) <> d.dim THEN 'wrong_dim'
+                WHEN len(list_filter(f.features, lambda x: x IS NULL)) > 0 THEN 'null_element'
+                WHEN len(list_filter(f.features, lambda x: NOT isfinite(x))) > 0 THEN 'not_finite'
+           END AS reason
+    FROM feature_vectors f LEFT JOIN point_datasets d USING (dataset)
+)
+SELECT * FROM checked WHERE reason IS NOT NULL
+"""
+
+MERGE_PARTIALS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM partial_sums WHERE num_points > 0),
+cells AS (
+    SELECT run_id, step, cluster, generate_subscripts(point_sum, 1) AS pos, unnest(point_sum) AS x FROM rows
+),
+sums AS (SELECT run_id, step, cluster, pos, sum(x) AS sx FROM cells GROUP BY run_id, step, cluster, pos),
+counts AS (SELECT run_id, step, cluster, sum(num_points) AS num_points FROM rows GROUP BY run_id, step, cluster)
+SELECT s.run_id, s.step, s.cluster, list(s.sx / c.num_points ORDER BY s.pos) AS centroid, c.num_points::BIGINT AS num_points
+FROM sums s JOIN counts c USING (run_id, step, cluster)
+GROUP BY s.run_id, s.step, s.cluster, c.num_points
+"""
+
+_USABLE_CENTROIDS_SQL = """
+    SELECT DISTINCT c.model_id, c.dataset, c.created_at, c.cluster, c.centroid
+    FROM centroid_sets c JOIN point_datasets d USING (dataset)
+    WHERE c.centroid IS NOT NULL AND len(c.centroid) = d.dim
+      AND len(list_filter(c.centroid, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+"""
+
+CENTROID_DISTANCES_SQL = f"""
+WITH usable AS ({_USABLE_CENTROIDS_SQL})
+SELECT a.model_id, a.cluster AS cluster_a, b.cluster AS cluster_b,
+       sqrt(list_reduce(list_transform(range(1, len(a.centroid) + 1),
+            lambda i: (a.centroid[i] - b.centroid[i]) * (a.centroid[i] - b.centroid[i])), lambda x, y: x + y)) AS distance
+FROM usable a JOIN usable b ON a.model_id = b.model_id AND a.cluster < b.cluster
+"""
+
+_LATEST_ASSIGNMENT_SQL = f"""
+WITH usable AS ({_USABLE_CENTROIDS_SQL}),
+latest AS (SELECT dataset, arg_max(model_id, created_at) AS model_id FROM centroid_sets GROUP BY dataset),
+vectors AS (
+    SELECT f.vector_id, f.dataset, f.features AS point
+    FROM feature_vectors f JOIN point_datasets d USING (dataset)
+    WHERE f.features IS NOT NULL AND len(f.features) = d.dim
+      AND len(list_filter(f.features, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+),
+scored AS (
+    SELECT v.vector_id, v.dataset, u.model_id, u.cluster,
+           list_reduce(list_transform(range(1, len(v.point) + 1),
+               lambda i: (v.point[i] - u.centroid[i]) * (v.point[i] - u.centroid[i])), lambda x, y: x + y) AS d2
+    FROM vectors v JOIN latest l USING (dataset) JOIN usable u ON u.model_id = l.model_id
+),
+nearest AS (
+    SELECT *, row_number() OVER (PARTITION BY vector_id ORDER BY d2, cluster) AS rn FROM scored
+)
+"""
+
+ASSIGN_NEAREST_SQL = _LATEST_ASSIGNMENT_SQL + """
+SELECT vector_id, dataset, model_id, cluster, sqrt(d2) AS distance FROM nearest WHERE rn = 1
+"""
+
+CLUSTER_SPREAD_SQL = _LATEST_ASSIGNMENT_SQL + """
+SELECT dataset, model_id, cluster, count(*) AS num_points, sum(d2) AS loss,
+       avg(sqrt(d2)) AS mean_distance, max(sqrt(d2)) AS max_distance
+FROM nearest WHERE rn = 1 GROUP BY dataset, model_id, cluster
+"""
+
+FIRST_K_SQL = """
+WITH vectors AS (
+    SELECT f.vector_id, f.dataset, f.features AS point
+    FROM feature_vectors f JOIN point_datasets d USING (dataset)
+    WHERE f.features IS NOT NULL AND len(f.features) = d.dim
+      AND len(list_filter(f.features, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY vector_id) - 1 AS seed_index FROM vectors
+)
+SELECT dataset, seed_index::INTEGER AS seed_index, vector_id, point FROM ranked WHERE seed_index < 4
+"""

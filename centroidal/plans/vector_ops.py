@@ -134,8 +134,8 @@ SELECT pair_id,
        CASE WHEN a IS NULL OR b IS NULL OR len(b) < len(a) THEN NULL
             WHEN len(a) = 0 THEN 0.0
             ELSE list_reduce(
-                   list_transform(range(len(a)), i -> (a[i + 1] - b[i + 1]) * (a[i + 1] - b[i + 1])),
-                   (x, y) -> x + y)
+                   list_transform(range(len(a)), lambda i: (a[i + 1] - b[i + 1]) * (a[i + 1] - b[i + 1])),
+                   lambda x, y: x + y)
        END AS squared_distance
 FROM vector_pairs
 """
@@ -148,11 +148,11 @@ FROM vector_pairs
 VEC_ADD_SQL = """
 SELECT pair_id,
        CASE WHEN a IS NULL OR b IS NULL OR len(b) < len(a) THEN NULL
-            ELSE list_transform(range(len(a)), i -> a[i + 1] + b[i + 1]) END AS result
+            ELSE list_transform(range(len(a)), lambda i: a[i + 1] + b[i + 1]) END AS result
 FROM vector_pairs
 """
 
 VEC_MUL_SCALAR_SQL = """
-SELECT pair_id, CASE WHEN a IS NULL OR s IS NULL THEN NULL ELSE list_transform(a, x -> x * s) END AS result
+SELECT pair_id, CASE WHEN a IS NULL OR s IS NULL THEN NULL ELSE list_transform(a, lambda x: x * s) END AS result
 FROM vector_pairs
 """

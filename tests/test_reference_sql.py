@@ -1,0 +1,94 @@
+import datetime
+import math
+import os
+
+import duckdb
+import pytest
+
+from centroidal.plans import lines, reports, vector_ops
+
+TABLES = [
+    "point_datasets", "run_configs", "point_lines", "feature_vectors", "centroid_sets", "partial_sums",
+    "vector_pairs",
+]
+
+CASES = [
+    ("scan_lines", lines.scan_lines, lines.SCAN_LINES_SQL, ["file_path", "line_no"]),
+    ("file_arrivals", lines.file_arrivals, lines.FILE_ARRIVALS_SQL, ["file_path"]),
+    ("dataset_dimension_profile", lines.dataset_dimension_profile, lines.DATASET_DIMENSION_PROFILE_SQL, ["dataset", "fields"]),
+    ("point_line_validation", None, lines.POINT_LINE_VALIDATION_SQL, ["file_path", "line_no"]),
+    ("run_config_validation", reports.run_config_validation, reports.RUN_CONFIG_VALIDATION_SQL, ["run_id"]),
+    ("ragged_vectors", reports.ragged_vectors, reports.RAGGED_VECTORS_SQL, ["vector_id"]),
+    ("vector_quarantine", reports.vector_quarantine, reports.VECTOR_QUARANTINE_SQL, ["vector_id"]),
+    ("merge_partials", reports.merge_partials, reports.MERGE_PARTIALS_SQL, ["run_id", "step", "cluster"]),
+    ("centroid_distances", reports.centroid_distances, reports.CENTROID_DISTANCES_SQL, ["model_id", "cluster_a", "cluster_b"]),
+    ("assign_nearest", reports.assign_nearest, reports.ASSIGN_NEAREST_SQL, ["vector_id"]),
+    ("cluster_spread", reports.cluster_spread, reports.CLUSTER_SPREAD_SQL, ["dataset", "cluster"]),
+    ("first_k", reports.first_k_vectors, reports.FIRST_K_SQL, ["dataset", "seed_index"]),
+    ("vec_squared_distance", vector_ops.vec_squared_distance, vector_ops.VEC_SQUARED_DISTANCE_SQL, ["pair_id"]),
+    ("vec_dim", vector_ops.vec_dim, vector_ops.VEC_DIM_SQL, ["pair_id"]),
+    ("vec_add", vector_ops.vec_add, vector_ops.VEC_ADD_SQL, ["pair_id"]),
+    ("vec_mul_scalar", vector_ops.vec_mul_scalar, vector_ops.VEC_MUL_SCALAR_SQL, ["pair_id"]),
+]
+
+
+def duck(root, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, [dict(zip(names, row)) for row in cur.fetchall()]
+
+
+def norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return [norm(x) for x in v]
+    return v
+
+
+def close(a, b):
+    if isinstance(a, list) or isinstance(b, list):
+        return isinstance(a, list) and isinstance(b, list) and len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isinf(a) or math.isinf(b):
+            return a == b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def rows_by_key(records, key, cols):
+    out = {}
+    for rec in records:
+        rec = {c: norm(rec[c]) for c in cols}
+        out[tuple(rec[k] for k in key)] = rec
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("case", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_reference_sql(spark, data_root, folder, case, scratch):
+    name, query, sql, key = case
+    root = os.path.join(data_root, folder)
+    if query is None:
+        got_df = lines.point_line_validation(spark, root, quarantine_path=f"{scratch}/q")
+    else:
+        got_df = query(spark, root)
+    got = [r.asDict() for r in got_df.collect()]
+    want_cols, want = duck(root, sql)
+    cols = got_df.columns
+    assert sorted(cols) == sorted(want_cols), (name, cols, want_cols)
+    g, w = rows_by_key(got, key, cols), rows_by_key(want, key, cols)
+    assert len(g) == len(got) and len(w) == len(want)
+    assert g.keys() == w.keys(), name
+    bad = [(k, c, g[k][c], w[k][c]) for k in g for c in cols if not close(g[k][c], w[k][c])]
+    assert not bad, bad[:5]
