@@ -425,6 +425,10 @@ def _advance(s: _State, stat: dict | None) -> list:
     fresh_loss = {int(c): self_loss.get(int(c), 0.0) for c in s.ids}
     done: list = []
     t = s.t
+    if not keep:
+        # No point reached any centroid (the group has no points): nothing to fit.
+        _finish(s, new_ids, new_cents, t)
+        return done
 
     if spec.variant == "converge":
         if s.prev_ids is not None:
