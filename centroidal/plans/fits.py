@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from centroidal.functions.vectors import nearest_centroid, vec_assemble, vec_distance, all_finite
+from centroidal.functions.vectors import all_finite, nearest_centroid, vec_assemble, vec_distance
+from centroidal.operators.joins import join_models
 from centroidal.operators.seeding import first_k
 from centroidal.operators.validation import (
     DEFAULT_MAX_ITERATIONS,
@@ -93,7 +94,7 @@ def label_points(
     )
     near = nearest_centroid(F.col(vector_col), F.col("_cents"))
     return (
-        points.join(lists, join_cols, "inner")
+        join_models(points, lists, list(join_cols), centroids)
         .withColumn("_near", near)
         .withColumn("cluster", F.col("_near.cluster"))
         .withColumn("squared_distance", F.col("_near.d2"))

@@ -21,6 +21,7 @@ from centroidal.functions.vectors import (
     vec_sub,
     vector_sum_by,
 )
+from centroidal.operators.joins import join_models
 from centroidal.operators.seeding import first_k
 from centroidal.operators.validation import (
     latest_models,
@@ -42,22 +43,27 @@ def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
-def latest_model_lists(centroid_sets: DataFrame, point_datasets: DataFrame) -> DataFrame:
-    """``(dataset, model_id, centroids)`` of each dataset's latest model, usable centroids only."""
-    usable = usable_centroids(centroid_sets, point_datasets).join(
+def latest_usable_centroids(centroid_sets: DataFrame, point_datasets: DataFrame) -> DataFrame:
+    """Usable centroid rows of each dataset's latest model."""
+    return usable_centroids(centroid_sets, point_datasets).join(
         latest_models(centroid_sets), ["dataset", "model_id"], "inner"
     )
-    return model_centroid_lists(usable, ["dataset", "model_id"])
+
+
+def latest_model_lists(centroid_sets: DataFrame, point_datasets: DataFrame) -> DataFrame:
+    """``(dataset, model_id, centroids)`` of each dataset's latest model, usable centroids only."""
+    return model_centroid_lists(latest_usable_centroids(centroid_sets, point_datasets), ["dataset", "model_id"])
 
 
 def assign_latest(
     points: DataFrame, centroid_sets: DataFrame, point_datasets: DataFrame, with_centroid: bool = False
 ) -> DataFrame:
     """Points labelled against their dataset's latest model: adds model_id, cluster, distance."""
-    lists = latest_model_lists(centroid_sets, point_datasets)
+    rows = latest_usable_centroids(centroid_sets, point_datasets)
+    lists = model_centroid_lists(rows, ["dataset", "model_id"])
     near = nearest_centroid(F.col("point"), F.col("centroids"), with_centroid=with_centroid)
     out = (
-        points.join(lists, "dataset", "inner")
+        join_models(points, lists, ["dataset"], rows)
         .withColumn("_near", near)
         .withColumn("cluster", F.col("_near.cluster"))
         .withColumn("squared_distance", F.col("_near.d2"))
@@ -190,7 +196,7 @@ def model_switch_flows(spark: SparkSession, root: str) -> DataFrame:
     new = lists.filter("recency = 1").select("dataset", F.col("model_id").alias("new_model_id"), F.col("centroids").alias("new_cs"))
     old = lists.filter("recency = 2").select("dataset", F.col("model_id").alias("old_model_id"), F.col("centroids").alias("old_cs"))
     models = new.join(old, "dataset", "inner")
-    points = valid_vectors(fv, pds).join(models, "dataset", "inner")
+    points = join_models(valid_vectors(fv, pds), models, ["dataset"], usable)
     flows = points.select(
         "dataset",
         "old_model_id",
@@ -302,7 +308,7 @@ def member_distances(spark: SparkSession, root: str) -> DataFrame:
     cl, rc, pds, cs = _tables(spark, root, "clustered_lines", "run_configs", "point_datasets", "centroid_sets")
     points = _read_clustered(cl, rc, pds)
     cents = run_model_centroids(cs)
-    joined = points.join(cents, ["run_id", "cluster"], "inner").filter(F.size("centroid") == F.size("point"))
+    joined = join_models(points, cents, ["run_id", "cluster"], cents).filter(F.size("centroid") == F.size("point"))
     return joined.select(
         "line_id", "run_id", "model_id", "cluster", vec_squared_distance("point", "centroid").alias("squared_distance")
     )
@@ -330,8 +336,9 @@ def label_agreement(spark: SparkSession, root: str) -> DataFrame:
     """How many saved labels equal the nearest centroid of each saved model of the same run."""
     cl, rc, pds, cs = _tables(spark, root, "clustered_lines", "run_configs", "point_datasets", "centroid_sets")
     points = _read_clustered(cl, rc, pds)
-    lists = model_centroid_lists(run_model_centroids(cs), ["run_id", "model_id"])
-    joined = points.join(lists, "run_id", "inner").withColumn(
+    cents = run_model_centroids(cs)
+    lists = model_centroid_lists(cents, ["run_id", "model_id"])
+    joined = join_models(points, lists, ["run_id"], cents).withColumn(
         "_usable", F.filter("centroids", lambda c: F.size(c["centroid"]) == F.size(F.col("point")))
     ).filter(F.size("_usable") > 0)
     scored = joined.select(

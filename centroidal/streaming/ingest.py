@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from centroidal.functions.vectors import nearest_centroid
-from centroidal.plans.reports import latest_model_lists
+from centroidal.operators.joins import MAX_BROADCAST_MODEL_BYTES, model_bytes
+from centroidal.operators.validation import model_centroid_lists
+from centroidal.plans.reports import latest_usable_centroids
 from centroidal.session import new_work_dir
 from centroidal.sources import text
 from centroidal.sources.tables import read_table
@@ -48,6 +50,13 @@ def table_glob(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
+def latest_models_for_join(centroid_sets: DataFrame, point_datasets: DataFrame) -> DataFrame:
+    """Latest model lists per dataset, marked for broadcast when their measured size allows."""
+    rows = latest_usable_centroids(centroid_sets, point_datasets)
+    lists = model_centroid_lists(rows, ["dataset", "model_id"])
+    return F.broadcast(lists) if model_bytes(rows) <= MAX_BROADCAST_MODEL_BYTES else lists
+
+
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     try:
         return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
@@ -95,7 +104,7 @@ def label_stream(
 ) -> None:
     """Append each distinct valid line, labelled against its dataset's latest model, to ``output``."""
     registry = point_datasets.select("dataset", "dim").cache()
-    models = latest_model_lists(centroid_sets, point_datasets).cache()
+    models = latest_models_for_join(centroid_sets, point_datasets).cache()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -126,7 +135,7 @@ def stream_cluster_totals(
     exactly-once across restarts.
     """
     registry = point_datasets.select("dataset", "dim")
-    models = latest_model_lists(centroid_sets, point_datasets)
+    models = latest_models_for_join(centroid_sets, point_datasets)
     distinct = lines.dropDuplicates(["line_id"])
     checked = text.validate_lines(distinct.select("line_id", "dataset", "file_path", "line_no", "value"), registry)
     points = text.parse_valid_lines(checked)
@@ -219,7 +228,7 @@ def label_upsert(
     plan never grows with the number of periods.  Identical repeated rows
     count once; a period only adds ``landed_at`` values no earlier period has.
     """
-    models = latest_model_lists(centroid_sets, point_datasets).cache()
+    models = latest_models_for_join(centroid_sets, point_datasets).cache()
     stamped = point_lines.withColumn("_period", F.date_trunc(period, "landed_at"))
     periods = [r[0] for r in stamped.select("_period").distinct().orderBy("_period").collect()]
     state = spark.createDataFrame([], UPSERT_SCHEMA)
