@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,14 +97,18 @@ class JobRun:
     output_root: str
 
 
-def request_status(point_lines: DataFrame, point_datasets: DataFrame, run_configs: DataFrame) -> DataFrame:
+def request_status(
+    point_lines: DataFrame, point_datasets: DataFrame, run_configs: DataFrame, checked: DataFrame | None = None
+) -> DataFrame:
     """Per request: validated parameters, distinct line count and the run status.
 
     ``invalid_config`` when the request fails validation, ``bad_lines`` when
     any distinct line of its dataset is invalid, else ``ok``.  The per-dataset
-    line counts are a small aggregate joined to the requests.
+    line counts are a small aggregate joined to the requests.  ``checked``
+    may pass in already validated distinct lines.
     """
-    checked = text.validate_lines(text.distinct_lines(point_lines), point_datasets)
+    if checked is None:
+        checked = text.validate_lines(text.distinct_lines(point_lines), point_datasets)
     per_dataset = checked.groupBy("dataset").agg(
         F.count("*").alias("_lines"), F.sum((~F.col("valid")).cast("long")).alias("_bad")
     )
@@ -133,16 +138,31 @@ def run_jobs(
     step_log: str | None = None,
     write_output: bool = True,
 ) -> JobRun:
-    """Run every ok request of the given variants; optionally write text output and the step log."""
-    status = request_status(point_lines, point_datasets, run_configs)
+    """Run every ok request of the given variants; optionally write text output and the step log.
+
+    The distinct lines are validated once and persisted: the run status, the
+    seeds, the fit and the final labelling all read that one table.
+    """
+    checked = text.validate_lines(text.distinct_lines(point_lines), point_datasets).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        return _run_jobs(
+            spark, checked, point_datasets, run_configs, variants, file_order, output_root, step_log, write_output
+        )
+    finally:
+        checked.unpersist()
+
+
+def _run_jobs(spark, checked, point_datasets, run_configs, variants, file_order, output_root, step_log, write_output):
+    status = request_status(None, point_datasets, run_configs, checked=checked)
     runs = [r.asDict() for r in status.filter("status = 'ok'").filter(F.col("variant").isin(*variants)).collect()]
     datasets = sorted({r["dataset"] for r in runs})
     root = output_root or new_work_dir(spark, "kmeans-job")
     if not runs:
         return JobRun(status, [], None, root)
 
-    lines = text.distinct_lines(point_lines.filter(F.col("dataset").isin(datasets)))
-    points = text.parse_valid_lines(text.validate_lines(lines, point_datasets)).select(
+    points = text.parse_valid_lines(checked.filter(F.col("dataset").isin(datasets))).select(
         "dataset", "file_path", "line_no", "point"
     )
     max_k = max(int(r["k"]) for r in runs)

@@ -35,7 +35,9 @@ yields ``L(t-1)`` and the number of points whose label changed without a
 second scan.  When no label changes, the centroids have reached a fixed point
 and a fixed-variant model stops early with the result it would reach at the
 cap.  Lineage never grows: every pass starts from the same persisted points
-and literal centroids shipped in a broadcast variable whose size is checked.
+and literal centroids shipped in a broadcast variable whose size is checked;
+models whose centroids together exceed the limit are fitted in chunks, one
+scan per chunk.
 """
 
 from __future__ import annotations
@@ -226,17 +228,40 @@ def _payload_bytes(states: list[_State]) -> int:
     return total
 
 
+def _chunks(states: list[_State]) -> list[list[_State]]:
+    """Split the active models into groups whose centroids fit the broadcast limit together."""
+    chunks: list[list[_State]] = [[]]
+    size = 0
+    for s in states:
+        own = _payload_bytes([s])
+        if own > MAX_BROADCAST_BYTES:
+            raise ValueError(
+                f"one model's centroids take {own} bytes, above the broadcast limit {MAX_BROADCAST_BYTES}"
+            )
+        if chunks[-1] and size + own > MAX_BROADCAST_BYTES:
+            chunks.append([])
+            size = 0
+        chunks[-1].append(s)
+        size += own
+    return chunks
+
+
 def _run_pass(spark: SparkSession, points: DataFrame, states: list[_State]) -> dict[int, dict]:
-    """One scan: assign against each model's current centroids and merge the partial sums."""
+    """Assign against each model's current centroids and merge the partial sums.
+
+    Normally one scan for all models; when their centroids together exceed
+    the broadcast limit the models are split into chunks, one scan each.
+    """
+    out: dict[int, dict] = {}
+    for chunk in _chunks(states):
+        out.update(_run_chunk(spark, points, chunk))
+    return out
+
+
+def _run_chunk(spark: SparkSession, points: DataFrame, states: list[_State]) -> dict[int, dict]:
     payload: dict[Any, list] = {}
     for s in states:
         payload.setdefault(s.spec.group, []).append((s.index, s.ids, s.cents, s.prev_ids, s.prev_cents))
-    size = _payload_bytes(states)
-    if size > MAX_BROADCAST_BYTES:
-        raise ValueError(
-            f"centroids of the active models take {size} bytes, above the broadcast limit "
-            f"{MAX_BROADCAST_BYTES}; fit fewer models per call"
-        )
     # Rows the kernel emits per partition: (d + 2) per cluster plus two per model.
     per_partition = sum(s.cents.shape[0] * (s.cents.shape[1] + 2) + 2 for s in states)
     partial_rows = per_partition * points.rdd.getNumPartitions()

@@ -190,3 +190,19 @@ def test_merge_partials_is_sum_over_count(spark):
     counts = {r["cluster"]: r["n"] for r in df.groupBy("cluster").agg(F.sum("num_points").alias("n")).collect()}
     merged = {c: [v / counts[c] for v in s] for c, s in sums.items()}
     assert merged == {0: [2.0, 3.0], 1: [4.0, 2.0]}
+
+
+def test_models_over_the_broadcast_limit_run_in_chunks(spark, monkeypatch):
+    from centroidal.plans import kmeans
+
+    pts = [(0,), (2,), (4,), (12,)]
+    df = small_points(spark, pts)
+    specs = [
+        ModelSpec(key=i, group="g", seeds={0: [0.0], 1: [2.0]}, variant="converge") for i in range(3)
+    ]
+    whole = fit_models(df, specs, group_col="g")
+    monkeypatch.setattr(kmeans, "MAX_BROADCAST_BYTES", 40)
+    chunked = fit_models(df, specs, group_col="g")
+    for a, b in zip(whole, chunked):
+        assert a.iterations == b.iterations and a.history == b.history
+        assert {c: list(v) for c, v in a.centroids.items()} == {c: list(v) for c, v in b.centroids.items()}
