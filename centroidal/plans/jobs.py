@@ -215,9 +215,51 @@ def _run_jobs(spark, checked, point_datasets, run_configs, variants, file_order,
             rid = int(r["run_id"])
             text.write_text(staged.filter(F.col("run_id") == rid), f"{root}/{outputs[rid].strip('/')}")
         labelled = staged.select("run_id", "file_path", "line_no", "cluster", "value")
+        write_run_models(spark, results, runs, outputs, root)
     return JobRun(status, results, labelled, root)
 
 
+def history_rows(results: list[ModelResult]) -> list[tuple]:
+    return [(int(r.key), int(t), float(l), float(d), bool(c)) for r in results for t, l, d, c in r.history]
+
+
+HISTORY_SCHEMA = "run_id BIGINT, iteration INT, loss DOUBLE, delta DOUBLE, converged BOOLEAN"
+RUN_CENTROID_SCHEMA = "run_id BIGINT, cluster INT, centroid ARRAY<DOUBLE>, num_points BIGINT"
+
+
+def centroid_rows(results: list[ModelResult]) -> list[tuple]:
+    return [
+        (int(r.key), int(c), [float(v) for v in r.centroids[c]], int((r.final_counts or {}).get(c, 0)))
+        for r in results
+        for c in sorted(r.centroids)
+    ]
+
+
+def write_run_models(spark: SparkSession, results: list[ModelResult], runs: list[dict], outputs: dict, root: str) -> None:
+    """Final centroids and converging loss histories of the runs, beside their text output.
+
+    Each is one table under the output root partitioned by ``run_id``; a run's
+    partition is replaced whenever it runs again, others are kept.  The rows
+    (k per run, one per step) are already on the driver.
+    """
+    ran = {int(r["run_id"]) for r in runs}
+    chosen = [r for r in results if int(r.key) in ran]
+    conf = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(conf)
+    spark.conf.set(conf, "dynamic")
+    try:
+        spark.createDataFrame(centroid_rows(chosen), RUN_CENTROID_SCHEMA).write.mode("overwrite").partitionBy(
+            "run_id"
+        ).parquet(f"{root}/_centroids")
+        converging = [r for r in chosen if r.history]
+        if converging:
+            spark.createDataFrame(history_rows(converging), HISTORY_SCHEMA).write.mode("overwrite").partitionBy(
+                "run_id"
+            ).parquet(f"{root}/_loss_history")
+    finally:
+        spark.conf.set(conf, previous)
+
+
 def _tables(spark: SparkSession, root: str):
     return (read_table(spark, root, n) for n in ("point_lines", "point_datasets", "run_configs"))
 
@@ -263,22 +305,20 @@ def run_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_centroids(spark: SparkSession, root: str) -> DataFrame:
-    """Final centroids of every successful run with the number of lines labelled to each."""
-    out = _all_runs(spark, root)
-    rows = [
-        (int(r.key), int(c), [float(v) for v in r.centroids[c]], int((r.final_counts or {}).get(c, 0)))
-        for r in out.results
-        for c in sorted(r.centroids)
-    ]
-    return spark.createDataFrame(rows, "run_id BIGINT, cluster INT, centroid ARRAY<DOUBLE>, num_points BIGINT")
+    """Final centroids of every successful run with the number of lines labelled to each.
+
+    The job writes them next to each run's output, replacing earlier ones.
+    """
+    pl, pds, rc = _tables(spark, root)
+    out = run_jobs(spark, pl, pds, rc, output_root=new_work_dir(spark, "kmeans-runs"))
+    return spark.createDataFrame(centroid_rows(out.results), RUN_CENTROID_SCHEMA)
 
 
 def run_loss_history(spark: SparkSession, root: str) -> DataFrame:
     """Loss per step of every successful converging run, with its change and the stop decision."""
     pl, pds, rc = _tables(spark, root)
     out = run_jobs(spark, pl, pds, rc, variants=("converge",), write_output=False)
-    rows = [(int(r.key), int(t), float(l), float(d), bool(c)) for r in out.results for t, l, d, c in r.history]
-    return spark.createDataFrame(rows, "run_id BIGINT, iteration INT, loss DOUBLE, delta DOUBLE, converged BOOLEAN")
+    return spark.createDataFrame(history_rows(out.results), HISTORY_SCHEMA)
 
 
 def kmeans_unordered_seeds(spark: SparkSession, root: str) -> DataFrame:

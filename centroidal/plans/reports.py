@@ -30,10 +30,12 @@ from centroidal.operators.validation import (
     model_validation as _model_validation,
     ragged_vectors as _ragged_vectors,
     run_config_validation as _run_config_validation,
+    split_vectors,
     usable_centroids,
     valid_vectors,
     vector_quarantine as _vector_quarantine,
 )
+from centroidal.session import new_work_dir
 from centroidal.sources.tables import read_table
 from centroidal.sources.text import read_clustered as _read_clustered
 from centroidal.sources.text import rejected_per_run
@@ -243,10 +245,14 @@ def ragged_vectors(spark: SparkSession, root: str) -> DataFrame:
     return _ragged_vectors(fv, pds)
 
 
-def vector_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Unusable typed vectors with the first reason that applies."""
+def vector_quarantine(spark: SparkSession, root: str, clean_path: str | None = None) -> DataFrame:
+    """Unusable typed vectors with the first reason that applies.
+
+    The valid rows are written unchanged to ``clean_path`` (a new folder under
+    the checkpoint root when not given).
+    """
     fv, pds = _tables(spark, root, "feature_vectors", "point_datasets")
-    return _vector_quarantine(fv, pds)
+    return split_vectors(fv, pds, clean_path or new_work_dir(spark, "clean-vectors"))
 
 
 def run_config_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -265,9 +271,14 @@ def first_k_vectors(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
 
 # -- labelled output of earlier runs -------------------------------------------
 
-def read_clustered(spark: SparkSession, root: str) -> DataFrame:
-    """Earlier runs' labelled text as coordinates plus cluster label."""
+def read_clustered(spark: SparkSession, root: str, rejects_path: str | None = None) -> DataFrame:
+    """Earlier runs' labelled text as coordinates plus cluster label.
+
+    The number of rejected lines per run is written to ``rejects_path`` (a new
+    folder under the checkpoint root when not given).
+    """
     cl, rc, pds = _tables(spark, root, "clustered_lines", "run_configs", "point_datasets")
+    rejected_per_run(cl, rc, pds).write.mode("overwrite").parquet(rejects_path or new_work_dir(spark, "clustered-rejects"))
     return _read_clustered(cl, rc, pds)
 
 
@@ -279,7 +290,8 @@ def clustered_line_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_sums(spark: SparkSession, root: str) -> DataFrame:
     """Vector sum and count per (run, cluster) of earlier runs' labelled output."""
-    return vector_sum_by(read_clustered(spark, root), ["run_id", "cluster"], "point")
+    cl, rc, pds = _tables(spark, root, "clustered_lines", "run_configs", "point_datasets")
+    return vector_sum_by(_read_clustered(cl, rc, pds), ["run_id", "cluster"], "point")
 
 
 def update_centroids(spark: SparkSession, root: str) -> DataFrame:

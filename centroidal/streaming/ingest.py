@@ -229,11 +229,17 @@ def label_upsert(
     count once; a period only adds ``landed_at`` values no earlier period has.
     """
     models = latest_models_for_join(centroid_sets, point_datasets).cache()
-    stamped = point_lines.withColumn("_period", F.date_trunc(period, "landed_at"))
+    # Split the arrivals by period once, so each merge reads only its own
+    # period's files instead of scanning the whole feed again.
+    by_period = f"{table_path}/_arrivals"
+    point_lines.withColumn("_period", F.date_format(F.date_trunc(period, "landed_at"), "yyyyMMddHH")).write.mode(
+        "overwrite"
+    ).partitionBy("_period").parquet(by_period)
+    stamped = spark.read.parquet(by_period)
     periods = [r[0] for r in stamped.select("_period").distinct().orderBy("_period").collect()]
     state = spark.createDataFrame([], UPSERT_SCHEMA)
     for i, p in enumerate(periods):
-        arrivals = stamped.filter(F.col("_period") == p).dropDuplicates(["line_id", "landed_at"])
+        arrivals = stamped.filter(F.col("_period") == p).drop("_period").dropDuplicates(["line_id", "landed_at"])
         merged = merge_arrivals(state, arrivals, point_datasets, models)
         version = f"{table_path}/v={i:05d}"
         merged.write.mode("overwrite").parquet(version)
