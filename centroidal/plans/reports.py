@@ -475,3 +475,56 @@ WITH vectors AS (
 )
 SELECT dataset, seed_index::INTEGER AS seed_index, vector_id, point FROM ranked WHERE seed_index < 4
 """
+
+MODEL_VALIDATION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM centroid_sets),
+u AS (
+    SELECT d.*, coalesce(p.dim IS NOT NULL AND d.centroid IS NOT NULL AND len(d.centroid) = p.dim
+           AND len(list_filter(d.centroid, lambda x: x IS NULL OR NOT isfinite(x))) = 0, false) AS usable
+    FROM d LEFT JOIN point_datasets p USING (dataset)
+),
+base AS (
+    SELECT model_id, min(dataset) AS dataset, min(created_at) AS created_at, count(*) AS rows,
+           max(cluster) - min(cluster) + 1 - count(DISTINCT cluster) AS id_gaps
+    FROM centroid_sets GROUP BY model_id
+),
+dist AS (
+    SELECT model_id, count(*) AS n_distinct, sum(CASE WHEN usable THEN 0 ELSE 1 END) AS bad_centroids,
+           sum(CASE WHEN usable THEN 1 ELSE 0 END) AS clusters
+    FROM u GROUP BY model_id
+),
+ties AS (
+    SELECT a.model_id, count(*) AS tied_pairs
+    FROM u a JOIN u b ON a.model_id = b.model_id AND a.cluster < b.cluster AND a.usable AND b.usable
+     AND list_transform(a.centroid, lambda x: x + 0.0) = list_transform(b.centroid, lambda x: x + 0.0)
+    GROUP BY a.model_id
+),
+latest AS (SELECT dataset, arg_max(model_id, created_at) AS model_id FROM base GROUP BY dataset)
+SELECT b.model_id, b.dataset, b.created_at, b.rows, b.rows - dist.n_distinct AS duplicate_rows,
+       dist.bad_centroids, dist.clusters, b.id_gaps, coalesce(ties.tied_pairs, 0) AS tied_pairs,
+       b.model_id = l.model_id AS is_latest
+FROM base b JOIN dist USING (model_id) LEFT JOIN ties USING (model_id) LEFT JOIN latest l ON l.dataset = b.dataset
+"""
+
+CLUSTER_OUTLIERS_SQL = _LATEST_ASSIGNMENT_SQL + """
+, assigned AS (SELECT * FROM nearest WHERE rn = 1),
+ranked AS (
+    SELECT dataset, vector_id, cluster, sqrt(d2) AS distance,
+           row_number() OVER (PARTITION BY dataset ORDER BY sqrt(d2) DESC, vector_id) AS outlier_rank
+    FROM assigned
+)
+SELECT dataset, outlier_rank::INTEGER AS outlier_rank, vector_id, cluster, distance FROM ranked WHERE outlier_rank <= 10
+"""
+
+CENTROID_SHIFT_SQL = f"""
+WITH usable AS ({_USABLE_CENTROIDS_SQL}),
+models AS (SELECT DISTINCT model_id, dataset, created_at FROM centroid_sets),
+ordered AS (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY created_at DESC, model_id DESC) AS recency FROM models),
+new AS (SELECT u.* FROM usable u JOIN ordered o USING (model_id) WHERE o.recency = 1),
+old AS (SELECT u.* FROM usable u JOIN ordered o USING (model_id) WHERE o.recency = 2)
+SELECT n.dataset, n.cluster, o.model_id AS old_model_id, n.model_id AS new_model_id,
+       sqrt(list_reduce(list_transform(range(1, len(n.centroid) + 1),
+            lambda i: (n.centroid[i] - o.centroid[i]) * (n.centroid[i] - o.centroid[i])), lambda x, y: x + y)) AS distance,
+       len(list_filter(range(1, len(n.centroid) + 1), lambda i: abs(n.centroid[i] - o.centroid[i]) >= 1e-14)) > 0 AS moved
+FROM new n JOIN old o ON n.dataset = o.dataset AND n.cluster = o.cluster
+"""

@@ -25,6 +25,9 @@ CASES = [
     ("assign_nearest", reports.assign_nearest, reports.ASSIGN_NEAREST_SQL, ["vector_id"]),
     ("cluster_spread", reports.cluster_spread, reports.CLUSTER_SPREAD_SQL, ["dataset", "cluster"]),
     ("first_k", reports.first_k_vectors, reports.FIRST_K_SQL, ["dataset", "seed_index"]),
+    ("model_validation", reports.model_validation, reports.MODEL_VALIDATION_SQL, ["model_id"]),
+    ("cluster_outliers", reports.cluster_outliers, reports.CLUSTER_OUTLIERS_SQL, ["dataset", "outlier_rank"]),
+    ("centroid_shift", reports.centroid_shift, reports.CENTROID_SHIFT_SQL, ["dataset", "cluster"]),
     ("vec_squared_distance", vector_ops.vec_squared_distance, vector_ops.VEC_SQUARED_DISTANCE_SQL, ["pair_id"]),
     ("vec_dim", vector_ops.vec_dim, vector_ops.VEC_DIM_SQL, ["pair_id"]),
     ("vec_add", vector_ops.vec_add, vector_ops.VEC_ADD_SQL, ["pair_id"]),
