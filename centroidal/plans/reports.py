@@ -528,3 +528,100 @@ SELECT n.dataset, n.cluster, o.model_id AS old_model_id, n.model_id AS new_model
        len(list_filter(range(1, len(n.centroid) + 1), lambda i: abs(n.centroid[i] - o.centroid[i]) >= 1e-14)) > 0 AS moved
 FROM new n JOIN old o ON n.dataset = o.dataset AND n.cluster = o.cluster
 """
+
+_CLUSTERED_POINTS_SQL = r"""
+WITH run_dims AS (SELECT r.run_id, p.dim FROM run_configs r JOIN point_datasets p USING (dataset)),
+split AS (
+    SELECT c.line_id, c.run_id, d.dim,
+           list_transform(
+               CASE WHEN regexp_replace(c.value, ',+$', '') = '' THEN []::VARCHAR[]
+                    ELSE string_split(regexp_replace(c.value, ',+$', ''), ',') END,
+               lambda f: regexp_replace(f, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS fields
+    FROM clustered_lines c JOIN run_dims d USING (run_id)
+),
+parsed AS (
+    SELECT line_id, run_id, dim, list_transform(fields, lambda f: TRY_CAST(f AS DOUBLE)) AS x
+    FROM split
+    WHERE len(fields) = dim + 1
+      AND len(list_filter(fields, lambda f: NOT (
+              regexp_full_match(f, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+              AND isfinite(TRY_CAST(f AS DOUBLE))))) = 0
+),
+clustered AS (
+    SELECT line_id, run_id, x[1:dim] AS point, x[dim + 1]::INTEGER AS cluster
+    FROM parsed
+    WHERE x[dim + 1] BETWEEN -2147483648 AND 2147483647 AND x[dim + 1] = round(x[dim + 1])
+)
+"""
+
+READ_CLUSTERED_SQL = _CLUSTERED_POINTS_SQL + "SELECT line_id, run_id, point, cluster FROM clustered"
+
+_CLUSTERED_SUMS_SQL = _CLUSTERED_POINTS_SQL + """
+, cells AS (SELECT run_id, cluster, generate_subscripts(point, 1) AS pos, unnest(point) AS x FROM clustered),
+sums AS (SELECT run_id, cluster, pos, sum(x) AS sx FROM cells GROUP BY run_id, cluster, pos),
+counts AS (SELECT run_id, cluster, count(*) AS num_points FROM clustered GROUP BY run_id, cluster)
+"""
+
+CLUSTER_SUMS_SQL = _CLUSTERED_SUMS_SQL + """
+SELECT s.run_id, s.cluster, list(s.sx ORDER BY s.pos) AS point_sum, c.num_points
+FROM sums s JOIN counts c USING (run_id, cluster) GROUP BY s.run_id, s.cluster, c.num_points
+"""
+
+UPDATE_CENTROIDS_SQL = _CLUSTERED_SUMS_SQL + """
+SELECT s.run_id, s.cluster, list(s.sx / c.num_points ORDER BY s.pos) AS centroid, c.num_points
+FROM sums s JOIN counts c USING (run_id, cluster) GROUP BY s.run_id, s.cluster, c.num_points
+"""
+
+_MEMBER_DISTANCES_SQL = _CLUSTERED_POINTS_SQL + """
+, models AS (
+    SELECT DISTINCT run_id, model_id, cluster, centroid FROM centroid_sets
+    WHERE run_id IS NOT NULL AND centroid IS NOT NULL
+      AND len(list_filter(centroid, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+),
+members AS (
+    SELECT p.line_id, p.run_id, m.model_id, p.cluster,
+           list_reduce(list_transform(range(1, len(p.point) + 1),
+               lambda i: (p.point[i] - m.centroid[i]) * (p.point[i] - m.centroid[i])), lambda x, y: x + y) AS squared_distance
+    FROM clustered p JOIN models m ON m.run_id = p.run_id AND m.cluster = p.cluster AND len(m.centroid) = len(p.point)
+)
+"""
+
+MEMBER_DISTANCES_SQL = _MEMBER_DISTANCES_SQL + "SELECT * FROM members"
+
+CLUSTER_LOSS_SQL = _MEMBER_DISTANCES_SQL + """
+SELECT run_id, model_id, cluster, sum(squared_distance) AS loss, count(*) AS num_points
+FROM members GROUP BY run_id, model_id, cluster
+"""
+
+TOTAL_LOSS_SQL = _MEMBER_DISTANCES_SQL + """
+, per_cluster AS (
+    SELECT run_id, model_id, cluster, sum(squared_distance) AS loss, count(*) AS num_points
+    FROM members GROUP BY run_id, model_id, cluster
+)
+SELECT run_id, model_id, sum(loss) AS loss, count(*)::INTEGER AS clusters, sum(num_points)::BIGINT AS num_points
+FROM per_cluster GROUP BY run_id, model_id
+"""
+
+LABEL_AGREEMENT_SQL = _CLUSTERED_POINTS_SQL + """
+, models AS (
+    SELECT DISTINCT run_id, model_id, cluster, centroid FROM centroid_sets
+    WHERE run_id IS NOT NULL AND centroid IS NOT NULL
+      AND len(list_filter(centroid, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+),
+scored AS (
+    SELECT p.line_id, p.run_id, m.model_id, p.cluster AS label, m.cluster,
+           list_reduce(list_transform(range(1, len(p.point) + 1),
+               lambda i: (p.point[i] - m.centroid[i]) * (p.point[i] - m.centroid[i])), lambda x, y: x + y) AS d2
+    FROM clustered p JOIN models m ON m.run_id = p.run_id AND len(m.centroid) = len(p.point)
+),
+per_point AS (
+    SELECT line_id, run_id, model_id, any_value(label) AS label,
+           arg_min(cluster, struct_pack(d2 := d2, c := cluster)) AS nearest,
+           bool_or(cluster = label) AS known
+    FROM scored GROUP BY line_id, run_id, model_id
+)
+SELECT run_id, model_id, count(*) AS num_points,
+       sum(CASE WHEN nearest = label THEN 1 ELSE 0 END) AS agreeing,
+       sum(CASE WHEN known THEN 0 ELSE 1 END) AS unknown_label
+FROM per_point GROUP BY run_id, model_id
+"""

@@ -9,7 +9,7 @@ from centroidal.plans import lines, reports, vector_ops
 
 TABLES = [
     "point_datasets", "run_configs", "point_lines", "feature_vectors", "centroid_sets", "partial_sums",
-    "vector_pairs",
+    "vector_pairs", "clustered_lines",
 ]
 
 CASES = [
@@ -28,6 +28,13 @@ CASES = [
     ("model_validation", reports.model_validation, reports.MODEL_VALIDATION_SQL, ["model_id"]),
     ("cluster_outliers", reports.cluster_outliers, reports.CLUSTER_OUTLIERS_SQL, ["dataset", "outlier_rank"]),
     ("centroid_shift", reports.centroid_shift, reports.CENTROID_SHIFT_SQL, ["dataset", "cluster"]),
+    ("read_clustered", reports.read_clustered, reports.READ_CLUSTERED_SQL, ["line_id"]),
+    ("cluster_sums", reports.cluster_sums, reports.CLUSTER_SUMS_SQL, ["run_id", "cluster"]),
+    ("update_centroids", reports.update_centroids, reports.UPDATE_CENTROIDS_SQL, ["run_id", "cluster"]),
+    ("member_distances", reports.member_distances, reports.MEMBER_DISTANCES_SQL, ["line_id", "model_id"]),
+    ("cluster_loss", reports.cluster_loss, reports.CLUSTER_LOSS_SQL, ["run_id", "model_id", "cluster"]),
+    ("total_loss", reports.total_loss, reports.TOTAL_LOSS_SQL, ["run_id", "model_id"]),
+    ("label_agreement", reports.label_agreement, reports.LABEL_AGREEMENT_SQL, ["run_id", "model_id"]),
     ("vec_squared_distance", vector_ops.vec_squared_distance, vector_ops.VEC_SQUARED_DISTANCE_SQL, ["pair_id"]),
     ("vec_dim", vector_ops.vec_dim, vector_ops.VEC_DIM_SQL, ["pair_id"]),
     ("vec_add", vector_ops.vec_add, vector_ops.VEC_ADD_SQL, ["pair_id"]),
