@@ -156,3 +156,54 @@ VEC_MUL_SCALAR_SQL = """
 SELECT pair_id, CASE WHEN a IS NULL OR s IS NULL THEN NULL ELSE list_transform(a, lambda x: x * s) END AS result
 FROM vector_pairs
 """
+
+VEC_SUB_SQL = """
+SELECT pair_id,
+       CASE WHEN a IS NULL OR b IS NULL OR len(b) < len(a) THEN NULL
+            ELSE list_transform(range(len(a)), lambda i: a[i + 1] - b[i + 1]) END AS result
+FROM vector_pairs
+"""
+
+VEC_MUL_SQL = """
+SELECT pair_id,
+       CASE WHEN a IS NULL OR b IS NULL OR len(b) < len(a) THEN NULL
+            ELSE list_transform(range(len(a)), lambda i: a[i + 1] * b[i + 1]) END AS result
+FROM vector_pairs
+"""
+
+VEC_ADD_SCALAR_SQL = """
+SELECT pair_id, CASE WHEN a IS NULL OR s IS NULL THEN NULL ELSE list_transform(a, lambda x: x + s) END AS result
+FROM vector_pairs
+"""
+
+VEC_SUB_SCALAR_SQL = """
+SELECT pair_id, CASE WHEN a IS NULL OR s IS NULL THEN NULL ELSE list_transform(a, lambda x: x - s) END AS result
+FROM vector_pairs
+"""
+
+VEC_DISTANCE_SQL = f"""
+SELECT pair_id, sqrt(squared_distance) AS distance FROM ({VEC_SQUARED_DISTANCE_SQL})
+"""
+
+_PAIR_EQUALITY_SQL = """
+WITH comparable AS (
+    SELECT pair_id, a, b FROM vector_pairs
+    WHERE a IS NOT NULL AND b IS NOT NULL AND len(b) >= len(a)
+      AND len(list_filter(a, lambda x: x IS NULL)) = 0
+      AND len(list_filter(b[1:len(a)], lambda x: x IS NULL)) = 0
+), judged AS (
+    SELECT pair_id, a, b,
+           len(list_filter(range(1, len(a) + 1),
+               lambda i: NOT isnan(abs(a[i] - b[i])) AND abs(a[i] - b[i]) >= 1e-14)) > 0 AS differs
+    FROM comparable
+)
+"""
+
+VEC_APPROX_EQUAL_SQL = _PAIR_EQUALITY_SQL + "SELECT pair_id FROM judged WHERE NOT differs"
+
+VEC_NOT_EQUAL_SQL = _PAIR_EQUALITY_SQL + """
+SELECT pair_id,
+       sqrt(CASE WHEN len(a) = 0 THEN 0.0 ELSE list_reduce(list_transform(range(1, len(a) + 1),
+            lambda i: (a[i] - b[i]) * (a[i] - b[i])), lambda x, y: x + y) END) AS distance
+FROM judged WHERE differs
+"""

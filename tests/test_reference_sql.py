@@ -39,6 +39,13 @@ CASES = [
     ("vec_dim", vector_ops.vec_dim, vector_ops.VEC_DIM_SQL, ["pair_id"]),
     ("vec_add", vector_ops.vec_add, vector_ops.VEC_ADD_SQL, ["pair_id"]),
     ("vec_mul_scalar", vector_ops.vec_mul_scalar, vector_ops.VEC_MUL_SCALAR_SQL, ["pair_id"]),
+    ("vec_sub", vector_ops.vec_sub, vector_ops.VEC_SUB_SQL, ["pair_id"]),
+    ("vec_mul", vector_ops.vec_mul, vector_ops.VEC_MUL_SQL, ["pair_id"]),
+    ("vec_add_scalar", vector_ops.vec_add_scalar, vector_ops.VEC_ADD_SCALAR_SQL, ["pair_id"]),
+    ("vec_sub_scalar", vector_ops.vec_sub_scalar, vector_ops.VEC_SUB_SCALAR_SQL, ["pair_id"]),
+    ("vec_distance", vector_ops.vec_distance, vector_ops.VEC_DISTANCE_SQL, ["pair_id"]),
+    ("vec_approx_equal", vector_ops.vec_approx_equal, vector_ops.VEC_APPROX_EQUAL_SQL, ["pair_id"]),
+    ("vec_not_equal", vector_ops.vec_not_equal, vector_ops.VEC_NOT_EQUAL_SQL, ["pair_id"]),
 ]
 
 
