@@ -261,8 +261,19 @@ def kmeans_warm_start(spark: SparkSession, root: str) -> DataFrame:
 # -- fits over the shared tables ----------------------------------------------
 
 def _embedding_points(spark: SparkSession, root: str) -> DataFrame:
-    emb = read_table(spark, root, "embeddings")
-    return emb.select("vec_id", F.col("embedding").cast("array<double>").alias("point"), F.lit("embeddings").alias("g"))
+    """Embeddings as double vectors; null, non-finite or off-dimension embeddings are left out.
+
+    The dimension is the table's most common embedding length (a one-row
+    aggregate), so a stray short or long vector cannot break the fit.
+    """
+    emb = read_table(spark, root, "embeddings").select(
+        "vec_id", F.col("embedding").cast("array<double>").alias("point"), F.lit("embeddings").alias("g")
+    )
+    usable = emb.filter(F.col("point").isNotNull() & all_finite("point"))
+    common = usable.groupBy(F.size("point").alias("d")).count().orderBy(F.col("count").desc(), "d").first()
+    if common is None:
+        return usable
+    return usable.filter(F.size("point") == common["d"])
 
 
 def _embedding_spec(points: DataFrame, k: int, variant: str, max_iterations: int) -> ModelSpec:

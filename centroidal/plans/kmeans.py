@@ -158,7 +158,10 @@ def _make_kernel(payload_bc):
                 if len(sel) == 0:
                     continue
                 dim = models[0][2].shape[1]
-                x = sel.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(sel), dim)
+                flat = sel.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+                if sel.null_count or flat.size != len(sel) * dim:
+                    raise ValueError(f"points of group {g!r} must all be non-null with {dim} coordinates")
+                x = flat.reshape(len(sel), dim)
                 for index, ids, cents, prev_ids, prev_cents in models:
                     k = len(ids)
                     st = acc.get(index)
