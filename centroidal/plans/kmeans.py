@@ -315,18 +315,22 @@ def _cluster_stats(cells: dict[int, dict[int, float]], dim: int):
     return ids, counts, self_loss, sums
 
 
-def prepare_points(points: DataFrame, group_col: str, vector_col: str, max_dim: int) -> DataFrame:
-    """Project, size the partitions to the data, and persist the points of a fit.
-
-    Partitions aim at about ``TARGET_VALUES_PER_PARTITION`` coordinates: a
-    large input keeps (at least) its own split count, a coarse one (a single
-    big file) is spread over every core of the cluster, and a tiny one is
-    folded into few partitions so a step is not dominated by task start-up.
+def prepare_points(points: DataFrame, group_col: str, vector_col: str, max_dim: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Project, persist and size the partitions of the points of a fit.
+
+    Returns the table the passes read and the persisted frames to release
+    afterwards.  The input is evaluated once: it is persisted and counted,
+    then a tiny table is folded into few partitions (a narrow coalesce over
+    the cached blocks) and a coarse one (a single big file) is spread over
+    every core, aiming at about ``TARGET_VALUES_PER_PARTITION`` coordinates
+    per partition.
     """
     spark = points.sparkSession
-    prepared = points.select(F.col(group_col).alias("_group"), F.col(vector_col).alias("_point"))
-    current = prepared.rdd.getNumPartitions()
-    rows = prepared.count()
+    base = points.select(F.col(group_col).alias("_group"), F.col(vector_col).alias("_point")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    rows = base.count()
+    current = base.rdd.getNumPartitions()
     values = rows * max(max_dim, 1)
     parallelism = spark.sparkContext.defaultParallelism
     wanted = max(
@@ -335,13 +339,14 @@ def prepare_points(points: DataFrame, group_col: str, vector_col: str, max_dim:
         1,
     )
     wanted = min(wanted, max(current, parallelism))
+    if wanted < current:
+        return base.coalesce(wanted), [base]
     if wanted > current:
-        prepared = prepared.repartition(wanted)
-    elif wanted < current:
-        prepared = prepared.coalesce(wanted)
-    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
-    prepared.count()
-    return prepared
+        spread = base.repartition(wanted).persist(StorageLevel.MEMORY_AND_DISK)
+        spread.count()
+        base.unpersist()
+        return spread, [spread]
+    return base, [base]
 
 
 def fit_models(
@@ -383,7 +388,7 @@ def fit_models(
         states.append(st)
 
     max_dim = max((s.cents.shape[1] for s in states), default=0)
-    prepared = prepare_points(points, group_col, vector_col, max_dim) if states else None
+    prepared, persisted = prepare_points(points, group_col, vector_col, max_dim) if states else (None, [])
     try:
         active = [s for s in states if s.result is None]
         while active:
@@ -408,8 +413,8 @@ def fit_models(
                     s.result.final_counts = {int(c): counts.get(int(c), 0) for c in s.ids}
                     s.result.final_loss = {int(c): self_loss.get(int(c), 0.0) for c in s.ids}
     finally:
-        if prepared is not None:
-            prepared.unpersist()
+        for frame in persisted:
+            frame.unpersist()
     return [s.result for s in states]
 
 
