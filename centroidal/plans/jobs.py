@@ -61,7 +61,11 @@ class StepLog:
     """
 
     def __init__(self, path: str):
-        self.fs, self.root = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+        if "://" in path:
+            self.fs, self.root = pafs.FileSystem.from_uri(path)
+        else:
+            local = path[len("file:"):] if path.startswith("file:") else path
+            self.fs, self.root = pafs.LocalFileSystem(), local
         self.fs.create_dir(self.root, recursive=True)
         self.path = path
         self._n = 0
