@@ -206,3 +206,24 @@ def test_models_over_the_broadcast_limit_run_in_chunks(spark, monkeypatch):
     for a, b in zip(whole, chunked):
         assert a.iterations == b.iterations and a.history == b.history
         assert {c: list(v) for c, v in a.centroids.items()} == {c: list(v) for c, v in b.centroids.items()}
+
+
+def test_lineitem_clusters_match_brute_force(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/lineitem.parquet").select(
+        "l_orderkey", "l_linenumber", "l_quantity", "l_extendedprice", "l_discount", "l_tax"
+    ).collect()
+    pts = [
+        (r[0], r[1], [float(v) for v in r[2:]])
+        for r in rows
+        if all(v is not None and math.isfinite(v) for v in r[2:])
+    ]
+    x = np.array([p for _, _, p in pts])
+    seeds = [p for _, _, p in sorted(pts, key=lambda t: (t[0], t[1], *t[2]))[:8]]
+    want, _, _ = brute_lloyd(x, {i: s for i, s in enumerate(seeds)}, "fixed", 100, 0.01)
+    got = {r["cluster"]: r for r in fits.lineitem_kmeans(spark, sf0001).collect()}
+    assert sorted(got) == sorted(want)
+    for c, v in want.items():
+        assert np.allclose(got[c]["centroid"], v, rtol=1e-9)
+    labels = ((x[:, None, :] - np.array([want[c] for c in sorted(want)])[None]) ** 2).sum(-1).argmin(1)
+    counts = np.bincount(labels, minlength=len(want))
+    assert [got[c]["num_points"] for c in sorted(want)] == counts.tolist()
