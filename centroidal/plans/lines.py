@@ -28,24 +28,34 @@ def scan_lines(spark: SparkSession, root: str) -> DataFrame:
     return text.scan_lines(read_table(spark, root, "point_lines"))
 
 
+def _checked_table(spark: SparkSession, root: str, quarantine_path: str | None, purpose: str) -> DataFrame:
+    """Validate the distinct lines once, write them, and write the quarantine from that table.
+
+    The feed is scanned and shuffled once; the quarantine and the caller's
+    result both read the written table, which also cuts the lineage.
+    """
+    pl, pds = _lines(spark, root)
+    work = new_work_dir(spark, purpose)
+    text.validate_lines(text.distinct_lines(pl), pds).write.mode("overwrite").parquet(f"{work}/checked")
+    checked = spark.read.parquet(f"{work}/checked")
+    text.quarantine_lines(checked).write.mode("overwrite").parquet(quarantine_path or f"{work}/quarantine")
+    return checked
+
+
 def point_line_validation(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
     """Every distinct line checked against the parse rule and its dataset's dimension.
 
     Invalid lines are also written with their reason to ``quarantine_path``
     (a new folder under the checkpoint root when not given).
     """
-    pl, pds = _lines(spark, root)
-    checked = text.validate_lines(text.distinct_lines(pl), pds)
-    target = quarantine_path or new_work_dir(spark, "line-quarantine")
-    text.quarantine_lines(checked).write.mode("overwrite").parquet(target)
+    checked = _checked_table(spark, root, quarantine_path, "line-validation")
     return checked.select("line_id", "dataset", "file_path", "line_no", "fields", "valid", "reason")
 
 
 def read_points(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
     """Typed points of the valid distinct lines; invalid lines go to the quarantine folder."""
-    pl, pds = _lines(spark, root)
-    target = quarantine_path or new_work_dir(spark, "point-quarantine")
-    return text.read_points_with_quarantine(pl, pds, target)
+    checked = _checked_table(spark, root, quarantine_path, "read-points")
+    return text.parse_valid_lines(checked).select("line_id", "dataset", "file_path", "line_no", "point")
 
 
 def dataset_dimension_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -20,10 +20,11 @@ def test_seeding_limits_each_group_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def test_line_scans_read_only_needed_columns(spark, sf001, scratch):
-    text = plan(lines.read_points(spark, sf001, f"{scratch}/q"))
+def test_line_scans_read_only_needed_columns(spark, sf001):
+    text = plan(lines.dataset_dimension_profile(spark, sf001))
     scan = [line for line in text.split("\n") if "point_lines.parquet" in line][0]
-    assert "landed_at" not in scan.split("ReadSchema")[-1]
+    schema = scan.split("ReadSchema")[-1]
+    assert "landed_at" not in schema and "line_id" not in schema and "value" in schema
 
 
 def test_vector_reports_do_not_shuffle(spark, sf001):
