@@ -67,7 +67,7 @@ def vector_quarantine(feature_vectors: DataFrame, point_datasets: DataFrame) ->
 def split_vectors(feature_vectors: DataFrame, point_datasets: DataFrame, clean_path: str) -> DataFrame:
     """Write the valid rows unchanged to ``clean_path``; return the quarantine."""
     checked = check_vectors(feature_vectors, point_datasets)
-    checked.filter(F.col("reason").isNull()).select(*feature_vectors.columns).write.mode("overwrite").parquet(clean_path)
+    checked.filter(F.col("reason").isNull()).select(*feature_vectors.columns).write.mode("errorifexists").parquet(clean_path)
     return vector_quarantine(feature_vectors, point_datasets)
 
 

@@ -212,7 +212,7 @@ def _run_jobs(spark, checked, point_datasets, run_configs, variants, file_order,
     )
     if write_output:
         staged_path = f"{root}/_labelled"
-        labelled.write.mode("overwrite").partitionBy("run_id").parquet(staged_path)
+        labelled.write.mode("errorifexists").partitionBy("run_id").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
         outputs = {int(r["run_id"]): r["output_path"] for r in run_configs.select("run_id", "output_path").collect()}
         for r in runs:
@@ -242,26 +242,19 @@ def centroid_rows(results: list[ModelResult]) -> list[tuple]:
 def write_run_models(spark: SparkSession, results: list[ModelResult], runs: list[dict], outputs: dict, root: str) -> None:
     """Final centroids and converging loss histories of the runs, beside their text output.
 
-    Each is one table under the output root partitioned by ``run_id``; a run's
-    partition is replaced whenever it runs again, others are kept.  The rows
-    (k per run, one per step) are already on the driver.
+    Each is one table under the output root partitioned by ``run_id``.  The
+    rows (k per run, one per step) are already on the driver.
     """
     ran = {int(r["run_id"]) for r in runs}
     chosen = [r for r in results if int(r.key) in ran]
-    conf = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(conf)
-    spark.conf.set(conf, "dynamic")
-    try:
-        spark.createDataFrame(centroid_rows(chosen), RUN_CENTROID_SCHEMA).write.mode("overwrite").partitionBy(
-            "run_id"
-        ).parquet(f"{root}/_centroids")
-        converging = [r for r in chosen if r.history]
-        if converging:
-            spark.createDataFrame(history_rows(converging), HISTORY_SCHEMA).write.mode("overwrite").partitionBy(
-                "run_id"
-            ).parquet(f"{root}/_loss_history")
-    finally:
-        spark.conf.set(conf, previous)
+    spark.createDataFrame(centroid_rows(chosen), RUN_CENTROID_SCHEMA).write.partitionBy("run_id").parquet(
+        f"{root}/_centroids"
+    )
+    converging = [r for r in chosen if r.history]
+    if converging:
+        spark.createDataFrame(history_rows(converging), HISTORY_SCHEMA).write.partitionBy("run_id").parquet(
+            f"{root}/_loss_history"
+        )
 
 
 def _tables(spark: SparkSession, root: str):

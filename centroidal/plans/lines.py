@@ -36,9 +36,9 @@ def _checked_table(spark: SparkSession, root: str, quarantine_path: str | None,
     """
     pl, pds = _lines(spark, root)
     work = new_work_dir(spark, purpose)
-    text.validate_lines(text.distinct_lines(pl), pds).write.mode("overwrite").parquet(f"{work}/checked")
+    text.validate_lines(text.distinct_lines(pl), pds).write.mode("errorifexists").parquet(f"{work}/checked")
     checked = spark.read.parquet(f"{work}/checked")
-    text.quarantine_lines(checked).write.mode("overwrite").parquet(quarantine_path or f"{work}/quarantine")
+    text.quarantine_lines(checked).write.mode("errorifexists").parquet(quarantine_path or f"{work}/quarantine")
     return checked
 
 
@@ -111,7 +111,7 @@ def file_arrivals(spark: SparkSession, root: str, late_after_hours: int = 24) ->
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -122,7 +122,7 @@ def write_points(spark: SparkSession, root: str, output_path: str | None = None)
     output and both the text and the returned frame are read from it.
     """
     fv, pds = read_table(spark, root, "feature_vectors"), read_table(spark, root, "point_datasets")
-    out = output_path or new_work_dir(spark, "points-text")
+    out = output_path or new_work_dir(spark, "points-text") + "/text"
     rendered = text.point_text(valid_vectors(fv, pds)).select("vector_id", "value")
     staged = _materialize(rendered, out + "_rows")
     text.write_text(staged, out)
@@ -132,7 +132,7 @@ def write_points(spark: SparkSession, root: str, output_path: str | None = None)
 def write_clustered(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
     """Valid vectors labelled against the latest model, exported as ``x1,...,xd,cluster`` lines."""
     fv, pds, cs = (read_table(spark, root, n) for n in ("feature_vectors", "point_datasets", "centroid_sets"))
-    out = output_path or new_work_dir(spark, "clustered-text")
+    out = output_path or new_work_dir(spark, "clustered-text") + "/text"
     labelled = assign_latest(valid_vectors(fv, pds), cs, pds)
     rendered = text.clustered_text(labelled).select("vector_id", "cluster", "value")
     staged = _materialize(rendered, out + "_rows")

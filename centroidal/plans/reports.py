@@ -252,7 +252,7 @@ def vector_quarantine(spark: SparkSession, root: str, clean_path: str | None = N
     the checkpoint root when not given).
     """
     fv, pds = _tables(spark, root, "feature_vectors", "point_datasets")
-    return split_vectors(fv, pds, clean_path or new_work_dir(spark, "clean-vectors"))
+    return split_vectors(fv, pds, clean_path or new_work_dir(spark, "clean-vectors") + "/clean")
 
 
 def run_config_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -278,7 +278,7 @@ def read_clustered(spark: SparkSession, root: str, rejects_path: str | None = No
     folder under the checkpoint root when not given).
     """
     cl, rc, pds = _tables(spark, root, "clustered_lines", "run_configs", "point_datasets")
-    rejected_per_run(cl, rc, pds).write.mode("overwrite").parquet(rejects_path or new_work_dir(spark, "clustered-rejects"))
+    rejected_per_run(cl, rc, pds).write.mode("errorifexists").parquet(rejects_path or new_work_dir(spark, "clustered-rejects") + "/rejects")
     return _read_clustered(cl, rc, pds)
 
 

@@ -147,7 +147,7 @@ def read_points_with_quarantine(
 ) -> DataFrame:
     """As :func:`read_points`, also writing invalid lines with their reason to ``quarantine_path``."""
     checked = validate_lines(distinct_lines(point_lines), point_datasets)
-    quarantine_lines(checked).write.mode("overwrite").parquet(quarantine_path)
+    quarantine_lines(checked).write.mode("errorifexists").parquet(quarantine_path)
     return parse_valid_lines(checked).select("line_id", "dataset", "file_path", "line_no", "point")
 
 
@@ -235,8 +235,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_text(lines: DataFrame, path: str, column: str = "value") -> None:
-    """Write one string column as headerless text files, replacing the target folder."""
-    lines.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
+    """Write one string column as headerless text files into a new folder.
+
+    The folder must not exist yet: existing data is never replaced.
+    """
+    lines.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
 
 
 def point_text(points: DataFrame, vector_col: str = "point") -> DataFrame:

@@ -84,6 +84,8 @@ def stream_read_points(
     registry = point_datasets.select("dataset", "dim").cache()
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # Each batch owns its batch_id folder; overwriting happens only when
+        # Spark replays that same batch after a failure.
         spark = batch.sparkSession
         folded = _fold_batch(batch, ["file_path", "line_no"])
         for earlier in (_earlier_batches(spark, output, batch_id), _earlier_batches(spark, quarantine, batch_id)):
@@ -107,6 +109,8 @@ def label_stream(
     models = latest_models_for_join(centroid_sets, point_datasets).cache()
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # Each batch owns its batch_id folder; overwriting happens only when
+        # Spark replays that same batch after a failure.
         spark = batch.sparkSession
         folded = _fold_batch(batch, ["line_id"])
         earlier = _earlier_batches(spark, output, batch_id)
@@ -150,6 +154,7 @@ def stream_cluster_totals(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The batch's own version folder, rewritten only if the batch is replayed.
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     _run(totals.writeStream.outputMode("complete").foreachBatch(process), checkpoint)
@@ -233,7 +238,7 @@ def label_upsert(
     # period's files instead of scanning the whole feed again.
     by_period = f"{table_path}/_arrivals"
     point_lines.withColumn("_period", F.date_format(F.date_trunc(period, "landed_at"), "yyyyMMddHH")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).partitionBy("_period").parquet(by_period)
     stamped = spark.read.parquet(by_period)
     periods = [r[0] for r in stamped.select("_period").distinct().orderBy("_period").collect()]
@@ -242,7 +247,7 @@ def label_upsert(
         arrivals = stamped.filter(F.col("_period") == p).drop("_period").dropDuplicates(["line_id", "landed_at"])
         merged = merge_arrivals(state, arrivals, point_datasets, models)
         version = f"{table_path}/v={i:05d}"
-        merged.write.mode("overwrite").parquet(version)
+        merged.write.mode("errorifexists").parquet(version)
         state = spark.read.parquet(version)
     models.unpersist()
     return state
