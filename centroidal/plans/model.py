@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from centroidal.functions.vectors import nearest_centroid
 from centroidal.operators.joins import MAX_BROADCAST_MODEL_BYTES

@@ -33,7 +33,6 @@ from centroidal.operators.validation import (
     split_vectors,
     usable_centroids,
     valid_vectors,
-    vector_quarantine as _vector_quarantine,
 )
 from centroidal.session import new_work_dir
 from centroidal.sources.tables import read_table

@@ -7,7 +7,6 @@ no shuffle, no Python, one pass over the table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from centroidal.functions import vectors as V
 from centroidal.functions.formatting import vec_to_csv, vec_to_debug

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from centroidal.plans.model import fit
 from centroidal.plans.pipeline import InvalidInput, kmeans_pipeline
