@@ -226,3 +226,20 @@ def test_lineitem_clusters_match_brute_force(spark, sf0001):
     labels = ((x[:, None, :] - np.array([want[c] for c in sorted(want)])[None]) ** 2).sum(-1).argmin(1)
     counts = np.bincount(labels, minlength=len(want))
     assert [got[c]["num_points"] for c in sorted(want)] == counts.tolist()
+
+
+def test_first_k_beyond_the_partial_limit_threshold(spark):
+    from centroidal.operators.seeding import first_k
+
+    df = spark.range(0, 3000).select((F.col("id") % 3).alias("g"), F.col("id"))
+    small = {(r["g"], r["seed_index"]): r["id"] for r in first_k(df, ["g"], ["id"], 5).collect()}
+    assert small == {(g, i): g + 3 * i for g in range(3) for i in range(5)}
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "2")
+    try:
+        salted = {(r["g"], r["seed_index"]): r["id"] for r in first_k(df, ["g"], ["id"], 5).collect()}
+        many = first_k(df, ["g"], ["id"], 900)
+        assert many.count() == 2700
+        assert many.groupBy("g").agg(F.max("id").alias("m")).orderBy("g").collect()[0]["m"] == 2697
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    assert salted == small
