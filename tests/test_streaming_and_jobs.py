@@ -125,3 +125,46 @@ def test_run_status_and_job_output(spark, sf001):
     assert set(r["run_id"] for r in fixed.select("run_id").distinct().collect()) <= ok_fixed
     row = fixed.first()
     assert row["value"].endswith("," + str(row["cluster"]))
+
+
+def _batch_labels(spark, sf001):
+    """Distinct valid lines labelled against the latest models, with squared distances."""
+    from centroidal.operators.assign import assign_by_partition
+    from centroidal.operators.validation import latest_models, usable_centroids
+    from centroidal.sources import text
+
+    pl, pds, cs = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("point_lines", "point_datasets", "centroid_sets"))
+    points = text.parse_valid_lines(text.validate_lines(text.distinct_lines(pl), pds))
+    cents = usable_centroids(cs, pds).join(latest_models(cs), ["dataset", "model_id"]).select(
+        "dataset", "model_id", "cluster", "centroid"
+    )
+    return assign_by_partition(
+        points, cents, group_col="dataset", vector_col="point", keep=["file_path", "line_no", "dataset"]
+    ).collect()
+
+
+def test_stream_loss_matches_batch_distances(spark, sf001):
+    want = {}
+    for r in _batch_labels(spark, sf001):
+        n, loss, dist = want.get((r["dataset"], r["cluster"]), (0, 0.0, 0.0))
+        want[(r["dataset"], r["cluster"])] = (n + 1, loss + r["squared_distance"], dist + np.sqrt(r["squared_distance"]))
+    got = {(r["dataset"], r["cluster"]): r for r in ingest.stream_cluster_loss_query(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for key, (n, loss, dist) in want.items():
+        assert got[key]["num_lines"] == n
+        assert np.isclose(got[key]["loss"], loss, rtol=1e-9)
+        assert np.isclose(got[key]["mean_distance"], dist / n, rtol=1e-9)
+
+
+def test_upsert_labels_and_deliveries(spark, sf001, scratch):
+    pl, pds, cs = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("point_lines", "point_datasets", "centroid_sets"))
+    table = {(r["file_path"], r["line_no"]): r for r in ingest.label_upsert(spark, pl, pds, cs, f"{scratch}/t").collect()}
+    labels = {(r["file_path"], r["line_no"]): r["cluster"] for r in _batch_labels(spark, sf001)}
+    assert table.keys() == labels.keys()
+    stamps = {}
+    for r in pl.select("file_path", "line_no", "landed_at").collect():
+        stamps.setdefault((r[0], r[1]), set()).add(r[2])
+    for key, row in table.items():
+        assert row["cluster"] == labels[key]
+        assert row["first_landed_at"] == min(stamps[key]) and row["last_landed_at"] == max(stamps[key])
+        assert row["deliveries"] == len(stamps[key])
