@@ -397,3 +397,46 @@ def kmeans_resume(spark: SparkSession, root: str) -> DataFrame:
         for c in sorted(r.centroids)
     ]
     return spark.createDataFrame(rows, "run_id BIGINT, cluster INT, centroid ARRAY<DOUBLE>, last_iteration INT")
+
+
+def step_shift(fit_state: DataFrame) -> DataFrame:
+    """Per run and committed step t >= 2: how far its centroids moved since step t-1.
+
+    Matches clusters of consecutive committed steps by id (an equi-join on
+    run, cluster and step, one row per centroid).  ``clusters`` counts the
+    clusters present in both steps, ``moved`` those with some coordinate
+    changed by at least 1e-14, ``max_shift`` the largest Euclidean move.
+    """
+    from centroidal.functions.vectors import vec_distance, vec_not_equal
+
+    rows = fit_state.filter("committed").dropDuplicates(["run_id", "iteration", "cluster", "centroid"])
+    cur = rows.select("run_id", "iteration", "cluster", F.col("centroid").alias("c"))
+    prev = rows.select("run_id", (F.col("iteration") + 1).alias("iteration"), "cluster", F.col("centroid").alias("p"))
+    pairs = cur.join(prev, ["run_id", "iteration", "cluster"], "inner").filter(F.size("c") == F.size("p"))
+    return pairs.groupBy("run_id", "iteration").agg(
+        F.count("*").cast("int").alias("clusters"),
+        F.sum(vec_not_equal("c", "p").cast("int")).cast("int").alias("moved"),
+        F.max(vec_distance("c", "p")).alias("max_shift"),
+    )
+
+
+def fit_state_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Centroid movement between consecutive saved steps of every stopped run."""
+    return step_shift(read_table(spark, root, "fit_state"))
+
+
+# Reference SQL (DuckDB) for the step movement report, over ``fit_state``.
+FIT_STATE_SHIFT_SQL = """
+WITH rows AS (SELECT DISTINCT run_id, iteration, cluster, centroid FROM fit_state WHERE committed),
+pairs AS (
+    SELECT c.run_id, c.iteration, c.cluster, c.centroid AS c, p.centroid AS p
+    FROM rows c JOIN rows p ON p.run_id = c.run_id AND p.cluster = c.cluster AND p.iteration + 1 = c.iteration
+    WHERE len(c.centroid) = len(p.centroid)
+)
+SELECT run_id, iteration, count(*)::INTEGER AS clusters,
+       sum(CASE WHEN len(list_filter(range(1, len(c) + 1),
+                    lambda i: NOT isnan(abs(c[i] - p[i])) AND abs(c[i] - p[i]) >= 1e-14)) > 0 THEN 1 ELSE 0 END)::INTEGER AS moved,
+       max(sqrt(CASE WHEN len(c) = 0 THEN 0.0 ELSE list_reduce(list_transform(range(1, len(c) + 1),
+           lambda i: (c[i] - p[i]) * (c[i] - p[i])), lambda x, y: x + y) END)) AS max_shift
+FROM pairs GROUP BY run_id, iteration
+"""

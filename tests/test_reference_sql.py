@@ -5,11 +5,11 @@ import os
 import duckdb
 import pytest
 
-from centroidal.plans import lines, reports, vector_ops
+from centroidal.plans import jobs, lines, reports, vector_ops
 
 TABLES = [
     "point_datasets", "run_configs", "point_lines", "feature_vectors", "centroid_sets", "partial_sums",
-    "vector_pairs", "clustered_lines",
+    "vector_pairs", "clustered_lines", "fit_state",
 ]
 
 CASES = [
@@ -46,6 +46,7 @@ CASES = [
     ("vec_distance", vector_ops.vec_distance, vector_ops.VEC_DISTANCE_SQL, ["pair_id"]),
     ("vec_approx_equal", vector_ops.vec_approx_equal, vector_ops.VEC_APPROX_EQUAL_SQL, ["pair_id"]),
     ("vec_not_equal", vector_ops.vec_not_equal, vector_ops.VEC_NOT_EQUAL_SQL, ["pair_id"]),
+    ("fit_state_shift", jobs.fit_state_shift, jobs.FIT_STATE_SHIFT_SQL, ["run_id", "iteration"]),
 ]
 
 
