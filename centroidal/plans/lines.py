@@ -80,16 +80,17 @@ def file_arrivals(spark: SparkSession, root: str, late_after_hours: int = 24) ->
     to the positions, so no file's positions are ever gathered into one task.
     """
     pl = read_table(spark, root, "point_lines")
-    positions = pl.groupBy("file_path", "line_no").agg(
-        F.min("dataset").alias("dataset"),
+    # Each file holds one dataset, so the dataset rides in the grouping keys
+    # (hash aggregates only; no string aggregation buffers).
+    deliveries = pl.select("file_path", "dataset", "line_no", "landed_at").distinct()
+    positions = deliveries.groupBy("file_path", "dataset", "line_no").agg(
         F.min("landed_at").alias("arrival"),
-        F.count_distinct("landed_at").alias("_deliveries"),
+        F.count("*").alias("_deliveries"),
     )
-    firsts = positions.groupBy("file_path").agg(F.min("arrival").alias("_first"))
+    firsts = pl.groupBy("file_path").agg(F.min("landed_at").alias("_first"))
     joined = positions.join(firsts, "file_path")
     late = F.col("arrival") > F.col("_first") + F.expr(f"INTERVAL {late_after_hours} HOURS")
-    per_file = joined.groupBy("file_path").agg(
-        F.min("dataset").alias("dataset"),
+    per_file = joined.groupBy("file_path", "dataset").agg(
         F.count("*").alias("lines"),
         F.max("line_no").alias("max_line_no"),
         F.min("arrival").alias("first_landed_at"),

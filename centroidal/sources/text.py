@@ -55,6 +55,19 @@ def parse_fields(fields: Column) -> Column:
     return F.transform(fields, lambda f: strip_controls(f).try_cast("double"))
 
 
+def has_bad_field(fields: Column) -> Column:
+    """True when some field is not a finite decimal numeral.
+
+    Each field is stripped once and cast once; a field matching the numeral
+    pattern always parses, so only its finiteness remains to be checked.
+    """
+    stripped = F.transform(fields, strip_controls)
+    return F.exists(
+        stripped,
+        lambda f: ~(f.rlike(NUMERAL_PATTERN) & (F.abs(f.try_cast("double")) < F.lit(float("inf")))),
+    )
+
+
 def line_check(value: Column, dim: Column, known: Column) -> dict[str, Column]:
     """Field count, first failing reason and validity of a raw line.
 
@@ -67,7 +80,7 @@ def line_check(value: Column, dim: Column, known: Column) -> dict[str, Column]:
     reason = (
         F.when(~known, F.lit("unknown_dataset"))
         .when(strip_controls(value) == "", F.lit("blank"))
-        .when(F.exists(fields, lambda f: ~is_numeral(f)), F.lit("not_a_number"))
+        .when(has_bad_field(fields), F.lit("not_a_number"))
         .when(n_fields != dim, F.lit("wrong_dim"))
     )
     return {"fields": n_fields, "reason": reason, "valid": reason.isNull()}
@@ -75,47 +88,52 @@ def line_check(value: Column, dim: Column, known: Column) -> dict[str, Column]:
 
 # -- line tables --------------------------------------------------------------
 
+# Deliveries of one file position always carry the same line id, dataset and
+# text, so these columns travel in the grouping key: the de-duplication is a
+# hash aggregate with map-side combining (no string aggregation buffers,
+# which would force a sort-based aggregate).
+POSITION_COLUMNS = ["file_path", "line_no", "line_id", "dataset", "value"]
+
+
 def distinct_lines(point_lines: DataFrame) -> DataFrame:
     """One row per file position ``(file_path, line_no)``; repeated deliveries share text.
 
-    Partial aggregation folds copies map-side; the shuffle key is the file
-    position, which stays evenly spread even when one feed or one file is hot.
+    Copies are folded map-side; the shuffle is keyed by the position, which
+    stays evenly spread even when one feed or one file is hot.
     """
-    return point_lines.groupBy("file_path", "line_no").agg(
-        F.min("line_id").alias("line_id"),
-        F.min("dataset").alias("dataset"),
-        F.min("value").alias("value"),
-    )
+    return point_lines.select(*POSITION_COLUMNS).distinct()
 
 
 def scan_lines(point_lines: DataFrame) -> DataFrame:
-    """Distinct file positions with their text and delivery history."""
-    deliveries = point_lines.select("file_path", "line_no", "line_id", "dataset", "value", "landed_at")
+    """Distinct file positions with their text and delivery history.
+
+    Two hash aggregates: distinct deliveries ``(position, landed_at)`` first,
+    so identical stored copies count once, then one row per position.
+    """
+    deliveries = point_lines.select(*POSITION_COLUMNS, "landed_at").distinct()
     return (
-        deliveries.groupBy("file_path", "line_no")
-        .agg(
-            F.min("line_id").alias("line_id"),
-            F.min("dataset").alias("dataset"),
-            F.min("value").alias("value"),
-            F.min("landed_at").alias("first_landed_at"),
-            F.count_distinct("landed_at").alias("deliveries"),
-        )
+        deliveries.groupBy(*POSITION_COLUMNS)
+        .agg(F.min("landed_at").alias("first_landed_at"), F.count("*").alias("deliveries"))
         .select("line_id", "dataset", "file_path", "line_no", "value", "first_landed_at", "deliveries")
     )
 
 
 def validate_lines(lines: DataFrame, point_datasets: DataFrame) -> DataFrame:
-    """Attach ``fields``, ``valid`` and ``reason`` (and ``dim``) to distinct lines."""
+    """Attach ``fields``, ``valid`` and ``reason`` (and ``dim``) to distinct lines.
+
+    The reason is computed in its own projection and ``valid`` derived from
+    it, so the per-field checks run once per line.
+    """
     registry = point_datasets.select("dataset", F.col("dim").alias("_dim"), F.lit(True).alias("_known"))
     joined = lines.join(registry, "dataset", "left")
     check = line_check(F.col("value"), F.col("_dim"), F.coalesce(F.col("_known"), F.lit(False)))
-    return joined.select(
+    reasoned = joined.select(
         *lines.columns,
         F.col("_dim").alias("dim"),
         check["fields"].alias("fields"),
-        check["valid"].alias("valid"),
         check["reason"].alias("reason"),
     )
+    return reasoned.select(*lines.columns, "dim", "fields", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def point_line_validation(point_lines: DataFrame, point_datasets: DataFrame) -> DataFrame:

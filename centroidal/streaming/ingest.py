@@ -64,11 +64,9 @@ def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
         return None
 
 
-def _fold_batch(batch: DataFrame, keys: list[str]) -> DataFrame:
-    return batch.groupBy(*keys).agg(
-        *[F.min(c).alias(c) for c in ("line_id", "dataset", "file_path", "line_no", "value") if c not in keys],
-        F.min("landed_at").alias("first_landed_at"),
-    )
+def _fold_batch(batch: DataFrame) -> DataFrame:
+    """One row per line of a micro-batch with its earliest delivery in the batch."""
+    return batch.groupBy(*text.POSITION_COLUMNS).agg(F.min("landed_at").alias("first_landed_at"))
 
 
 def _run(stream_writer, checkpoint: str, once: bool = True) -> None:
@@ -87,7 +85,7 @@ def stream_read_points(
         # Each batch owns its batch_id folder; overwriting happens only when
         # Spark replays that same batch after a failure.
         spark = batch.sparkSession
-        folded = _fold_batch(batch, ["file_path", "line_no"])
+        folded = _fold_batch(batch)
         for earlier in (_earlier_batches(spark, output, batch_id), _earlier_batches(spark, quarantine, batch_id)):
             if earlier is not None:
                 folded = folded.join(earlier.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
@@ -112,7 +110,7 @@ def label_stream(
         # Each batch owns its batch_id folder; overwriting happens only when
         # Spark replays that same batch after a failure.
         spark = batch.sparkSession
-        folded = _fold_batch(batch, ["line_id"])
+        folded = _fold_batch(batch)
         earlier = _earlier_batches(spark, output, batch_id)
         if earlier is not None:
             folded = folded.join(earlier.select("line_id"), "line_id", "left_anti")
@@ -191,13 +189,11 @@ def merge_arrivals(
     delivery count increased by the new distinct ``landed_at`` values; new
     valid lines of datasets with a model are labelled and inserted.
     """
-    arrived = arrivals.groupBy("file_path", "line_no").agg(
-        F.min("line_id").alias("line_id"),
-        F.min("dataset").alias("dataset"),
-        F.min("value").alias("value"),
-        F.min("landed_at").alias("_first"),
-        F.max("landed_at").alias("_last"),
-        F.count_distinct("landed_at").alias("_n"),
+    arrived = (
+        arrivals.select(*text.POSITION_COLUMNS, "landed_at")
+        .distinct()
+        .groupBy(*text.POSITION_COLUMNS)
+        .agg(F.min("landed_at").alias("_first"), F.max("landed_at").alias("_last"), F.count("*").alias("_n"))
     )
     existing = state.select("file_path", "line_no", F.lit(True).alias("_known"))
     fresh = arrived.join(existing, ["file_path", "line_no"], "left_anti")
