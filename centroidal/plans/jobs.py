@@ -425,7 +425,7 @@ def fit_state_shift(spark: SparkSession, root: str) -> DataFrame:
     return step_shift(read_table(spark, root, "fit_state"))
 
 
-# Reference SQL (DuckDB) for the step movement report, over ``fit_state``.
+# DuckDB SQL stating the result of the step movement report, over ``fit_state``.
 FIT_STATE_SHIFT_SQL = """
 WITH rows AS (SELECT DISTINCT run_id, iteration, cluster, centroid FROM fit_state WHERE committed),
 pairs AS (

@@ -168,7 +168,7 @@ def seed_centroids(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("run_id", "cluster", "file_path", "line_no", "point")
 
 
-# Reference SQL (DuckDB) for the line reports, over the tables by their names.
+# DuckDB SQL stating the result of the line reports, over the tables by their names.
 SCAN_LINES_SQL = """
 SELECT min(line_id) AS line_id, min(dataset) AS dataset, file_path, line_no, min(value) AS value,
        min(landed_at) AS first_landed_at, count(DISTINCT landed_at) AS deliveries

@@ -365,7 +365,7 @@ def label_agreement(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the reports, over the tables by their names.
+# DuckDB SQL stating the result of the reports, over the tables by their names.
 RUN_CONFIG_VALIDATION_SQL = """
 SELECT r.run_id, r.dataset, r.num_clusters AS k,
        coalesce(r.max_iterations, 100) AS max_iterations, coalesce(r.tolerance, 0.01) AS tolerance,

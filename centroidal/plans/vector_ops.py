@@ -126,7 +126,7 @@ def vec_assemble(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the pair reports, over the table ``vector_pairs``.
+# DuckDB SQL stating the result of the pair reports, over the table ``vector_pairs``.
 # Lists are 1-based; ``range(n)`` gives 0..n-1.
 VEC_SQUARED_DISTANCE_SQL = """
 SELECT pair_id,

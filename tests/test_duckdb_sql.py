@@ -94,7 +94,7 @@ def rows_by_key(records, key, cols):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("case", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, data_root, folder, case, scratch):
+def test_query_matches_duckdb_sql(spark, data_root, folder, case, scratch):
     name, query, sql, key = case
     root = os.path.join(data_root, folder)
     if query is None:
