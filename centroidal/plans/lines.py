@@ -61,7 +61,8 @@ def read_points(spark: SparkSession, root: str, quarantine_path: str | None = No
 def dataset_dimension_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset, how many distinct lines have each field count, against the registered dim."""
     pl, pds = _lines(spark, root)
-    lines = text.distinct_lines(pl).select("dataset", F.size(text.split_fields(F.col("value"))).alias("fields"))
+    positions = pl.select("file_path", "line_no", "dataset", "value").distinct()
+    lines = positions.select("dataset", F.size(text.split_fields(F.col("value"))).alias("fields"))
     counts = lines.groupBy("dataset", "fields").agg(F.count("*").alias("lines"))
     joined = counts.join(pds.select("dataset", F.col("dim").alias("expected_dim")), "dataset", "left")
     return joined.select(
