@@ -315,7 +315,7 @@ def _cluster_stats(cells: dict[int, dict[int, float]], dim: int):
     return ids, counts, self_loss, sums
 
 
-def prepare_points(points: DataFrame, group_col: str, vector_col: str, max_dim: int) -> tuple[DataFrame, list[DataFrame]]:
+def prepare_points(points: DataFrame, group_col: str, vector_col: str) -> tuple[DataFrame, list[DataFrame]]:
     """Project, persist and size the partitions of the points of a fit.
 
     Returns the table the passes read and the persisted frames to release
@@ -329,9 +329,10 @@ def prepare_points(points: DataFrame, group_col: str, vector_col: str, max_dim:
     base = points.select(F.col(group_col).alias("_group"), F.col(vector_col).alias("_point")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    rows = base.count()
+    # One job both materializes the cache and measures the coordinates held.
+    stats = base.agg(F.count("*").alias("n"), F.sum(F.size("_point")).alias("v")).first()
     current = base.rdd.getNumPartitions()
-    values = rows * max(max_dim, 1)
+    values = max(int(stats["v"] or 0), int(stats["n"] or 0))
     parallelism = spark.sparkContext.defaultParallelism
     wanted = max(
         -(-values // TARGET_VALUES_PER_PARTITION),
@@ -387,8 +388,7 @@ def fit_models(
         _check_resumed(st)
         states.append(st)
 
-    max_dim = max((s.cents.shape[1] for s in states), default=0)
-    prepared, persisted = prepare_points(points, group_col, vector_col, max_dim) if states else (None, [])
+    prepared, persisted = prepare_points(points, group_col, vector_col) if states else (None, [])
     try:
         active = [s for s in states if s.result is None]
         while active:
