@@ -156,3 +156,17 @@ def test_random_points_do_not_depend_on_partitioning(spark):
     b = {r["id"]: r["point"] for r in text.random_points(spark, 50, 2, seed=42, partitions=7).collect()}
     assert a == b
     assert all(0.0 <= x < 10.0 for p in a.values() for x in p)
+
+
+def test_line_numbers_survive_file_splits(spark, scratch):
+    lines = spark.range(0, 5000).coalesce(1).select(F.format_string("%d,%d.5", "id", "id").alias("value"))
+    lines.write.text(f"{scratch}/one")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        back = text.read_text_lines(spark, f"{scratch}/one")
+        assert back.rdd.getNumPartitions() > 5
+        rows = back.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 5000
+    assert all(int(r["value"].split(",")[0]) == r["line_no"] - 1 for r in rows)
