@@ -243,3 +243,17 @@ def test_first_k_beyond_the_partial_limit_threshold(spark):
     finally:
         spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
     assert salted == small
+
+
+def test_shuffle_merge_path_gives_the_same_fit(spark, sf0001, monkeypatch):
+    from centroidal.plans import kmeans
+
+    points = fits._embedding_points(spark, sf0001)
+    spec = fits._embedding_spec(points, 4, "converge", 100)
+    (small,) = fit_models(points, [spec], group_col="g")
+    monkeypatch.setattr(kmeans, "MAX_DRIVER_MERGE_ROWS", 0)
+    (large,) = fit_models(points.repartition(6), [spec], group_col="g")
+    assert small.iterations == large.iterations
+    assert np.allclose([h[1] for h in small.history], [h[1] for h in large.history], rtol=1e-12)
+    for c in small.centroids:
+        assert np.allclose(small.centroids[c], large.centroids[c], rtol=1e-12)
