@@ -624,3 +624,36 @@ SELECT run_id, model_id, count(*) AS num_points,
        sum(CASE WHEN known THEN 0 ELSE 1 END) AS unknown_label
 FROM per_point GROUP BY run_id, model_id
 """
+
+RESIDUALS_SQL = _LATEST_ASSIGNMENT_SQL + """
+SELECT n.vector_id, n.model_id, n.cluster,
+       list_transform(range(1, len(v.point) + 1), lambda i: v.point[i] - u.centroid[i]) AS residual
+FROM nearest n
+JOIN vectors v USING (vector_id)
+JOIN usable u ON u.model_id = n.model_id AND u.cluster = n.cluster
+WHERE n.rn = 1
+"""
+
+PARTIAL_SUMS_SQL = _LATEST_ASSIGNMENT_SQL + """
+, assigned AS (
+    SELECT n.model_id, n.cluster, ((n.vector_id % 16) + 16) % 16 AS shard, v.point
+    FROM nearest n JOIN vectors v USING (vector_id) WHERE n.rn = 1
+),
+cells AS (SELECT model_id, shard, cluster, generate_subscripts(point, 1) AS pos, unnest(point) AS x FROM assigned),
+sums AS (
+    SELECT model_id, shard, cluster, list(sx ORDER BY pos) AS point_sum
+    FROM (SELECT model_id, shard, cluster, pos, sum(x) AS sx FROM cells GROUP BY model_id, shard, cluster, pos)
+    GROUP BY model_id, shard, cluster
+),
+counts AS (SELECT model_id, shard, cluster, count(*) AS n FROM assigned GROUP BY model_id, shard, cluster),
+grid AS (
+    SELECT DISTINCT a.model_id, a.shard, u.cluster, len(u.centroid) AS dim
+    FROM assigned a JOIN usable u ON u.model_id = a.model_id
+)
+SELECT g.model_id, g.shard::INTEGER AS shard, g.cluster,
+       coalesce(s.point_sum, list_transform(range(g.dim), lambda i: 0.0)) AS point_sum,
+       coalesce(c.n, 0)::BIGINT AS num_points
+FROM grid g
+LEFT JOIN sums s USING (model_id, shard, cluster)
+LEFT JOIN counts c USING (model_id, shard, cluster)
+"""

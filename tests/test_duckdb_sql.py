@@ -25,6 +25,8 @@ CASES = [
     ("assign_nearest", reports.assign_nearest, reports.ASSIGN_NEAREST_SQL, ["vector_id"]),
     ("cluster_spread", reports.cluster_spread, reports.CLUSTER_SPREAD_SQL, ["dataset", "cluster"]),
     ("first_k", reports.first_k_vectors, reports.FIRST_K_SQL, ["dataset", "seed_index"]),
+    ("residuals", reports.residuals, reports.RESIDUALS_SQL, ["vector_id"]),
+    ("partial_sums", reports.partial_sums, reports.PARTIAL_SUMS_SQL, ["model_id", "shard", "cluster"]),
     ("model_validation", reports.model_validation, reports.MODEL_VALIDATION_SQL, ["model_id"]),
     ("cluster_outliers", reports.cluster_outliers, reports.CLUSTER_OUTLIERS_SQL, ["dataset", "outlier_rank"]),
     ("centroid_shift", reports.centroid_shift, reports.CENTROID_SHIFT_SQL, ["dataset", "cluster"]),
