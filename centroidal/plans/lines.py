@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from centroidal.operators.assign import assign_by_partition as _assign_by_partition
 from centroidal.operators.seeding import first_k
 from centroidal.operators.validation import latest_models, run_config_validation, usable_centroids, valid_vectors
-from centroidal.plans.reports import assign_latest
+from centroidal.plans.reports import RUN_CONFIG_VALIDATION_SQL, assign_latest
 from centroidal.session import new_work_dir
 from centroidal.sources import text
 from centroidal.sources.tables import read_table
@@ -209,7 +209,7 @@ FROM counted c LEFT JOIN point_datasets d USING (dataset)
 GROUP BY c.dataset, c.fields, d.dim
 """
 
-POINT_LINE_VALIDATION_SQL = r"""
+_LINE_CHECK_SQL = r"""
 WITH lines AS (
     SELECT file_path, line_no, min(line_id) AS line_id, min(dataset) AS dataset, min(value) AS value
     FROM point_lines GROUP BY file_path, line_no
@@ -235,6 +235,36 @@ WITH lines AS (
            END AS reason
     FROM checked
 )
+"""
+
+POINT_LINE_VALIDATION_SQL = _LINE_CHECK_SQL + """
 SELECT line_id, dataset, file_path, line_no, len(parts)::INTEGER AS fields, reason IS NULL AS valid, reason
 FROM reasons
 """
+
+READ_POINTS_SQL = _LINE_CHECK_SQL + r"""
+SELECT line_id, dataset, file_path, line_no,
+       list_transform(parts, lambda f: TRY_CAST(regexp_replace(f, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE)) AS point
+FROM reasons WHERE reason IS NULL
+"""
+
+
+SEED_CENTROIDS_SQL = (
+    _LINE_CHECK_SQL
+    + r"""
+, points AS (
+    SELECT dataset, file_path, line_no,
+           list_transform(parts, lambda f: TRY_CAST(regexp_replace(f, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE)) AS point
+    FROM reasons WHERE reason IS NULL
+),
+runs AS (SELECT run_id, dataset, k FROM ("""
+    + RUN_CONFIG_VALIDATION_SQL
+    + """) WHERE valid),
+ranked AS (
+    SELECT r.run_id, r.k, p.file_path, p.line_no, p.point,
+           row_number() OVER (PARTITION BY r.run_id ORDER BY p.file_path, p.line_no) - 1 AS cluster
+    FROM runs r JOIN points p USING (dataset)
+)
+SELECT run_id, cluster::INTEGER AS cluster, file_path, line_no, point FROM ranked WHERE cluster < k
+"""
+)

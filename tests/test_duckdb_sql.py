@@ -17,6 +17,8 @@ CASES = [
     ("file_arrivals", lines.file_arrivals, lines.FILE_ARRIVALS_SQL, ["file_path"]),
     ("dataset_dimension_profile", lines.dataset_dimension_profile, lines.DATASET_DIMENSION_PROFILE_SQL, ["dataset", "fields"]),
     ("point_line_validation", None, lines.POINT_LINE_VALIDATION_SQL, ["file_path", "line_no"]),
+    ("read_points", lines.read_points, lines.READ_POINTS_SQL, ["file_path", "line_no"]),
+    ("seed_centroids", lines.seed_centroids, lines.SEED_CENTROIDS_SQL, ["run_id", "cluster"]),
     ("run_config_validation", reports.run_config_validation, reports.RUN_CONFIG_VALIDATION_SQL, ["run_id"]),
     ("ragged_vectors", reports.ragged_vectors, reports.RAGGED_VECTORS_SQL, ["vector_id"]),
     ("vector_quarantine", reports.vector_quarantine, reports.VECTOR_QUARANTINE_SQL, ["vector_id"]),
