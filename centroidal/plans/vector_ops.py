@@ -206,3 +206,9 @@ SELECT pair_id,
             lambda i: (a[i] - b[i]) * (a[i] - b[i])), lambda x, y: x + y) END) AS distance
 FROM judged WHERE differs
 """
+
+VEC_ASSEMBLE_SQL = """
+SELECT l_orderkey, l_linenumber,
+       [l_quantity::DOUBLE, l_extendedprice::DOUBLE, l_discount::DOUBLE, l_tax::DOUBLE] AS point
+FROM lineitem
+"""

@@ -114,3 +114,18 @@ def test_query_matches_duckdb_sql(spark, data_root, folder, case, scratch):
     assert g.keys() == w.keys(), name
     bad = [(k, c, g[k][c], w[k][c]) for k in g for c in cols if not close(g[k][c], w[k][c])]
     assert not bad, bad[:5]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_vec_assemble_matches_as_a_bag(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    got = sorted(
+        (r["l_orderkey"], r["l_linenumber"] if r["l_linenumber"] is not None else -1, repr(list(r["point"])))
+        for r in vector_ops.vec_assemble(spark, root).collect()
+    )
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW lineitem AS SELECT * FROM read_parquet('{root}/lineitem.parquet')")
+    want = sorted(
+        (k, n if n is not None else -1, repr(list(p))) for k, n, p in con.execute(vector_ops.VEC_ASSEMBLE_SQL).fetchall()
+    )
+    assert got == want
