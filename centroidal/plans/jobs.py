@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
@@ -215,9 +216,13 @@ def _run_jobs(spark, checked, point_datasets, run_configs, variants, file_order,
         labelled.write.mode("errorifexists").partitionBy("run_id").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
         outputs = {int(r["run_id"]): r["output_path"] for r in run_configs.select("run_id", "output_path").collect()}
-        for r in runs:
-            rid = int(r["run_id"])
+        # Each run's text goes to its own folder: independent write jobs,
+        # submitted together so Spark schedules them side by side.
+        def write_run(rid: int) -> None:
             text.write_text(staged.filter(F.col("run_id") == rid), f"{root}/{outputs[rid].strip('/')}")
+
+        with ThreadPoolExecutor(max_workers=min(8, len(runs))) as pool:
+            list(pool.map(write_run, [int(r["run_id"]) for r in runs]))
         labelled = staged.select("run_id", "file_path", "line_no", "cluster", "value")
         write_run_models(spark, results, runs, outputs, root)
     return JobRun(status, results, labelled, root)
