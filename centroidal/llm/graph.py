@@ -66,8 +66,8 @@ def smallest_linked(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
     order = np.argsort(ids, kind="stable")
     linked = linked[np.ix_(order, order)]
     label = np.arange(len(ids))
-    todo = np.ones(len(ids), dtype=bool)
-    for start in range(len(ids)):
+    todo = linked.any(axis=1)
+    for start in np.flatnonzero(todo):
         if todo[start]:
             reached = linked[start] & todo
             reached[start] = True
