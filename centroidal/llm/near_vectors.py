@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,7 +75,7 @@ def near_vectors(
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pa.compute.list_value_length(batch["vector"]).to_numpy()
+            sizes = pc.list_value_length(batch["vector"]).to_numpy()
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
                 values = part["vector"].flatten().to_numpy().reshape(-1, size)

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: The pattern of a word, for the same rule in SQL and DataFrame expressions.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -38,7 +39,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``limit`` bytes of text each (one row at least)."""
-    sizes = np.nan_to_num(np.asarray(pa.compute.binary_length(batch[column]).to_numpy(zero_copy_only=False), dtype=float))
+    sizes = np.nan_to_num(np.asarray(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False), dtype=float))
     group = np.cumsum(sizes) // limit
     starts = np.flatnonzero(np.diff(group, prepend=-1.0))
     for start, end in zip(starts, [*starts[1:], len(sizes)], strict=True):
@@ -47,7 +48,7 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = 4_000_000) -> I
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, joined, and the bounds of each; null counts as empty."""
-    texts = pa.compute.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, bounds, data = texts.buffers()
     bounds = np.frombuffer(bounds, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, dtype=np.uint8)
