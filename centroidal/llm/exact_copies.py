@@ -39,16 +39,19 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.md5) ->
     carriage return); null counts as empty.  The row with the most characters in
     its original text stays, then the one with the smallest ``doc_id``; a null
     ``doc_id`` comes last.  Rows that repeat a ``doc_id`` within a group share
-    its decision.  Returns ``doc_id, keep_id, group_size, kept, text_sha256``;
-    other columns of ``docs`` are not read.
+    its decision.  Returns ``doc_id, keep_id, group_size, kept, text_sha256``
+    and ``text_key``, a 64-bit hash of the original text; other columns of
+    ``docs`` are not read.
 
     ``digest`` maps a text to its 128-bit hash.  Contents that collide under it
     are told apart by the texts themselves.
     """
     content = F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, "")
-    texts = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("chars"), content.alias("content"))
+    text_key = F.xxhash64(F.coalesce("text", F.lit("")))
+    chars = F.coalesce(F.length("text"), F.lit(0))
+    texts = docs.select("doc_id", chars.alias("chars"), text_key.alias("text_key"), content.alias("content"))
     texts = texts.withColumn("hash", digest("content"))
-    rows = save(texts.select("doc_id", "chars", "hash", F.sha2("content", 256).alias("text_sha256")), "text-hashes")
+    rows = save(texts.select("doc_id", "chars", "hash", "text_key", F.sha2("content", 256).alias("text_sha256")), "text-hashes")
     rows = rows.withColumn("variant", F.lit(0))
 
     contents = texts.groupBy("hash", "content").agg(F.count("*").alias("n"))
@@ -61,7 +64,7 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.md5) ->
         )
         clear = rows.join(mixed, "hash", "left_anti")
         told = texts.join(numbered, ["hash", "content"]).select(
-            "doc_id", "chars", "hash", F.sha2("content", 256).alias("text_sha256"), "variant"
+            "doc_id", "chars", "hash", "text_key", F.sha2("content", 256).alias("text_sha256"), "variant"
         )
         rows = clear.select(told.columns).unionByName(told)
 
@@ -69,10 +72,20 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.md5) ->
     best = rows.groupBy("hash", "variant").agg(F.count("*").alias("group_size"), F.max(rank).alias("best"))
     best = best.withColumn("keep_id", -F.col("best.after"))
     return rows.join(best, ["hash", "variant"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", "text_key"
     )
 
 
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``exact_copies`` keeps, with all their columns.
+
+    Rows with a null ``doc_id`` stay; rows that share a ``doc_id`` are told apart by their text.
+    """
+    dropped = exact_copies(docs).filter("NOT kept AND doc_id IS NOT NULL").select("doc_id", "text_key")
+    same = (docs["doc_id"] == dropped["doc_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == dropped["text_key"])
+    return docs.join(dropped, same, "left_anti")
+
+
 def exact_copies_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the exact copies among all documents."""
     return exact_copies(read_table(spark, sf_dir, "documents"))

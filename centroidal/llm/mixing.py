@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -87,6 +87,36 @@ def thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
             return found.select("source", "position", "taken")
 
 
+def position() -> Column:
+    """A document's fixed place between 0 and 2**63, by its ``doc_id``."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 1)
+
+
+def mix_plan(docs: DataFrame, weights: Sequence[float], repeat_limit: int) -> tuple[DataFrame, DataFrame]:
+    """The sizes of all documents, and per source how often its documents are taken.
+
+    The plan has a row per source: ``named`` (the source), ``source_size``,
+    ``target``, ``whole`` (copies of every document) and ``end``, ``with_end``
+    (documents up to this position get one more).
+    """
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    rows = save(docs.select("doc_id", "source", size.alias("size"), position().alias("position")), "sizes")
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    plan = save(source_targets(sizes, weights, repeat_limit).withColumn("whole", whole.cast("int")), "mix-plan")
+    budget = F.col("target") - F.col("whole") * F.col("source_size")
+    ends = thresholds(rows, plan.select("source", budget.alias("budget")))
+    ends = ends.select(F.col("source").alias("named"), F.col("position").alias("end"), F.col("taken").alias("with_end"))
+    plan = plan.join(ends, F.col("source").eqNullSafe(F.col("named")), "left").drop("named")
+    return rows, save(plan.withColumnRenamed("source", "named"), "mix-plan")
+
+
+def copies(place: Column, plan: DataFrame) -> Column:
+    """How often the document at ``place`` is taken under its source's row of ``plan``."""
+    one_more = (place < plan["end"]) | ((place == plan["end"]) & plan["with_end"])
+    return plan["whole"] + F.coalesce(one_more, F.lit(False)).cast("int")
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), repeat_limit: int = 3) -> DataFrame:
     """How many words of each document a mix of all sources takes.
 
@@ -98,27 +128,21 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), repeat_li
     own; rows that repeat a ``doc_id`` within a source are taken alike.  Other
     columns of ``docs`` are not read.
     """
-    rows = docs.select(
-        "doc_id",
-        "source",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 1).alias("position"),
-    )
-    rows = save(rows, "sizes")
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    plan = save(source_targets(sizes, weights, repeat_limit).withColumn("whole", whole.cast("int")), "mix-plan")
-    budget = F.col("target") - F.col("whole") * F.col("source_size")
-    ends = thresholds(rows, plan.select("source", budget.alias("budget")))
-    ends = ends.select(F.col("source").alias("end_source"), F.col("position").alias("end"), F.col("taken").alias("with_end"))
-    plan = plan.join(ends, F.col("source").eqNullSafe(F.col("end_source")), "left").withColumnRenamed("source", "s")
-    one_more = (F.col("position") < F.col("end")) | ((F.col("position") == F.col("end")) & F.col("with_end"))
-    copies = F.col("whole") + F.coalesce(one_more, F.lit(False)).cast("int")
-    return rows.join(plan, rows["source"].eqNullSafe(F.col("s"))).select(
-        "doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies")
+    rows, plan = mix_plan(docs, weights, repeat_limit)
+    taken = copies(rows["position"], plan)
+    return rows.join(plan, rows["source"].eqNullSafe(plan["named"])).select(
+        "doc_id", "size", "source_size", "target", (taken * F.col("size")).alias("taken"), taken.alias("copies")
     )
 
 
+def take_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), repeat_limit: int = 3) -> DataFrame:
+    """The documents of the mix with all their columns, each as often as ``mix_sources`` takes it."""
+    _, plan = mix_plan(docs, weights, repeat_limit)
+    repeats = F.explode(F.array_repeat(F.lit(1), copies(position(), plan)))
+    taken = docs.join(plan, docs["source"].eqNullSafe(plan["named"]))
+    return taken.select(*[docs[c] for c in docs.columns], repeats).select(*docs.columns)
+
+
 def mix_sources_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mix all documents, sources weighted 5, 2, 1 in turn."""
     return mix_sources(read_table(spark, sf_dir, "documents"))

@@ -154,6 +154,12 @@ def near_texts(
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``near_texts`` keeps, with all their columns; rows with a null ``doc_id`` stay."""
+    dropped = near_texts(docs).filter("NOT kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def near_texts_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Link all documents with near copies: five words, similarity 0.8."""
     return near_texts(read_table(spark, sf_dir, "documents"))
