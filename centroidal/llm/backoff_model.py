@@ -108,7 +108,7 @@ def ask(rows: DataFrame, request: Callable[[dict], tuple[np.ndarray, np.ndarray]
 
     ``request`` gives a row's sorted 64-bit keys and an array with a row of
     numbers for each.  ``sums`` has the totals of these keys in the same order;
-    ``first`` marks each key in exactly one of the chunks that have it.
+    ``first`` has a bit for each key, set in exactly one of the chunks that have it.
     ``keys`` is the number of keys of all rows together.
     """
     bits = max(0, math.ceil(math.log2(max(keys, 1) / keys_per_task)))
@@ -145,14 +145,20 @@ def ask(rows: DataFrame, request: Callable[[dict], tuple[np.ndarray, np.ndarray]
 
     def collect(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
-        joined = {c: [b"".join(table[c].to_pylist())] for c in ("sums", "first")}
-        return pa.table({"chunk": table["chunk"][:1], **{c: pa.array(v, pa.binary()) for c, v in joined.items()}})
+        sums, first = (b"".join(table[c].to_pylist()) for c in ("sums", "first"))
+        first = np.packbits(np.frombuffer(first, bool)).tobytes()
+        return pa.table({"chunk": table["chunk"][:1], "sums": pa.array([sums], pa.binary()), "first": pa.array([first], pa.binary())})
 
     parts = rows.mapInArrow(split, "part long, chunk long, keys binary, numbers binary")
-    added = save(parts.groupBy("part").applyInArrow(add, "part long, chunk long, sums binary, first binary"), "sums")
+    added = parts.groupBy("part").applyInArrow(add, "part long, chunk long, sums binary, first binary")
     return added.groupBy("chunk").applyInArrow(collect, "chunk long, sums binary, first binary")
 
 
+def marked(first: bytes, size: int) -> np.ndarray:
+    """Which of ``size`` keys a chunk has been chosen to count for all."""
+    return np.unpackbits(np.frombuffer(first, np.uint8), count=size).astype(bool)
+
+
 def totals(rows: DataFrame, skip: int) -> tuple[float, float, np.ndarray]:
     """Sum, number and counts-of-counts of all different keys, from the sums the chunks got back."""
 
@@ -160,7 +166,8 @@ def totals(rows: DataFrame, skip: int) -> tuple[float, float, np.ndarray]:
         for batch in batches:
             out = np.zeros(RELIABLE + 4)
             for sums, first in zip(batch["sums"].to_pylist(), batch["first"].to_pylist(), strict=True):
-                own = np.frombuffer(sums, np.float64)[skip:][np.frombuffer(first, bool)[skip:]]
+                own = np.frombuffer(sums, np.float64)
+                own = own[skip:][marked(first, len(own))[skip:]]
                 out[:2] += own.sum(), (own > 0).sum()
                 out[2:] += np.bincount(own[own < RELIABLE + 2].astype(np.int64), minlength=RELIABLE + 2)
             yield pa.RecordBatch.from_arrays([pa.array([x]) for x in out], [f"n{k}" for k in range(len(out))])
@@ -223,7 +230,7 @@ def score_texts(docs: DataFrame, chunk_bytes: int = 8_000_000, keys_per_task: in
         chunk = Chunk(row)
         _, place, _ = chunk.pairs()
         counts = np.frombuffer(row["pair_sums"], np.float64)
-        own = np.frombuffer(row["pair_first"], bool) & (counts > 0)
+        own = marked(row["pair_first"], len(counts)) & (counts > 0)
         place, counts = place[own], counts[own]
         after = frequency(np.frombuffer(row["word_sums"], np.float64))[chunk.codes[place]]
         history, size = chunk.before[place], len(chunk.words)

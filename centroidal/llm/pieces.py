@@ -318,7 +318,7 @@ def encode_pieces(text: Column | str, model: PieceModel, n: int = 1) -> Column:
     @F.arrow_udf(ENCODED)
     def encode(texts: pa.Array) -> pa.Array:
         parts, sizes = [], pc.fill_null(pc.binary_length(texts), 0).to_pylist()
-        for a, b in slices(sizes, 4_000_000):
+        for a, b in slices(sizes, 2_000_000):
             rows = model.encode(texts.slice(a, b - a).to_pylist(), n)
             bounds = np.concatenate(([0], np.cumsum([len(r["ids"]) for r in rows]))).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([r["ids"] for r in rows]).astype(np.int32)))
