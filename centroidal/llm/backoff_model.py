@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -54,7 +55,7 @@ def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def pack(docs: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Chunks of documents, columns ``PACKED``: each token as its place among the chunk's distinct words."""
+    """Chunks of documents, columns ``PACKED``: each token as the place of its word in the chunk's list of words."""
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,12 +66,16 @@ def pack(docs: DataFrame, chunk_bytes: int) -> DataFrame:
                     hashes.append(np.insert(own, bounds[1:], END))
                     sizes.append(np.diff(bounds) + 1)
                 tokens, bounds = np.concatenate(hashes), np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
-                words, codes = np.unique(np.append(tokens, START), return_inverse=True)
-                codes = codes[:-1].astype(np.int32)
+                words, codes, often = np.unique(np.append(tokens, START), return_inverse=True, return_counts=True)
+                # Frequent words get small numbers, whose bytes pack well.
+                order = np.argsort(-often, kind="stable")
+                rank = np.empty(len(words), dtype=np.int32)
+                rank[order] = np.arange(len(words))
+                codes = np.ascontiguousarray(rank[codes[:-1]].view(np.uint8).reshape(-1, 4).T)
                 row = {
                     "chunk": uuid.uuid4().int >> 66, "doc_ids": part["doc_id"].to_pylist(),
                     "held": np.asarray(part["held_out"].to_pylist(), dtype=bool).tobytes(),
-                    "bounds": bounds.tobytes(), "words": words.tobytes(), "codes": codes.tobytes(),
+                    "bounds": bounds.tobytes(), "words": words[order].tobytes(), "codes": zlib.compress(codes, 1),
                     "n_words": len(words), "n_pairs": len(tokens),
                 }
                 yield pa.RecordBatch.from_pylist([row], _PACKED)
@@ -88,8 +93,13 @@ class Chunk:
     """The arrays of one packed chunk."""
 
     def __init__(self, row: dict):
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.codes = np.frombuffer(row["codes"], np.int32)
+        words = np.frombuffer(row["words"], np.uint64)
+        order = np.argsort(words)
+        place = np.empty(len(words), dtype=np.int32)
+        place[order] = np.arange(len(words))
+        self.words = words[order]
+        packed = np.frombuffer(zlib.decompress(row["codes"]), np.uint8).reshape(4, -1)
+        self.codes = place[np.ascontiguousarray(packed.T).view(np.int32).ravel()]
         self.bounds = np.frombuffer(row["bounds"], np.int64)
         self.held = np.frombuffer(row["held"], bool)
         self.trained = np.repeat(~self.held, np.diff(self.bounds))
