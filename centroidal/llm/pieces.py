@@ -353,9 +353,13 @@ def encode_documents(docs: DataFrame, model: PieceModel, n: int = 3) -> DataFram
     )
 
 
-def default_model() -> PieceModel:
+def default_path() -> str:
     """The piece model in the folder that ``TOKENIZER_DIR`` names."""
-    return PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def default_model() -> PieceModel:
+    return PieceModel.load(default_path())
 
 
 def encode_documents_query(spark: SparkSession, sf_dir: str) -> DataFrame:
