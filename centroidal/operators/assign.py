@@ -17,19 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest model payload (bytes of doubles) shipped to every task.
-MAX_MODEL_BYTES = 256 * 1024 * 1024
-
-
 def collect_models(centroids: DataFrame, group_col: str) -> dict[Any, tuple[Any, np.ndarray, np.ndarray]]:
     """``{group: (model_id, cluster ids, k x d matrix)}`` from ``(group, model_id, cluster, centroid)`` rows.
 
-    The table holds finished models (k rows each), so its size is bounded by
-    the models, not the data; it is checked before anything is collected.
+    The table holds finished models (k rows each), so its size is that of
+    the models and does not grow with the points.
     """
-    stats = centroids.agg(F.count("*").alias("n"), F.max(F.size("centroid")).alias("d")).first()
-    if stats["n"] and stats["n"] * (stats["d"] or 0) * 8 > MAX_MODEL_BYTES:
-        raise ValueError("models too large to ship to every task; label with the join-based labeller")
     models: dict[Any, list] = {}
     for r in centroids.select(group_col, "model_id", "cluster", "centroid").collect():
         models.setdefault(r[group_col], []).append((r["model_id"], int(r["cluster"]), list(r["centroid"])))

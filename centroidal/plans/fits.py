@@ -261,19 +261,9 @@ def kmeans_warm_start(spark: SparkSession, root: str) -> DataFrame:
 # -- fits over the shared tables ----------------------------------------------
 
 def _embedding_points(spark: SparkSession, root: str) -> DataFrame:
-    """Embeddings as double vectors; null, non-finite or off-dimension embeddings are left out.
-
-    The dimension is the table's most common embedding length (a one-row
-    aggregate), so a stray short or long vector cannot break the fit.
-    """
-    emb = read_table(spark, root, "embeddings").select(
-        "vec_id", F.col("embedding").cast("array<double>").alias("point"), F.lit("embeddings").alias("g")
-    )
-    usable = emb.filter(F.col("point").isNotNull() & all_finite("point"))
-    common = usable.groupBy(F.size("point").alias("d")).count().orderBy(F.col("count").desc(), "d").first()
-    if common is None:
-        return usable
-    return usable.filter(F.size("point") == common["d"])
+    """Embeddings as double vectors; null ones are left out, and one of another length fails the fit."""
+    emb = read_table(spark, root, "embeddings").filter("embedding IS NOT NULL")
+    return emb.select("vec_id", F.col("embedding").cast("array<double>").alias("point"), F.lit("embeddings").alias("g"))
 
 
 def _embedding_spec(points: DataFrame, k: int, variant: str, max_iterations: int) -> ModelSpec:
@@ -284,16 +274,19 @@ def _embedding_spec(points: DataFrame, k: int, variant: str, max_iterations: int
 def embedding_cluster_profile(spark: SparkSession, root: str) -> DataFrame:
     """Embeddings split into four groups by three fixed steps: size and loss of each group."""
     points = _embedding_points(spark, root)
-    (res,) = fit_models(points, [_embedding_spec(points, 4, "fixed", 3)], group_col="g", final_stats=True)
-    rows = [(int(c), int(res.final_counts[c]), float(res.final_loss[c])) for c in sorted(res.centroids) if res.final_counts[c] > 0]
+    results = fit_models(points, [_embedding_spec(points, 4, "fixed", 3)], group_col="g", final_stats=True)
+    rows = [
+        (int(c), int(res.final_counts[c]), float(res.final_loss[c]))
+        for res in results for c in sorted(res.centroids) if res.final_counts[c] > 0
+    ]
     return spark.createDataFrame(rows, "cluster INT, num_points BIGINT, loss DOUBLE")
 
 
 def embedding_kmeans_history(spark: SparkSession, root: str) -> DataFrame:
     """Loss per step of the converging four-cluster fit on the embeddings."""
     points = _embedding_points(spark, root)
-    (res,) = fit_models(points, [_embedding_spec(points, 4, "converge", 100)], group_col="g")
-    rows = [(int(t), float(loss), float(delta), bool(conv)) for t, loss, delta, conv in res.history]
+    results = fit_models(points, [_embedding_spec(points, 4, "converge", 100)], group_col="g")
+    rows = [(int(t), float(loss), float(delta), bool(conv)) for res in results for t, loss, delta, conv in res.history]
     return spark.createDataFrame(rows, "iteration INT, loss DOUBLE, delta DOUBLE, converged BOOLEAN")
 
 
@@ -312,10 +305,10 @@ def lineitem_kmeans(spark: SparkSession, root: str, k: int = 8, max_iterations:
     order = ["l_orderkey", "l_linenumber"] + [F.col("point")[i] for i in range(4)]
     seeds = {int(r["seed_index"]): list(r["point"]) for r in first_k(points, ["g"], order, k).collect()}
     spec = ModelSpec(key="lineitem", group=0, seeds=seeds, variant="fixed", max_iterations=max_iterations)
-    (res,) = fit_models(points, [spec], group_col="g", final_stats=True)
+    results = fit_models(points, [spec], group_col="g", final_stats=True)
     rows = [
         (int(c), [float(v) for v in res.centroids[c]], int(res.final_counts.get(c, 0)), float(res.final_loss.get(c, 0.0)))
-        for c in sorted(res.centroids)
+        for res in results for c in sorted(res.centroids)
     ]
     return spark.createDataFrame(rows, "cluster INT, centroid ARRAY<DOUBLE>, num_points BIGINT, loss DOUBLE")
 

@@ -4,8 +4,8 @@ For every valid request (``run_configs`` after defaults and checks) the job
 reads its dataset's distinct text lines, fails the run if any line is
 invalid, seeds with the first k lines in file order, fits k-means with the
 request's variant and parameters, labels every line with its nearest final
-centroid, and writes ``x1,...,xd,cluster`` text under the request's output
-path.  All runs are fitted together, so runs on the same dataset share one
+centroid, and publishes ``x1,...,xd,cluster`` text, final centroids and loss
+history under the request's output path in place of earlier ones.  All runs are fitted together, so runs on the same dataset share one
 scan per step.
 
 Each completed step's centroids (and loss, for the converging variant) are
@@ -15,16 +15,11 @@ step (:func:`kmeans_resume`).
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.fs as pafs
-import pyarrow.parquet as pq
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,57 +34,29 @@ from centroidal.session import new_work_dir
 from centroidal.sources import text
 from centroidal.sources.tables import read_table
 
-STEP_LOG_SCHEMA = pa.schema(
-    [
-        ("run_id", pa.int64()),
-        ("iteration", pa.int32()),
-        ("cluster", pa.int32()),
-        ("centroid", pa.list_(pa.float64())),
-        ("loss", pa.float64()),
-        ("committed", pa.bool_()),
-        ("saved_at", pa.timestamp("us", tz="UTC")),
-    ]
-)
+STEP_LOG_SCHEMA = "run_id BIGINT, iteration INT, cluster INT, centroid ARRAY<DOUBLE>, loss DOUBLE, committed BOOLEAN"
 
 
 class StepLog:
-    """Append-only log of fitted steps in the shared folder, one file per pass.
+    """Append-only table of fitted steps, written by Spark before the next step starts.
 
-    Each file is written under a temporary name and renamed when complete, so
-    a reader never sees a half-written step; every row of a finished file is
-    committed.  The rows are a few centroids per run, written from the Spark
-    driver, where they already are.
+    An append shows up as a whole or not at all, so every row that can be read
+    is committed.
     """
 
-    def __init__(self, path: str):
-        if "://" in path:
-            self.fs, self.root = pafs.FileSystem.from_uri(path)
-        else:
-            local = path[len("file:"):] if path.startswith("file:") else path
-            self.fs, self.root = pafs.LocalFileSystem(), local
-        self.fs.create_dir(self.root, recursive=True)
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
-        self._n = 0
 
     def append(self, steps: list[tuple[Any, int, dict[int, np.ndarray], float | None]]) -> None:
-        now = _dt.datetime.now(_dt.timezone.utc)
-        rows = {f.name: [] for f in STEP_LOG_SCHEMA}
-        for key, iteration, cents, loss in steps:
-            for c in sorted(cents):
-                rows["run_id"].append(int(key))
-                rows["iteration"].append(int(iteration))
-                rows["cluster"].append(int(c))
-                rows["centroid"].append([float(v) for v in cents[c]])
-                rows["loss"].append(None if loss is None else float(loss))
-                rows["committed"].append(True)
-                rows["saved_at"].append(now)
-        if not rows["run_id"]:
-            return
-        self._n += 1
-        name = f"step-{self._n:06d}-{uuid.uuid4().hex[:8]}.parquet"
-        tmp = f"{self.root}/.{name}.tmp"
-        pq.write_table(pa.table(rows, schema=STEP_LOG_SCHEMA), tmp, filesystem=self.fs)
-        self.fs.move(tmp, f"{self.root}/{name}")
+        rows = [
+            (int(key), int(iteration), int(c), cents[c].tolist(), None if loss is None else float(loss), True)
+            for key, iteration, cents, loss in steps
+            for c in sorted(cents)
+        ]
+        if rows:
+            saved = self.spark.createDataFrame(rows, STEP_LOG_SCHEMA).withColumn("saved_at", F.current_timestamp())
+            saved.coalesce(1).write.mode("append").parquet(self.path)
 
 
 @dataclass
@@ -177,7 +144,12 @@ def _run_jobs(spark, checked, point_datasets, run_configs, variants, file_order,
         # Whichever lines the scan yields first, as when seeds are taken on arrival.
         points = points.withColumn("_arrival", F.monotonically_increasing_id())
         order = ["_arrival"]
-    seed_rows = first_k(points, ["dataset"], order, max_k).select("dataset", "seed_index", "point").collect()
+    wanted: dict[str, int] = {}
+    for r in runs:
+        wanted[r["dataset"]] = max(int(r["k"]), wanted.get(r["dataset"], 0))
+    limits = spark.createDataFrame(list(wanted.items()), "dataset STRING, _k INT")
+    firsts = first_k(points, ["dataset"], order, max_k).join(F.broadcast(limits), "dataset").filter("seed_index < _k")
+    seed_rows = firsts.select("dataset", "seed_index", "point").collect()
     seeds: dict[str, dict[int, list[float]]] = {}
     for r in seed_rows:
         seeds.setdefault(r["dataset"], {})[int(r["seed_index"])] = list(r["point"])
@@ -192,7 +164,7 @@ def _run_jobs(spark, checked, point_datasets, run_configs, variants, file_order,
         )
         for r in runs
     ]
-    log = StepLog(step_log) if step_log else None
+    log = StepLog(spark, step_log) if step_log else None
     results = fit_models(
         points.select("dataset", "point"),
         specs,
@@ -212,19 +184,23 @@ def _run_jobs(spark, checked, point_datasets, run_configs, variants, file_order,
         "run_id", "file_path", "line_no", "cluster", labelled_line("point", "cluster").alias("value")
     )
     if write_output:
-        staged_path = f"{root}/_labelled"
-        labelled.write.mode("errorifexists").partitionBy("run_id").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
+        staged_path = f"{new_work_dir(spark, 'labelled')}/rows"
+        labelled.write.partitionBy("run_id").parquet(staged_path)
+        staged = spark.read.parquet(staged_path).withColumn("run_id", F.col("run_id").cast("long"))
         outputs = {int(r["run_id"]): r["output_path"] for r in run_configs.select("run_id", "output_path").collect()}
-        # Each run's text goes to its own folder: independent write jobs,
-        # submitted together so Spark schedules them side by side.
-        def write_run(rid: int) -> None:
-            text.write_text(staged.filter(F.col("run_id") == rid), f"{root}/{outputs[rid].strip('/')}")
+        # Each run has its own folder: independent write jobs, submitted together so Spark runs them side by side.
+        def write_run(result: ModelResult) -> None:
+            def fill(folder: str) -> None:
+                text.write_text(staged.filter(F.col("run_id") == int(result.key)), f"{folder}/text")
+                spark.createDataFrame(centroid_rows([result]), RUN_CENTROID_SCHEMA).write.parquet(f"{folder}/centroids")
+                spark.createDataFrame(history_rows([result]), HISTORY_SCHEMA).write.parquet(f"{folder}/loss_history")
+
+            own = outputs[int(result.key)] or f"run-{result.key}"
+            text.publish(spark, f"{root}/{own.strip('/')}", fill)
 
         with ThreadPoolExecutor(max_workers=min(8, len(runs))) as pool:
-            list(pool.map(write_run, [int(r["run_id"]) for r in runs]))
+            list(pool.map(write_run, results))
         labelled = staged.select("run_id", "file_path", "line_no", "cluster", "value")
-        write_run_models(spark, results, runs, outputs, root)
     return JobRun(status, results, labelled, root)
 
 
@@ -244,24 +220,6 @@ def centroid_rows(results: list[ModelResult]) -> list[tuple]:
     ]
 
 
-def write_run_models(spark: SparkSession, results: list[ModelResult], runs: list[dict], outputs: dict, root: str) -> None:
-    """Final centroids and converging loss histories of the runs, beside their text output.
-
-    Each is one table under the output root partitioned by ``run_id``.  The
-    rows (k per run, one per step) are already on the driver.
-    """
-    ran = {int(r["run_id"]) for r in runs}
-    chosen = [r for r in results if int(r.key) in ran]
-    spark.createDataFrame(centroid_rows(chosen), RUN_CENTROID_SCHEMA).write.partitionBy("run_id").parquet(
-        f"{root}/_centroids"
-    )
-    converging = [r for r in chosen if r.history]
-    if converging:
-        spark.createDataFrame(history_rows(converging), HISTORY_SCHEMA).write.partitionBy("run_id").parquet(
-            f"{root}/_loss_history"
-        )
-
-
 def _tables(spark: SparkSession, root: str):
     return (read_table(spark, root, n) for n in ("point_lines", "point_datasets", "run_configs"))
 
@@ -386,7 +344,7 @@ def resume_runs(
     datasets = sorted({s.group for s in specs})
     lines = text.distinct_lines(point_lines.filter(F.col("dataset").isin(datasets)))
     points = text.parse_valid_lines(text.validate_lines(lines, point_datasets)).select("dataset", "point")
-    log = StepLog(step_log) if step_log else None
+    log = StepLog(spark, step_log) if step_log else None
     return fit_models(points, specs, group_col="dataset", on_steps=log.append if log else None)
 
 

@@ -27,17 +27,18 @@ Physical plan of one pass (per step):
   (model, cluster) - the per-partition partial aggregate, so a partition
   emits at most ``sum(k * (d + 2))`` small rows however many points it holds;
 * those rows are merged by a hash aggregate on ``(model, cluster, pos)``
-  with map-side combining, and the merged centroid table - bounded by the
-  models' ``k * d``, not by the data - is collected to start the next step.
-
-The kernel also evaluates the previous step's labels in the same pass, which
-yields ``L(t-1)`` and the number of points whose label changed without a
-second scan.  When no label changes, the centroids have reached a fixed point
-and a fixed-variant model stops early with the result it would reach at the
-cap.  Lineage never grows: every pass starts from the same persisted points
-and literal centroids shipped in a broadcast variable whose size is checked;
-models whose centroids together exceed the limit are fitted in chunks, one
-scan per chunk.
+  with map-side combining, and the merged table - bounded by the models'
+  ``k * d``, not by the data - is collected to start the next step.
+
+The kernel sums, per cluster, the count ``n``, the squared distances ``S`` and
+the differences ``r = sum(x - c)`` to the current centroid ``c``.  They give the
+new centroid ``c + r / n`` and the step's loss ``sum(S - |r|**2 / n)`` from one
+distance evaluation, and stay exact for points far from the origin.  Every step
+that is asked for runs, and ``on_steps`` sees it before the next one starts.
+
+Lineage never grows: every pass starts from the same persisted points and
+literal centroids shipped in a broadcast variable; models whose centroids
+together exceed ``MAX_BROADCAST_BYTES`` are fitted in chunks, one scan per chunk.
 """
 
 from __future__ import annotations
@@ -52,11 +53,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest centroid payload (bytes of doubles) shipped to executors per pass.
+# Centroids (bytes of doubles) shipped to executors per pass; a larger model has a pass of its own.
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-# Partial-sum rows (over all partitions) that may be merged on the driver
-# instead of by a shuffle; above this the merge is a Spark aggregate.
-MAX_DRIVER_MERGE_ROWS = 2_000_000
 # Coordinates per cached partition the point table aims for, and the fewest
 # worth a task of their own (below that, task start-up dominates a step).
 TARGET_VALUES_PER_PARTITION = 2_000_000
@@ -65,8 +63,6 @@ MIN_VALUES_PER_PARTITION = 50_000
 # Positions in the kernel's long-form output besides coordinates 0..d-1.
 POS_COUNT = -1
 POS_SELF_LOSS = -2
-POS_PREV_LOSS = -3
-POS_CHANGED = -4
 
 PARTIAL_SCHEMA = T.StructType(
     [
@@ -118,9 +114,7 @@ class _State:
     ids: np.ndarray
     cents: np.ndarray
     t: int
-    prev_ids: np.ndarray | None = None
-    prev_cents: np.ndarray | None = None
-    losses: list[float] = field(default_factory=list)
+    loss: float = 0.0
     history: list[tuple[int, float, float, bool]] = field(default_factory=list)
     last_counts: dict[int, int] = field(default_factory=dict)
     result: ModelResult | None = None
@@ -159,37 +153,25 @@ def _make_kernel(payload_bc):
                     continue
                 dim = models[0][2].shape[1]
                 flat = sel.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-                if sel.null_count or flat.size != len(sel) * dim:
+                if sel.null_count or flat.size != len(sel) * dim or np.isnan(flat).any():
                     raise ValueError(f"points of group {g!r} must all be non-null with {dim} coordinates")
                 x = flat.reshape(len(sel), dim)
-                for index, ids, cents, prev_ids, prev_cents in models:
+                for index, ids, cents in models:
                     k = len(ids)
                     st = acc.get(index)
                     if st is None:
                         st = acc[index] = {
-                            "ids": ids,
-                            "sums": np.zeros((k, dim)),
-                            "counts": np.zeros(k),
-                            "self": np.zeros(k),
-                            "prev_loss": 0.0,
-                            "changed": 0.0,
-                            "has_prev": prev_ids is not None,
+                            "ids": ids, "sums": np.zeros((k, dim)), "counts": np.zeros(k), "self": np.zeros(k)
                         }
                     dist = sqdist(x, cents)
                     label = dist.argmin(axis=1)
-                    rows = np.arange(len(label))
-                    st["counts"] += np.bincount(label, minlength=k)
-                    st["self"] += np.bincount(label, weights=dist[rows, label], minlength=k)
-                    np.add.at(st["sums"], label, x)
-                    if prev_ids is not None:
-                        prev_label = sqdist(x, prev_cents).argmin(axis=1)
-                        prev_cluster = prev_ids[prev_label]
-                        where = np.searchsorted(ids, prev_cluster)
-                        where = np.minimum(where, k - 1)
-                        if not np.all(ids[where] == prev_cluster):
-                            raise ValueError("previous labels refer to clusters missing from the centroids")
-                        st["prev_loss"] += float(dist[rows, where].sum())
-                        st["changed"] += float(np.count_nonzero(where != label))
+                    counts = np.bincount(label, minlength=k)
+                    st["counts"] += counts
+                    st["self"] += np.bincount(label, weights=dist[np.arange(len(label)), label], minlength=k)
+                    order = np.argsort(label, kind="stable")
+                    used = np.flatnonzero(counts)
+                    starts = (np.cumsum(counts) - counts)[used]
+                    st["sums"][used] += np.add.reduceat((x - cents[label])[order], starts, axis=0)
 
         models, clusters, positions, values = [], [], [], []
         for index, st in acc.items():
@@ -203,11 +185,6 @@ def _make_kernel(payload_bc):
             clusters.append(np.repeat(ids, dim + 2))
             positions.append(np.tile(pos, k))
             values.append(block.reshape(-1))
-            if st["has_prev"]:
-                models.append(np.array([index, index], dtype=np.int32))
-                clusters.append(np.array([0, 0], dtype=np.int32))
-                positions.append(np.array([-3, -4], dtype=np.int32))
-                values.append(np.array([st["prev_loss"], st["changed"]]))
         if models:
             yield pa.RecordBatch.from_arrays(
                 [
@@ -222,25 +199,12 @@ def _make_kernel(payload_bc):
     return kernel
 
 
-def _payload_bytes(states: list[_State]) -> int:
-    total = 0
-    for s in states:
-        total += s.cents.nbytes
-        if s.prev_cents is not None:
-            total += s.prev_cents.nbytes
-    return total
-
-
 def _chunks(states: list[_State]) -> list[list[_State]]:
     """Split the active models into groups whose centroids fit the broadcast limit together."""
     chunks: list[list[_State]] = [[]]
     size = 0
     for s in states:
-        own = _payload_bytes([s])
-        if own > MAX_BROADCAST_BYTES:
-            raise ValueError(
-                f"one model's centroids take {own} bytes, above the broadcast limit {MAX_BROADCAST_BYTES}"
-            )
+        own = s.cents.nbytes
         if chunks[-1] and size + own > MAX_BROADCAST_BYTES:
             chunks.append([])
             size = 0
@@ -264,49 +228,20 @@ def _run_pass(spark: SparkSession, points: DataFrame, states: list[_State]) -> d
 def _run_chunk(spark: SparkSession, points: DataFrame, states: list[_State]) -> dict[int, dict]:
     payload: dict[Any, list] = {}
     for s in states:
-        payload.setdefault(s.spec.group, []).append((s.index, s.ids, s.cents, s.prev_ids, s.prev_cents))
-    # Rows the kernel emits per partition: (d + 2) per cluster plus two per model.
-    per_partition = sum(s.cents.shape[0] * (s.cents.shape[1] + 2) + 2 for s in states)
-    partial_rows = per_partition * points.rdd.getNumPartitions()
+        payload.setdefault(s.spec.group, []).append((s.index, s.ids, s.cents))
     bc = spark.sparkContext.broadcast(payload)
     try:
-        groups = list(payload.keys())
-        active = points.filter(F.col("_group").isin(groups))
+        active = points.filter(F.col("_group").isin(list(payload)))
         partials = active.mapInArrow(_make_kernel(bc), PARTIAL_SCHEMA)
-        if partial_rows <= MAX_DRIVER_MERGE_ROWS:
-            # Small enough to merge on the driver: skips a shuffle stage per step.
-            table = partials.toArrow()
-            rows = _merge_arrow(table)
-        else:
-            merged = partials.groupBy("model", "cluster", "pos").agg(F.sum("value").alias("value"))
-            rows = _merge_arrow(merged.toArrow())
+        table = partials.groupBy("model", "cluster", "pos").agg(F.sum("value").alias("value")).toArrow()
     finally:
         bc.destroy()
     out: dict[int, dict] = {}
-    for (model, cluster, pos), value in rows.items():
-        m = out.setdefault(model, {"cells": {}, "prev_loss": None, "changed": None})
-        if pos == POS_PREV_LOSS:
-            m["prev_loss"] = value
-        elif pos == POS_CHANGED:
-            m["changed"] = value
-        else:
-            m["cells"].setdefault(cluster, {})[pos] = value
+    for model, cluster, pos, value in zip(*(c.to_pylist() for c in table.columns)):
+        out.setdefault(model, {}).setdefault(cluster, {})[pos] = value
     return out
 
 
-def _merge_arrow(table: pa.Table) -> dict[tuple[int, int, int], float]:
-    """Sum the ``value`` column per ``(model, cluster, pos)`` of a small Arrow table."""
-    if table.num_rows == 0:
-        return {}
-    summed = table.group_by(["model", "cluster", "pos"]).aggregate([("value", "sum")])
-    keys = zip(
-        summed.column("model").to_pylist(),
-        summed.column("cluster").to_pylist(),
-        summed.column("pos").to_pylist(),
-    )
-    return dict(zip(keys, summed.column("value_sum").to_pylist()))
-
-
 def _cluster_stats(cells: dict[int, dict[int, float]], dim: int):
     ids = sorted(cells)
     counts = {c: int(round(cells[c].get(POS_COUNT, 0.0))) for c in ids}
@@ -382,14 +317,15 @@ def fit_models(
         cents = np.array([spec.seeds[c] for c in ids], dtype=np.float64)
         st = _State(spec=spec, index=i, ids=ids, cents=cents, t=spec.start_iteration)
         if spec.start_iteration > 0:
-            st.losses = [spec.start_losses[0], spec.start_losses[1]]
-        else:
-            st.losses = [0.0]
+            st.loss = spec.start_losses[1]
         _check_resumed(st)
         states.append(st)
 
     prepared, persisted = prepare_points(points, group_col, vector_col) if states else (None, [])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     try:
+        # A pass is one small aggregate; planning it anew while it runs would cost more than the pass.
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
         active = [s for s in states if s.result is None]
         while active:
             stats = _run_pass(spark, prepared, active)
@@ -404,30 +340,28 @@ def fit_models(
             for s in need:
                 s.ids = np.array(sorted(s.result.centroids), dtype=np.int64)
                 s.cents = np.array([s.result.centroids[c] for c in s.ids])
-                s.prev_ids = s.prev_cents = None
             if need:
                 stats = _run_pass(spark, prepared, need)
                 for s in need:
-                    cells = (stats.get(s.index) or {"cells": {}})["cells"]
+                    cells = stats.get(s.index, {})
                     _, counts, self_loss, _ = _cluster_stats(cells, s.cents.shape[1])
                     s.result.final_counts = {int(c): counts.get(int(c), 0) for c in s.ids}
                     s.result.final_loss = {int(c): self_loss.get(int(c), 0.0) for c in s.ids}
     finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         for frame in persisted:
             frame.unpersist()
     return [s.result for s in states]
 
 
-def _finish(s: _State, ids, cents, iterations, fresh_counts=None, fresh_loss=None) -> None:
+def _finish(s: _State) -> None:
     s.result = ModelResult(
         key=s.spec.key,
         group=s.spec.group,
-        centroids={int(c): cents[i] for i, c in enumerate(ids)},
-        iterations=int(iterations),
+        centroids={int(c): s.cents[i] for i, c in enumerate(s.ids)},
+        iterations=s.t,
         history=list(s.history),
         last_counts=dict(s.last_counts),
-        final_counts=fresh_counts,
-        final_loss=fresh_loss,
     )
 
 
@@ -437,55 +371,34 @@ def _check_resumed(s: _State) -> None:
     if spec.start_iteration <= 0:
         return
     if spec.start_iteration >= spec.max_iterations:
-        _finish(s, s.ids, s.cents, spec.start_iteration)
+        _finish(s)
     elif spec.variant == "converge":
         l_prev, l_cur = spec.start_losses
         if abs(l_prev - l_cur) <= spec.tolerance:
-            _finish(s, s.ids, s.cents, spec.start_iteration)
+            _finish(s)
 
 
-def _advance(s: _State, stat: dict | None) -> list:
-    """Apply one pass to a model: record the step(s) it completed and decide whether to stop."""
+def _advance(s: _State, cells: dict | None) -> list:
+    """Apply one pass to a model: record the step it completed and decide whether to stop."""
     spec = s.spec
-    dim = s.cents.shape[1]
-    cells = stat["cells"] if stat else {}
-    ids, counts, self_loss, sums = _cluster_stats(cells, dim)
+    ids, counts, squares, differences = _cluster_stats(cells or {}, s.cents.shape[1])
     keep = [c for c in ids if counts[c] > 0]
-    new_ids = np.array(keep, dtype=np.int64)
-    new_cents = np.array([sums[c] / counts[c] for c in keep]).reshape(len(keep), dim)
-    new_counts = {int(c): counts[c] for c in keep}
-    fresh_counts = {int(c): counts.get(int(c), 0) for c in s.ids}
-    fresh_loss = {int(c): self_loss.get(int(c), 0.0) for c in s.ids}
-    done: list = []
-    t = s.t
     if not keep:
         # No point reached any centroid (the group has no points): nothing to fit.
-        _finish(s, new_ids, new_cents, t)
-        return done
-
+        s.ids, s.cents = s.ids[:0], s.cents[:0]
+        _finish(s)
+        return []
+    before = s.cents[np.searchsorted(s.ids, keep)]
+    moved = np.array([differences[c] / counts[c] for c in keep])
+    loss = sum(max(squares[c] - counts[c] * float(m @ m), 0.0) for c, m in zip(keep, moved))
+    s.ids, s.cents, s.t = np.array(keep, dtype=np.int64), before + moved, s.t + 1
+    s.last_counts = {int(c): counts[c] for c in keep}
+    converged = False
     if spec.variant == "converge":
-        if s.prev_ids is not None:
-            loss = float(stat["prev_loss"]) if stat and stat["prev_loss"] is not None else 0.0
-            delta = abs(s.losses[-1] - loss)
-            converged = delta <= spec.tolerance
-            s.losses.append(loss)
-            s.history.append((t, loss, delta, converged))
-            done.append((spec.key, t, {int(c): s.cents[i] for i, c in enumerate(s.ids)}, loss))
-            if converged or t >= spec.max_iterations:
-                _finish(s, s.ids, s.cents, t, fresh_counts, fresh_loss)
-                return done
-        s.prev_ids, s.prev_cents = s.ids, s.cents
-        s.ids, s.cents, s.t = new_ids, new_cents, t + 1
-        s.last_counts = new_counts
-        return done
-
-    # fixed variant
-    s.last_counts = new_counts
-    done.append((spec.key, t + 1, {int(c): new_cents[i] for i, c in enumerate(new_ids)}, None))
-    fixed_point = s.prev_ids is not None and stat is not None and stat["changed"] == 0
-    if t + 1 >= spec.max_iterations or fixed_point:
-        _finish(s, new_ids, new_cents, spec.max_iterations)
-        return done
-    s.prev_ids, s.prev_cents = s.ids, s.cents
-    s.ids, s.cents, s.t = new_ids, new_cents, t + 1
-    return done
+        delta = abs(s.loss - loss)
+        converged = delta <= spec.tolerance
+        s.history.append((s.t, loss, delta, converged))
+    s.loss = loss
+    if converged or s.t >= spec.max_iterations:
+        _finish(s)
+    return [(spec.key, s.t, {int(c): s.cents[i] for i, c in enumerate(s.ids)}, loss if spec.variant == "converge" else None)]

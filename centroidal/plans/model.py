@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.functions.vectors import nearest_centroid
-from centroidal.operators.joins import MAX_BROADCAST_MODEL_BYTES
 from centroidal.operators.seeding import first_k
 from centroidal.plans.kmeans import ModelResult, ModelSpec, fit_models
 
@@ -50,9 +49,6 @@ class KMeansModel:
         with no join and no shuffle; their size is bounded by the model.
         """
         rows = self.centroid_rows()
-        size = sum(len(c) * 8 for _, c in rows)
-        if size > MAX_BROADCAST_MODEL_BYTES:
-            raise ValueError("model too large to inline; label with centroidal.plans.fits.label_points")
         literal = F.array(
             *[
                 F.struct(F.lit(c).alias("cluster"), F.array(*[F.lit(v) for v in vec]).cast("array<double>").alias("centroid"))

@@ -4,12 +4,13 @@ Reads every text file under ``input_path`` as ``x1,...,xd`` lines, fails on
 any line that does not parse or has another dimension, seeds with the first
 ``k`` lines in file order (file path, then line number), fits k-means with
 the chosen variant, labels every line with its nearest final centroid and
-writes ``x1,...,xd,cluster`` lines under ``output_path``, replacing it.
+writes ``x1,...,xd,cluster`` lines as the new published version of
+``output_path`` (:func:`centroidal.sources.text.published` finds it).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.plans.kmeans import ModelResult
@@ -21,6 +22,10 @@ class InvalidInput(ValueError):
     """Raised when an input line does not parse as a point of the common dimension."""
 
 
+def _write(lines: DataFrame, path: str) -> None:
+    text.publish(lines.sparkSession, path, lambda folder: text.write_text(lines, folder))
+
+
 def kmeans_pipeline(
     spark: SparkSession,
     input_path: str,
@@ -53,7 +58,7 @@ def kmeans_pipeline(
         )
     points = checked.select("file_path", "line_no", text.parse_fields(fields).alias("point"))
     if not summary["n"]:
-        text.write_text(spark.createDataFrame([], "value STRING"), output_path)
+        _write(spark.createDataFrame([], "value STRING"), output_path)
         return KMeansModel(ModelResult(key="model", group=0, centroids={}, iterations=0), "point")
     model = fit(
         points,
@@ -64,5 +69,5 @@ def kmeans_pipeline(
         tolerance=tolerance,
     )
     labelled = text.clustered_text(model.transform(points))
-    text.write_text(labelled, output_path)
+    _write(labelled, output_path)
     return model

@@ -14,17 +14,19 @@ generation and scales with the scan.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from centroidal.functions.formatting import labelled_line, vec_to_csv
 
-# A finite decimal numeral (ASCII digits only).
-NUMERAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# A finite decimal numeral (ASCII digits only).  \z is the very end; $ would also match before a final line end.
+NUMERAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Leading or trailing characters at or below U+0020.
-EDGE_CONTROL_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROL_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 
@@ -35,7 +37,7 @@ def strip_controls(c: Column) -> Column:
 
 def split_fields(value: Column) -> Column:
     """Comma-separated fields with empty fields at the end dropped."""
-    trimmed = F.regexp_replace(value, ",+$", "")
+    trimmed = F.regexp_replace(value, r",+\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, ",", -1))
 
 
@@ -58,13 +60,14 @@ def parse_fields(fields: Column) -> Column:
 def has_bad_field(fields: Column) -> Column:
     """True when some field is not a finite decimal numeral.
 
-    Each field is stripped once and cast once; a field matching the numeral
-    pattern always parses, so only its finiteness remains to be checked.
+    Each field is stripped once and cast once; one that does not parse is bad too.
     """
     stripped = F.transform(fields, strip_controls)
     return F.exists(
         stripped,
-        lambda f: ~(f.rlike(NUMERAL_PATTERN) & (F.abs(f.try_cast("double")) < F.lit(float("inf")))),
+        lambda f: ~(
+            f.rlike(NUMERAL_PATTERN) & F.coalesce(F.abs(f.try_cast("double")) < F.lit(float("inf")), F.lit(False))
+        ),
     )
 
 
@@ -260,6 +263,25 @@ def write_text(lines: DataFrame, path: str, column: str = "value") -> None:
     lines.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
 
 
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Replace what readers find at ``path``: write a whole new version, then point to it.
+
+    ``write`` fills the new version's folder.  Earlier versions stay until their
+    owner removes them, so a run that stops half-way leaves the last one readable.
+    """
+    version = f"{path.rstrip('/')}/version-{uuid.uuid4().hex}"
+    write(version)
+    pointer = spark.createDataFrame([(version,)], "folder string").select("folder", F.current_timestamp().alias("at"))
+    pointer.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/published")
+    return version
+
+
+def published(spark: SparkSession, path: str) -> str:
+    """The folder of the version last published at ``path``."""
+    versions = spark.read.parquet(f"{path.rstrip('/')}/published")
+    return versions.orderBy(F.col("at").desc()).first()["folder"]
+
+
 def point_text(points: DataFrame, vector_col: str = "point") -> DataFrame:
     """Vectors rendered as text lines ``x1,...,xd``."""
     return points.withColumn("value", vec_to_csv(vector_col))
@@ -285,5 +307,3 @@ def random_points(spark: SparkSession, size: int, dim: int, seed: int = 0, parti
     ]
     return ids.select("id", F.array(*coords).alias("point"))
 
-
-POINT_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("point", T.ArrayType(T.DoubleType()))])

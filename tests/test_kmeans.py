@@ -245,15 +245,17 @@ def test_first_k_beyond_the_partial_limit_threshold(spark):
     assert salted == small
 
 
-def test_shuffle_merge_path_gives_the_same_fit(spark, sf0001, monkeypatch):
-    from centroidal.plans import kmeans
-
-    points = fits._embedding_points(spark, sf0001)
-    spec = fits._embedding_spec(points, 4, "converge", 100)
-    (small,) = fit_models(points, [spec], group_col="g")
-    monkeypatch.setattr(kmeans, "MAX_DRIVER_MERGE_ROWS", 0)
-    (large,) = fit_models(points.repartition(6), [spec], group_col="g")
-    assert small.iterations == large.iterations
-    assert np.allclose([h[1] for h in small.history], [h[1] for h in large.history], rtol=1e-12)
-    for c in small.centroids:
-        assert np.allclose(small.centroids[c], large.centroids[c], rtol=1e-12)
+def test_every_fixed_step_runs_and_is_seen_before_the_next(spark):
+    points = spark.createDataFrame([("g", [1e9 + x]) for x in (0.0, 1.0, 10.0, 11.0)], "g string, point array<double>")
+    seen = []
+    spec = ModelSpec(key=1, group="g", seeds={0: [1e9], 1: [1e9 + 10]}, variant="fixed", max_iterations=12)
+    (result,) = fit_models(points, [spec], group_col="g", on_steps=lambda steps: seen.extend(s[1] for s in steps))
+    assert result.iterations == 12 and seen == list(range(1, 13))
+    assert {c: v.tolist() for c, v in result.centroids.items()} == {0: [1e9 + 0.5], 1: [1e9 + 10.5]}
+
+
+def test_loss_of_far_points_is_exact_at_every_step(spark):
+    points = spark.createDataFrame([("g", [1e9 + x]) for x in (0.0, 1.0, 4.0)], "g string, point array<double>")
+    spec = ModelSpec(key=1, group="g", seeds={0: [1e9]}, variant="converge", max_iterations=5, tolerance=0.0)
+    (result,) = fit_models(points, [spec], group_col="g")
+    assert np.allclose([h[1] for h in result.history], 26 / 3, rtol=1e-9) and result.iterations == 2

@@ -170,3 +170,11 @@ def test_line_numbers_survive_file_splits(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == 5000
     assert all(int(r["value"].split(",")[0]) == r["line_no"] - 1 for r in rows)
+
+
+@pytest.mark.parametrize("end", ["\r", "\u0085", "\u2028", "\u2029"])
+def test_a_line_end_inside_a_line_is_no_part_of_a_number(spark, end):
+    rows = spark.createDataFrame([(f"1,2{end}",), (f"1,2,{end}",)], "value string")
+    fields = text.split_fields(F.col("value"))
+    found = rows.select(F.size(fields).alias("n"), text.has_bad_field(fields).alias("bad")).collect()
+    assert [tuple(r) for r in found] == [(2, end != "\r"), (3, True)]
