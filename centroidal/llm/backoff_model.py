@@ -132,7 +132,7 @@ def ask(rows: DataFrame, request: Callable[[dict], tuple[np.ndarray, np.ndarray]
                 part = (own >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(own), np.int64)
                 edges = np.concatenate((np.flatnonzero(np.diff(part, prepend=-1)), [len(own)]))
                 out = [
-                    {"part": int(part[a]), "chunk": row["chunk"], "keys": own[a:b].tobytes(), "numbers": numbers[a:b].tobytes()}
+                    {"part": int(part[a]), "chunk": row["chunk"], "keys": own[a:b].tobytes(), "numbers": zlib.compress(numbers[a:b].tobytes(), 1)}
                     for a, b in zip(edges[:-1], edges[1:], strict=True)
                 ]
                 yield pa.RecordBatch.from_pylist(out, schema)
@@ -140,7 +140,7 @@ def ask(rows: DataFrame, request: Callable[[dict], tuple[np.ndarray, np.ndarray]
     def add(table: pa.Table) -> pa.Table:
         contents = table["keys"].to_pylist()
         _, first, which = np.unique(np.frombuffer(b"".join(contents), np.uint64), return_index=True, return_inverse=True)
-        numbers = np.frombuffer(b"".join(table["numbers"].to_pylist()), np.float64)
+        numbers = np.concatenate([unpacked(n) for n in table["numbers"].to_pylist()])
         numbers = numbers.reshape(len(which), -1)
         sums = np.stack([np.bincount(which, weights=column)[which] for column in numbers.T], axis=1)
         owner = np.zeros(len(which), dtype=bool)
@@ -156,6 +156,7 @@ def ask(rows: DataFrame, request: Callable[[dict], tuple[np.ndarray, np.ndarray]
     def collect(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
         sums, first = (b"".join(table[c].to_pylist()) for c in ("sums", "first"))
+        sums = zlib.compress(sums, 1)
         first = np.packbits(np.frombuffer(first, bool)).tobytes()
         return pa.table({"chunk": table["chunk"][:1], "sums": pa.array([sums], pa.binary()), "first": pa.array([first], pa.binary())})
 
@@ -164,6 +165,11 @@ def ask(rows: DataFrame, request: Callable[[dict], tuple[np.ndarray, np.ndarray]
     return added.groupBy("chunk").applyInArrow(collect, "chunk long, sums binary, first binary")
 
 
+def unpacked(numbers: bytes) -> np.ndarray:
+    """Compressed numbers; most are counts of 1 and take next to no room."""
+    return np.frombuffer(zlib.decompress(numbers), np.float64)
+
+
 def marked(first: bytes, size: int) -> np.ndarray:
     """Which of ``size`` keys a chunk has been chosen to count for all."""
     return np.unpackbits(np.frombuffer(first, np.uint8), count=size).astype(bool)
@@ -176,7 +182,7 @@ def totals(rows: DataFrame, skip: int) -> tuple[float, float, np.ndarray]:
         for batch in batches:
             out = np.zeros(RELIABLE + 4)
             for sums, first in zip(batch["sums"].to_pylist(), batch["first"].to_pylist(), strict=True):
-                own = np.frombuffer(sums, np.float64)
+                own = unpacked(sums)
                 own = own[skip:][marked(first, len(own))[skip:]]
                 out[:2] += own.sum(), (own > 0).sum()
                 out[2:] += np.bincount(own[own < RELIABLE + 2].astype(np.int64), minlength=RELIABLE + 2)
@@ -239,10 +245,10 @@ def score_texts(docs: DataFrame, chunk_bytes: int = 8_000_000, keys_per_task: in
         """For each word the frequency and discounted counts of what follows it, each pair counted once."""
         chunk = Chunk(row)
         _, place, _ = chunk.pairs()
-        counts = np.frombuffer(row["pair_sums"], np.float64)
+        counts = unpacked(row["pair_sums"])
         own = marked(row["pair_first"], len(counts)) & (counts > 0)
         place, counts = place[own], counts[own]
-        after = frequency(np.frombuffer(row["word_sums"], np.float64))[chunk.codes[place]]
+        after = frequency(unpacked(row["word_sums"]))[chunk.codes[place]]
         history, size = chunk.before[place], len(chunk.words)
         return chunk.words, np.stack([
             np.bincount(history, weights=after, minlength=size),
@@ -257,12 +263,12 @@ def score_texts(docs: DataFrame, chunk_bytes: int = 8_000_000, keys_per_task: in
                 row = batch.slice(k, 1).to_pylist()[0]
                 chunk = Chunk(row)
                 _, _, which = chunk.pairs()
-                counts = np.frombuffer(row["word_sums"], np.float64)
-                seen, mass = np.frombuffer(row["history_sums"], np.float64).reshape(-1, 2).T
+                counts = unpacked(row["word_sums"])
+                seen, mass = unpacked(row["history_sums"]).reshape(-1, 2).T
                 # A word whose followers lost nothing to discounts gets one more occurrence to give away.
                 total = np.where(counts - mass < 1e-9 * np.maximum(counts, 1), counts + 1, counts)
                 backoff = np.where(counts > 0, (total - mass) / total / (1 - seen), 1.0)
-                together = np.frombuffer(row["pair_sums"], np.float64)[which]
+                together = unpacked(row["pair_sums"])[which]
                 chance = np.where(
                     together > 0,
                     discounted(together, pair_factors) / total[chunk.before],
