@@ -25,15 +25,13 @@ def components(links: DataFrame) -> DataFrame:
     edges = links.filter("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
     while True:
         edges = save(edges, "links")
-        lowest = edges.groupBy("hi").agg(F.min("lo").alias("m"), F.count("*").alias("n"))
-        state = lowest.select(F.max("n")).first()[0]
-        centres = lowest.select(F.col("hi").alias("lo"), F.col("m"))
-        if state is None or (state == 1 and edges.join(centres, "lo", "left_semi").isEmpty()):
+        lowest = edges.groupBy("hi").agg(F.min("lo").alias("m"), (F.min("lo") < F.max("lo")).alias("several"))
+        centres = lowest.select(F.col("hi").alias("lo"), "m")
+        if not lowest.select(F.max("several")).first()[0] and edges.join(centres, "lo", "left_semi").isEmpty():
             return edges.select(F.col("hi").alias("id"), F.col("lo").alias("component")).unionByName(
                 edges.select(F.col("lo").alias("id"), F.col("lo").alias("component")).distinct()
             )
-        large = edges.join(centres, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
-        large = save(large, "links")
+        large = edges.join(centres, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo"))
         least = large.groupBy("hi").agg(F.min("lo").alias("m"))
         small = large.join(least, "hi").select(F.explode(F.array(
             F.struct(F.col("hi"), F.col("m").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo"))

@@ -115,7 +115,6 @@ def near_texts(
         ),
         "distinct-texts",
     )
-    forest = unique.select("id", F.posexplode("paths").alias("tree", "path"))
 
     @F.arrow_udf("binary")
     def grams(texts: pa.Array) -> pa.Array:
@@ -124,17 +123,26 @@ def near_texts(
             [shingles(words[a:b], length).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()
         )
 
-    before = None
+    # Every text starts as a cluster of its own.  A shorter start can only merge
+    # clusters, so each depth compares the members of merged clusters alone.
+    clusters = unique.select("id", "copies", F.col("id").alias("cluster"))
+    found, before = None, None
     for depth in range(PATH, 0, -1):
-        start = F.shiftright("path", (PATH - depth) * PATH_BITS).alias("start")
-        starts = forest.select("id", "tree", start)
-        shared = starts.groupBy("tree", "start").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-        pairs = starts.join(shared, ["tree", "start"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
-        candidates = components(pairs.filter("a <> b").distinct()).withColumnRenamed("component", "cluster")
-        candidates = save(candidates.join(unique.select("id", "copies"), "id"), "candidates")
-        members = known.join(candidates, known["doc_id"] == candidates["id"])
+        forest = clusters.join(unique.select("id", "paths"), "id").select("cluster", F.posexplode("paths").alias("tree", "path"))
+        starts = forest.select("cluster", "tree", F.shiftright("path", (PATH - depth) * PATH_BITS).alias("start"))
+        shared = starts.groupBy("tree", "start").agg(F.min("cluster").alias("first"), F.max("cluster").alias("last"))
+        pairs = starts.join(shared.filter("first < last"), ["tree", "start"]).select(
+            F.col("cluster").alias("a"), F.col("first").alias("b")
+        )
+        merged = components(pairs).withColumnRenamed("id", "cluster")
+        clusters = save(clusters.join(merged, "cluster", "left").select(
+            "id", "copies", F.coalesce("component", "cluster").alias("cluster"), F.col("component").isNotNull().alias("grown")
+        ), "candidates")
+        grown = clusters.filter("grown")
+        members = known.join(grown, known["doc_id"] == grown["id"])
         members = save(members.select("id", "copies", "cluster", grams("text").alias("content")), "n-grams")
-        found = save(count_links(members, "cluster", rows_per_part, overlap_matrix(least_jaccard)), "links")
+        links = save(count_links(members, "cluster", rows_per_part, overlap_matrix(least_jaccard)), "links")
+        found = links if found is None else found.join(grown, "id", "left_anti").unionByName(links)
         total = found.agg(F.sum("n_links")).first()[0] or 0
         if before is not None and before >= recall * total:
             break
