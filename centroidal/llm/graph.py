@@ -104,8 +104,8 @@ def count_links(
         return pa.table({"id": ids[keep], "n": counts[keep], "other": reached[keep]})
 
     spread = spread_groups(rows.select("id", "copies", group, "content"), group, "id", rows_per_part)
-    found = save(
-        spread.groupBy(group, "part_a", "part_b").applyInArrow(compare, "id long, n long, other long"), "compared"
-    )
+    # Dealt anew, as the join on the group alone would leave all parts of a large group in one task.
+    blocks = spread.repartition(group, "part_a", "part_b").groupBy(group, "part_a", "part_b")
+    found = save(blocks.applyInArrow(compare, "id long, n long, other long"), "compared")
     classes = components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     return found.groupBy("id").agg(F.sum("n").alias("n_links")).join(classes, "id")
