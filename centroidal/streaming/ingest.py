@@ -13,10 +13,10 @@ text, later ``landed_at``) or stored twice.  Four incremental jobs:
   period by period with the new and repeated deliveries.
 
 The append-once jobs write every micro-batch into its own ``batch_id=N``
-folder (overwritten if the batch is replayed after a failure) and skip
-positions already written by earlier batches, so a restart from the
-checkpoint neither loses nor repeats a line.  Within a batch, repeated
-deliveries are folded to the earliest ``landed_at``.
+folder (overwritten if the batch is replayed after a failure) without reading
+the lines of earlier batches, so a batch costs the same however long the
+history is.  :func:`read_streamed` folds repeated deliveries to one row with the
+earliest ``landed_at``, in whatever order they arrived.
 """
 
 from __future__ import annotations
@@ -57,11 +57,14 @@ def latest_models_for_join(centroid_sets: DataFrame, point_datasets: DataFrame)
     return F.broadcast(lists) if model_bytes(rows) <= MAX_BROADCAST_MODEL_BYTES else lists
 
 
-def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
-    except AnalysisException:
-        return None
+def read_streamed(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
+    """One row per ``key`` of an appended table: values as first written, ``first_landed_at`` the earliest of all."""
+    table = spark.read.parquet(path)
+    values = [c for c in table.columns if c not in (*key, "first_landed_at", "batch_id")]
+    folded = table.groupBy(*key).agg(
+        F.min_by(F.struct(*values), "batch_id").alias("_written"), F.min("first_landed_at").alias("first_landed_at")
+    )
+    return folded.select(*[F.col(f"_written.{c}") if c in values else c for c in table.columns if c != "batch_id"])
 
 
 def _fold_batch(batch: DataFrame) -> DataFrame:
@@ -78,7 +81,10 @@ def _run(stream_writer, checkpoint: str, once: bool = True) -> None:
 def stream_read_points(
     lines: DataFrame, point_datasets: DataFrame, output: str, quarantine: str, checkpoint: str
 ) -> None:
-    """Append the valid distinct positions of a line stream to ``output`` and bad ones to ``quarantine``."""
+    """Append the valid positions of a line stream to ``output`` and each bad one once to ``quarantine``.
+
+    Read ``output`` with :func:`read_streamed`, keyed by ``file_path, line_no``.
+    """
     registry = point_datasets.select("dataset", "dim").cache()
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -86,14 +92,15 @@ def stream_read_points(
         # Spark replays that same batch after a failure.
         spark = batch.sparkSession
         folded = _fold_batch(batch)
-        for earlier in (_earlier_batches(spark, output, batch_id), _earlier_batches(spark, quarantine, batch_id)):
-            if earlier is not None:
-                folded = folded.join(earlier.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
         checked = text.validate_lines(folded, registry).cache()
         text.parse_valid_lines(checked).select(
             "line_id", "dataset", "file_path", "line_no", "point", "first_landed_at"
         ).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-        text.quarantine_lines(checked).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        bad = text.quarantine_lines(checked)
+        if batch_id:  # the first batch has made the folder; only bad lines are looked up, to write each once
+            earlier = spark.read.parquet(quarantine).filter(F.col("batch_id") < batch_id)
+            bad = bad.join(earlier.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti").select(*bad.columns)
+        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         checked.unpersist()
 
     _run(lines.writeStream.foreachBatch(process), checkpoint)
@@ -102,18 +109,17 @@ def stream_read_points(
 def label_stream(
     lines: DataFrame, point_datasets: DataFrame, centroid_sets: DataFrame, output: str, checkpoint: str
 ) -> None:
-    """Append each distinct valid line, labelled against its dataset's latest model, to ``output``."""
+    """Append the valid lines, labelled against their dataset's latest model, to ``output``.
+
+    Read ``output`` with :func:`read_streamed`, keyed by ``line_id``.
+    """
     registry = point_datasets.select("dataset", "dim").cache()
     models = latest_models_for_join(centroid_sets, point_datasets).cache()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # Each batch owns its batch_id folder; overwriting happens only when
         # Spark replays that same batch after a failure.
-        spark = batch.sparkSession
         folded = _fold_batch(batch)
-        earlier = _earlier_batches(spark, output, batch_id)
-        if earlier is not None:
-            folded = folded.join(earlier.select("line_id"), "line_id", "left_anti")
         points = text.parse_valid_lines(text.validate_lines(folded, registry))
         labelled = points.join(models, "dataset", "inner").select(
             "line_id", "dataset", "model_id",
@@ -165,10 +171,12 @@ def latest_totals(spark: SparkSession, output: str) -> DataFrame:
     return table.filter(F.col("batch_id") == last).drop("batch_id")
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_batches(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
     try:
-        return spark.read.parquet(path).drop("batch_id")
-    except AnalysisException:
+        return read_streamed(spark, path, key)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -265,7 +273,7 @@ def stream_read_points_query(spark: SparkSession, root: str) -> DataFrame:
         lambda s, w: stream_read_points(s, pds, f"{w}/points", f"{w}/quarantine", f"{w}/_checkpoint"),
     )
     return _read_batches(
-        spark, f"{work}/points",
+        spark, f"{work}/points", ["file_path", "line_no"],
         "line_id BIGINT, dataset STRING, file_path STRING, line_no BIGINT, point ARRAY<DOUBLE>, first_landed_at TIMESTAMP",
     )
 
@@ -278,7 +286,7 @@ def label_stream_query(spark: SparkSession, root: str) -> DataFrame:
         lambda s, w: label_stream(s, pds, cs, f"{w}/labelled", f"{w}/_checkpoint"),
     )
     return _read_batches(
-        spark, f"{work}/labelled",
+        spark, f"{work}/labelled", ["line_id"],
         "line_id BIGINT, dataset STRING, model_id BIGINT, cluster INT, first_landed_at TIMESTAMP",
     )
 

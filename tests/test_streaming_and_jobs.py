@@ -35,8 +35,8 @@ def test_stream_read_points_survives_a_restart(spark, sf001, landing, scratch):
     pds = spark.read.parquet(f"{sf001}/point_datasets.parquet")
     out, quarantine, ckpt = f"{scratch}/points", f"{scratch}/quarantine", f"{scratch}/ckpt"
     _stream_in_two_runs(spark, landing, lambda s: ingest.stream_read_points(s, pds, out, quarantine, ckpt), scratch)
-    got = spark.read.parquet(out)
-    assert got.select("batch_id").distinct().count() > 3
+    assert spark.read.parquet(out).select("batch_id").distinct().count() > 3
+    got = ingest.read_streamed(spark, out, ["file_path", "line_no"])
     rows = {(r["file_path"], r["line_no"]): r for r in got.collect()}
     assert len(rows) == got.count()
     want_points = {(r["file_path"], r["line_no"]): r["point"] for r in lines.read_points(spark, sf001, f"{scratch}/q").collect()}
@@ -56,8 +56,9 @@ def test_label_stream_and_totals_match_batch_labelling(spark, sf001, landing, sc
     cs = spark.read.parquet(f"{sf001}/centroid_sets.parquet")
     out, ckpt = f"{scratch}/labelled", f"{scratch}/ckpt"
     _stream_in_two_runs(spark, landing, lambda s: ingest.label_stream(s, pds, cs, out, ckpt), scratch + "/a")
-    got = {r["line_id"]: r["cluster"] for r in spark.read.parquet(out).collect()}
-    assert len(got) == spark.read.parquet(out).count()
+    table = ingest.read_streamed(spark, out, ["line_id"])
+    got = {r["line_id"]: r["cluster"] for r in table.collect()}
+    assert len(got) == table.count()
     want = {}
     pl = spark.read.parquet(f"{sf001}/point_lines.parquet")
     ids = {(r["file_path"], r["line_no"]): r["line_id"] for r in pl.select("file_path", "line_no", "line_id").distinct().collect()}
@@ -71,12 +72,27 @@ def test_label_stream_and_totals_match_batch_labelling(spark, sf001, landing, sc
     )
     totals = {(r["dataset"], r["cluster"]): r["num_lines"] for r in ingest.latest_totals(spark, totals_out).collect()}
     counts = {}
-    labelled = spark.read.parquet(out).collect()
+    labelled = table.collect()
     for r in labelled:
         counts[(r["dataset"], r["cluster"])] = counts.get((r["dataset"], r["cluster"]), 0) + 1
     assert totals == counts
 
 
+def test_an_earlier_delivery_in_a_later_batch_counts(spark, sf001, scratch):
+    pds = spark.read.parquet(f"{sf001}/point_datasets.parquet")
+    lines_ = spark.read.parquet(f"{sf001}/point_lines.parquet")
+    position = lines.read_points(spark, sf001, f"{scratch}/q").select("file_path", "line_no").limit(1)
+    line = lines_.join(position, ["file_path", "line_no"], "left_semi").limit(1).cache()
+    out = f"{scratch}/points"
+    for n, landed in enumerate(("2024-05-09", "2024-05-03", "2024-05-12")):  # made-up times; each run is a restart
+        delivery = line.withColumn("landed_at", F.lit(landed).cast(lines_.schema["landed_at"].dataType))
+        delivery.coalesce(1).write.parquet(f"{scratch}/landing/part-{n}")
+        stream = ingest.line_stream(spark, f"{scratch}/landing/*")
+        ingest.stream_read_points(stream, pds, out, f"{scratch}/bad", f"{scratch}/ckpt")
+    (row,) = ingest.read_streamed(spark, out, ["file_path", "line_no"]).collect()
+    assert str(row["first_landed_at"])[:10] == "2024-05-03"
+
+
 def test_upsert_does_not_depend_on_period(spark, sf001, scratch):
     pl, pds, cs = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("point_lines", "point_datasets", "centroid_sets"))
     by_month = ingest.label_upsert(spark, pl, pds, cs, f"{scratch}/m", period="month")
