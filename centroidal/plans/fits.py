@@ -24,6 +24,7 @@ from centroidal.operators.validation import (
     valid_vectors,
 )
 from centroidal.plans.kmeans import ModelResult, ModelSpec, fit_models
+from centroidal.sources import text
 from centroidal.sources.tables import read_table
 
 DEFAULT_K = 4
@@ -316,36 +317,41 @@ def lineitem_kmeans(spark: SparkSession, root: str, k: int = 8, max_iterations:
 def scalability_benchmark(
     spark: SparkSession,
     root: str,
-    scales: tuple[int, ...] = (1, 2, 4),
-    ks: tuple[int, ...] = (2, 8),
+    settings: tuple[tuple[int, int, int], ...] = ((1, 1, 2), (2, 1, 2), (4, 1, 2), (1, 2, 2), (1, 4, 2), (1, 1, 8)),
     steps: int = 3,
 ) -> DataFrame:
-    """Time the fixed-variant fit as the data, dimension and cluster count grow.
-
-    Every valid typed vector is used at every scale; scale ``s`` repeats each
-    vector ``s`` times (a generator over the rows, no join), so the work grows
-    with the table.  Each (scale, k) fits all datasets together for ``steps``
-    steps.  Rows report the points and coordinates processed, the widest
-    dimension, and wall-clock seconds in total and per step.
+    """Time the fixed-variant fit as the data, the dimension and the cluster count grow, one at a time.
+
+    The points are all valid typed vectors and all valid text lines, each
+    dataset of either kind with a model of its own.  A setting is ``(scale,
+    width, k)``: every point is repeated ``scale`` times and its coordinates
+    ``width`` times, so the work grows with the tables.  Rows report the points
+    and coordinates processed, the widest dimension, and wall-clock seconds in
+    total and per step.
     """
     import time
 
-    fv = read_table(spark, root, "feature_vectors")
     pds = read_table(spark, root, "point_datasets")
-    base = valid_vectors(fv, pds)
+    typed = valid_vectors(read_table(spark, root, "feature_vectors"), pds)
+    checked = text.validate_lines(text.distinct_lines(read_table(spark, root, "point_lines")), pds.select("dataset", "dim"))
+    parsed = text.parse_valid_lines(checked)
+    base = typed.select("vector_id", F.concat(F.lit("vectors/"), "dataset").alias("dataset"), "point").unionByName(
+        parsed.select(F.col("line_id").alias("vector_id"), F.concat(F.lit("lines/"), "dataset").alias("dataset"), "point")
+    )
     rows = []
-    for scale in scales:
-        points = base.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(scale)))).drop("_copy")
-        stats = points.agg(F.count("*").alias("n"), F.sum("dim").alias("values"), F.max("dim").alias("d")).first()
-        for k in ks:
-            specs = _vector_specs(base, [k], ["fixed"], steps, DEFAULT_TOLERANCE)
-            start = time.time()
-            fit_models(points, specs, group_col="dataset")
-            seconds = time.time() - start
-            rows.append((scale, int(stats["n"] or 0), int(stats["values"] or 0), int(stats["d"] or 0), k,
-                         len(specs), steps, seconds, seconds / steps))
+    for scale, width, k in settings:
+        points = base.withColumn("point", F.flatten(F.array_repeat("point", width)))
+        points = points.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(scale)))).drop("_copy")
+        dim = F.size("point")
+        stats = points.agg(F.count("*").alias("n"), F.sum(dim).alias("values"), F.max(dim).alias("d")).first()
+        specs = _vector_specs(points, [k], ["fixed"], steps, DEFAULT_TOLERANCE)
+        start = time.time()
+        fit_models(points, specs, group_col="dataset")
+        seconds = time.time() - start
+        rows.append((scale, width, int(stats["n"] or 0), int(stats["values"] or 0), int(stats["d"] or 0), k,
+                     len(specs), steps, seconds, seconds / steps))
     schema = (
-        "scale INT, points BIGINT, coordinates BIGINT, max_dim INT, k INT, models INT, steps INT, "
+        "scale INT, width INT, points BIGINT, coordinates BIGINT, max_dim INT, k INT, models INT, steps INT, "
         "seconds DOUBLE, seconds_per_step DOUBLE"
     )
     return spark.createDataFrame(rows, schema)

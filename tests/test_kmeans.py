@@ -259,3 +259,16 @@ def test_loss_of_far_points_is_exact_at_every_step(spark):
     spec = ModelSpec(key=1, group="g", seeds={0: [1e9]}, variant="converge", max_iterations=5, tolerance=0.0)
     (result,) = fit_models(points, [spec], group_col="g")
     assert np.allclose([h[1] for h in result.history], 26 / 3, rtol=1e-9) and result.iterations == 2
+
+
+def test_scalability_varies_size_dimension_and_clusters(spark, sf0001):
+    from centroidal.plans import fits
+
+    base, larger, wider, finer = fits.scalability_benchmark(
+        spark, sf0001, settings=((1, 1, 2), (2, 1, 2), (1, 2, 2), (1, 1, 3)), steps=1
+    ).collect()
+    typed = spark.read.parquet(f"{sf0001}/feature_vectors.parquet").count()
+    assert base["points"] > typed / 2 and base["models"] > 1
+    assert larger["points"] == 2 * base["points"] and larger["max_dim"] == base["max_dim"]
+    assert wider["max_dim"] == 2 * base["max_dim"] and wider["points"] == base["points"]
+    assert finer["k"] == 3 and finer["points"] == base["points"]
