@@ -338,6 +338,8 @@ def scalability_benchmark(
     base = typed.select("vector_id", F.concat(F.lit("vectors/"), "dataset").alias("dataset"), "point").unionByName(
         parsed.select(F.col("line_id").alias("vector_id"), F.concat(F.lit("lines/"), "dataset").alias("dataset"), "point")
     )
+    # One fit before the clock starts, so the first setting does not pay for compiling code.
+    fit_models(base, _vector_specs(base, [settings[0][2]], ["fixed"], 1, DEFAULT_TOLERANCE), group_col="dataset")
     rows = []
     for scale, width, k in settings:
         points = base.withColumn("point", F.flatten(F.array_repeat("point", width)))
