@@ -1,14 +1,19 @@
-"""Encoding texts as SentencePiece pieces with their n best segmentations, and decoding them.
-
-The pieces that match inside a word form a lattice.  Forward Viterbi scores give
-the best path of all distinct words of many texts at once.  For further
-segmentations, an A* search runs backward through a word's lattice; the forward
-scores are its exact heuristic, so paths leave the queue from best to worst.
+"""Encoding texts as SentencePiece pieces with further segmentations, and decoding them.
+
+The ids of a text are those of the model's own merges, found once for every
+distinct word of many texts.  Its scores are merge ranks, whose best sum is often
+another segmentation, so the sums only rank the further ones.  For these, the
+pieces that match inside a word form a lattice.  Forward Viterbi scores give the
+best path of all distinct words at once; then an A* search runs backward through
+a word's lattice, with the forward scores as its exact heuristic, so paths leave
+the queue from best to worst.
 """
 
 from __future__ import annotations
 
+import functools
 import heapq
+import itertools
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -45,14 +50,58 @@ def expand(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def word_hashes(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step: int = 100_000) -> np.ndarray:
+    """A hash of each word of a text of code points; about ``step`` of these are widened at a time, to save memory."""
+    powers = np.multiply.accumulate(np.full(lengths.max(), _BASE, dtype=np.uint64))
+    edges = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(codes), step)), len(starts)))
+    out = np.empty(len(starts), dtype=np.uint64)
+    for a, b in itertools.pairwise(edges):
+        own = codes[starts[a] : starts[b - 1] + lengths[b - 1]].astype(np.uint64) + np.uint64(1)
+        out[a:b] = np.add.reduceat(mix(own) * powers[expand(lengths[a:b])], starts[a:b] - starts[a])
+    return mix(out)
+
+
+def repeated(ids: np.ndarray, counts: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words ``which``, joined, and where each word starts; ``ids`` holds ``counts`` for each distinct one."""
+    offset, used = np.cumsum(counts) - counts, counts[which]
+    return ids[np.repeat(offset[which], used) + expand(used)], np.concatenate(([0], np.cumsum(used)))
+
+
+def change(old: np.ndarray, new: np.ndarray) -> dict:
+    """The single change that turns ``old`` into ``new``, without the ids they share at both ends."""
+    short = min(len(old), len(new))
+    differ = np.flatnonzero(old[:short] != new[:short])
+    at = int(differ[0]) if len(differ) else short
+    differ = np.flatnonzero(old[len(old) - short + at :][::-1] != new[len(new) - short + at :][::-1])
+    same = int(differ[0]) if len(differ) else short - at
+    return {"at": at, "pieces": len(old) - at - same, "ids": new[at : len(new) - same]}
+
+
+@dataclass(frozen=True)
+class Paths:
+    """Segmentations of distinct words: ids joined, their number, the score, and how much less the second best scores."""
+
+    ids: np.ndarray
+    counts: np.ndarray
+    score: np.ndarray
+    less: np.ndarray
+
+
+@functools.lru_cache(maxsize=2)
+def merger(content: bytes) -> sentencepiece.SentencePieceProcessor:
+    """The model with the given file content, read once per process."""
+    return sentencepiece.SentencePieceProcessor(model_proto=content)
+
+
 @dataclass(frozen=True)
 class PieceModel:
-    """Pieces and scores of a model file; ``byte_ids`` spell characters that no piece covers."""
+    """Pieces and scores of a model file and its content; byte pieces spell characters that no piece covers."""
 
     pieces: list[str]
     scores: np.ndarray
     normal: np.ndarray
     first_byte: int
+    content: bytes
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -66,7 +115,7 @@ class PieceModel:
             raise ValueError(f"{path} has pieces that reach over the end of a word")
         special = [model.is_byte(k) or model.is_control(k) or model.is_unknown(k) for k in range(count)]
         scores = np.array([model.get_score(k) for k in range(count)])
-        return cls(pieces, scores, ~np.array(special), pieces.index("<0x00>"))
+        return cls(pieces, scores, ~np.array(special), pieces.index("<0x00>"), model.serialized_model_proto())
 
     @cached_property
     def unknown(self) -> float:
@@ -78,6 +127,14 @@ class PieceModel:
         """All scores, and minus infinity for -1."""
         return np.append(self.scores, -np.inf)
 
+    @cached_property
+    def id_scores(self) -> np.ndarray:
+        """What each id adds to a score: the first byte of a character without piece counts for all of them."""
+        out = np.where(self.normal, self.scores, 0.0)
+        lead = np.arange(256) & 0xC0 != 0x80
+        out[self.first_byte : self.first_byte + 256] = np.where(lead, self.unknown, 0.0)
+        return out
+
     @cached_property
     def numbers(self) -> dict[str, int]:
         return {self.pieces[k]: int(k) for k in np.flatnonzero(self.normal)}
@@ -182,6 +239,13 @@ class PieceModel:
         out[out < 0] = np.frombuffer(b"".join(spelt), dtype=np.uint8).astype(np.int32) + self.first_byte
         return out, np.bincount(owner, weights=more, minlength=len(counts)).astype(np.int64)
 
+    def merged(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that merging gives for some words that start with ``GAP``, joined, and their number per word."""
+        found = merger(self.content).encode([word[1:] for word in words], out_type=int, num_threads=1)
+        found = [ids or [self.numbers[GAP]] for ids in found]  # the library puts the first gap back, but not before nothing
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(itertools.chain.from_iterable(found), np.int32, counts.sum()), counts
+
     def search(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of a word (its spaces as ``GAP``), best first."""
         into: list[list[tuple[int, float, int]]] = [[] for _ in range(len(word) + 1)]
@@ -214,7 +278,8 @@ class PieceModel:
     def encode(self, texts: list[str | None], n: int = 1) -> list[dict]:
         """Rows of ``ENCODED`` for some texts; null and empty ones have no pieces and score 0."""
         texts = [f"{GAP}{text.replace(' ', GAP)}" if text else "" for text in texts]
-        codes = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.uint64)
+        content = "".join(texts).encode("utf-32-le", "replace")
+        whole, codes = content.decode("utf-32-le"), np.frombuffer(content, dtype=np.uint32)
         bounds = np.concatenate(([0], np.cumsum([len(text) for text in texts])))
         if not len(codes):
             return [{"ids": np.zeros(0, np.int32), "score": 0.0, "nbest": []} for _ in texts]
@@ -223,46 +288,51 @@ class PieceModel:
         first[bounds[:-1][np.diff(bounds) > 0]] = True
         starts = np.flatnonzero(first)
         lengths = np.diff(np.concatenate((starts, [len(codes)])))
-        powers = np.multiply.accumulate(np.full(lengths.max(), _BASE, dtype=np.uint64))
-        _, one, which = np.unique(
-            mix(np.add.reduceat(mix(codes + np.uint64(1)) * powers[expand(lengths)], starts)), return_index=True, return_inverse=True
-        )
-        # The best path of every distinct word, words of one length together.
-        size = lengths[one]
-        ids, counts, score, less = [], np.zeros(len(one), np.int64), np.zeros(len(one)), np.zeros(len(one))
+        _, one, which = np.unique(word_hashes(codes, starts, lengths), return_index=True, return_inverse=True)
+        distinct = [whole[k : k + size] for k, size in zip(starts[one].tolist(), lengths[one].tolist(), strict=True)]
+        ids, counts = self.merged(distinct)
+        joined, before = repeated(ids, counts, which)
+        word_scores = np.add.reduceat(self.id_scores[ids], np.cumsum(counts) - counts)
+        words = np.searchsorted(starts, bounds)
+        if n > 1:
+            lattice = self.lattice_paths(codes, starts[one], lengths[one])
+            others, others_before = repeated(lattice.ids, lattice.counts, which)
+        out = []
+        for a, b in itertools.pairwise(words):
+            best, nbest = joined[before[a] : before[b]], []
+            if n > 1 and b > a:
+                own = which[a:b]
+                nbest = self.alternatives(
+                    best, others[others_before[a] : others_before[b]], others_before[a : b + 1] - others_before[a],
+                    float(lattice.score[own].sum()), lattice.less[own], lambda w, own=own: distinct[own[w]], n,
+                )
+            out.append({"ids": best, "score": float(word_scores[which[a:b]].sum()), "nbest": nbest})
+        return out
+
+    def lattice_paths(self, codes: np.ndarray, starts: np.ndarray, size: np.ndarray) -> Paths:
+        """The path with the best score for each word, given by its start and size; words of one length go together."""
+        ids, counts, score, less = [], np.zeros(len(size), np.int64), np.zeros(len(size)), np.zeros(len(size))
         order = np.argsort(size, kind="stable")
         edges = np.flatnonzero(np.diff(size[order], prepend=0, append=0))
-        for a, b in zip(edges[:-1], edges[1:], strict=True):
+        for a, b in itertools.pairwise(edges):
             step = max(1, 60_000 // int(size[order[a]]))
             for k in range(a, b, step):
                 own = order[k : min(k + step, b)]
-                own_ids, own_counts, score[own], less[own] = self.best(codes[starts[one[own], None] + np.arange(size[own[0]])])
+                own_ids, own_counts, score[own], less[own] = self.best(codes[starts[own, None] + np.arange(size[own[0]])])
                 own_ids, counts[own] = self.spelled(own_ids, own_counts)
                 ids.append(own_ids)
-        ids = np.concatenate(ids)
-        offset = np.empty(len(one), np.int64)
-        offset[order] = np.cumsum(counts[order]) - counts[order]
-
-        used = counts[which]
-        joined = ids[np.repeat(offset[which], used) + expand(used)]
-        before = np.concatenate(([0], np.cumsum(used)))
-        words = np.searchsorted(starts, bounds)
-        out = []
-        for k in range(len(texts)):
-            a, b = words[k], words[k + 1]
-            total = float(score[which[a:b]].sum())
-            nbest = self.alternatives(
-                less[which[a:b]], total, n,
-                lambda w, a=a: "".join(map(chr, codes[starts[a + w] : starts[a + w] + lengths[a + w]].tolist())),
-                before[a : b + 1] - before[a],
-            ) if n > 1 and b > a else []
-            out.append({"ids": joined[before[a] : before[b]], "score": total, "nbest": nbest})
-        return out
-
-    def alternatives(self, less: np.ndarray, total: float, n: int, word, before: np.ndarray) -> list[dict]:
-        """The segmentations of a text from the second to the ``n``-th best, as changes to the best.
-
-        At most the ``n - 1`` words whose second best path costs least can change.
+        place = np.empty(len(size), np.int64)
+        place[order] = np.cumsum(counts[order]) - counts[order]
+        return Paths(np.concatenate(ids)[np.repeat(place, counts) + expand(counts)], counts, score, less)
+
+    def alternatives(
+        self, best: np.ndarray, path: np.ndarray, before: np.ndarray, total: float, less: np.ndarray, word, n: int
+    ) -> list[dict]:
+        """The ``n - 1`` segmentations of a text with the best scores, other than ``best``, as changes to it.
+
+        ``path`` is the one with the best score, ``total``; its word ``w`` starts at
+        ``before[w]``.  In the ``n`` best, at most the ``n - 1`` words whose second
+        best path costs least differ from it.
         """
         near = np.argsort(less, kind="stable")[: n - 1] if len(less) <= n else np.argpartition(less, n - 2)[: n - 1]
         near = [int(w) for w in sorted(near) if np.isfinite(less[w])]
@@ -270,19 +340,22 @@ class PieceModel:
         cost = lambda choice: sum(p[0][0] - p[c][0] for p, c in zip(paths, choice, strict=True))
         start = (0,) * len(near)
         queue, seen, out = [(0.0, start)], {start}, []
-        while queue and len(out) < n:
+        while queue and len(out) < n - 1:
             less_by, choice = heapq.heappop(queue)
-            changes = [
-                {"at": int(before[w]), "pieces": int(before[w + 1] - before[w]), "ids": p[c][1]}
-                for w, p, c in zip(near, paths, choice, strict=True) if c
-            ]
-            out.append({"score": total - less_by, "changes": changes})
+            parts, end = [], 0
+            for w, p, c in zip(near, paths, choice, strict=True):
+                if c or p[0][1] != path[before[w] : before[w + 1]].tolist():
+                    parts += [path[end : before[w]], np.array(p[c][1], np.int32)]
+                    end = before[w + 1]
+            ids = np.concatenate([*parts, path[end:]])
+            if not np.array_equal(ids, best):
+                out.append({"score": total - less_by, "changes": [change(best, ids)]})
             for k in range(len(near)):
                 following = (*choice[:k], choice[k] + 1, *choice[k + 1 :])
                 if following[k] < len(paths[k]) and following not in seen:
                     seen.add(following)
                     heapq.heappush(queue, (cost(following), following))
-        return out[1:]
+        return out
 
     @cached_property
     def spelling(self) -> list[bytes]:
@@ -309,10 +382,11 @@ def slices(sizes: Iterable[int], limit: int) -> Iterator[tuple[int, int]]:
 
 
 def encode_pieces(text: Column | str, model: PieceModel, n: int = 1) -> Column:
-    """A struct ``ENCODED`` for a text column: the ids of its best segmentation, their score, and ``n - 1`` more.
+    """A struct ``ENCODED`` for a text column: its ids, their score, and ``n - 1`` more segmentations.
 
-    The others are given as changes to the best: from piece ``at`` on, ``pieces``
-    pieces become ``ids``.
+    The ids are those that the model's merges give.  The others are those with the
+    best sums of piece scores, which can pass that of the ids; they are given as
+    changes to the ids: from piece ``at`` on, ``pieces`` pieces become ``ids``.
     """
 
     @F.arrow_udf(ENCODED)
@@ -363,5 +437,5 @@ def default_model() -> PieceModel:
 
 
 def encode_documents_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Encode all documents, with their three best segmentations, and decode them."""
+    """Encode all documents, with two further segmentations each, and decode them."""
     return encode_documents(read_table(spark, sf_dir, "documents"), default_model())

@@ -141,8 +141,32 @@ def test_best_segmentations_match_the_library():
     for word in ("segmentation", "unbelievable", "lattices", "Übergang"):
         want = [sum(model.scores[k] for k in ids) for ids in library.nbest_encode_as_ids(word, 4)]
         assert [score for score, _ in model.search(pieces.GAP + word, 4)] == want
-        best = model.encode([word], 4)[0]
-        assert [best["score"], *[n["score"] for n in best["nbest"]]] == want
+        # With one more asked for than the library gave, leaving out the merged one keeps its order.
+        found, merged = model.encode([word], 5)[0], sentencepiece.SentencePieceProcessor(model_file=pieces.default_path()).encode(word)
+        others = [applied(found["ids"].tolist(), other["changes"]) for other in found["nbest"]]
+        lattice = [ids for _, ids in model.search(pieces.GAP + word, 5)]
+        assert found["ids"].tolist() == merged and others == [ids for ids in lattice if ids != merged][:4]
+        assert [other["score"] for other in found["nbest"]] == [sum(model.scores[k] for k in ids) for ids in others]
+
+
+def applied(ids, changes):
+    for c in changes:
+        ids = [*ids[: c["at"]], *c["ids"], *ids[c["at"] + c["pieces"] :]]
+    return ids
+
+
+def test_ids_are_those_of_the_library(rows):
+    sentencepiece = pytest.importorskip("sentencepiece")
+    library, model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_path()), pieces.default_model()
+    texts = [r[1] for r in rows if r[1]] + ["information about  segmentation ", " ", "   two", "日本語 😀😀 ༄ end"]
+    for n in (1, 3):
+        found = model.encode(texts, n)
+        assert [f["ids"].tolist() for f in found] == library.encode(texts)
+    assert [library.id_to_piece(int(k)) for k in model.encode(["information"])[0]["ids"]] == ["▁information"]
+    for text, f in zip(texts, found, strict=True):
+        others = [applied(f["ids"].tolist(), other["changes"]) for other in f["nbest"]]
+        assert all(model.decode(ids) == text for ids in others)
+        assert len({tuple(ids) for ids in [f["ids"].tolist(), *others]}) == 1 + len(others)
 
 
 def test_pieces_restore_every_text(docs, nothing):
