@@ -111,6 +111,20 @@ def test_near_vectors_match_all_pairs(spark):
     assert near_vectors.near_vectors(frame.limit(0)).count() == 0
 
 
+def test_near_vectors_of_a_large_label_that_share_a_direction(spark):
+    random = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    shared = unit(random.standard_normal(64))
+    first = unit(np.sqrt(0.7) * shared + np.sqrt(0.3) * unit(random.standard_normal((1500, 64))))
+    second = unit(first + 0.37 * unit(random.standard_normal((1500, 64))))
+    vectors = np.concatenate((first, second))
+    want = (unit(vectors) @ unit(vectors).T >= 0.93).sum(axis=1) - 1
+    frame = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: r["n_links"] for r in near_vectors.near_vectors(frame, window=16).collect()}
+    assert want.sum() > 1000
+    assert sum(found[k] for k in range(len(want))) >= 0.999 * want.sum()
+
+
 def test_scores_follow_the_backoff_rule(docs, rows, nothing):
     frame = docs.withColumn("held_out", F.coalesce(F.col("doc_id") % 4 == 3, F.lit(True)))
     for chunk in (8_000_000, 500):
