@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from centroidal.llm import (
     backoff_model, exact_copies, language, mixing, near_texts, near_vectors, pieces, repeated_passages, url_filter, warc,
 )
@@ -201,6 +202,12 @@ def test_language_of_held_out_texts(spark, nothing):
     assert language.identify_languages(nothing).count() == 0
 
 
+def test_documents_stay_if_none_names_its_language(spark):
+    texts = ["one two", "日本", "12 !", "", None]
+    frame = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, frame, "").collect()) == [0, 1]
+
+
 def test_distrust_flows_back_to_hosts_that_link_to_blocked_ones(spark):
     page = lambda k, url, *links: (k, url, "".join(f'<a href="{link}">x</a>' for link in links), "clash")
     rows = [
