@@ -77,13 +77,28 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.md5) ->
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``exact_copies`` keeps, with all their columns.
+    """One row of ``docs`` for each group of equal texts, with all its columns.
 
-    Rows with a null ``doc_id`` stay; rows that share a ``doc_id`` are told apart by their text.
+    It is the one that ``exact_copies`` keeps.  If several rows of a group share
+    that ``doc_id``, or have none, the one with the longest text stays, then the
+    one whose columns sort first.
     """
-    dropped = exact_copies(docs).filter("NOT kept AND doc_id IS NOT NULL").select("doc_id", "text_key")
-    same = (docs["doc_id"] == dropped["doc_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == dropped["text_key"])
-    return docs.join(dropped, same, "left_anti")
+    found = exact_copies(docs)
+    dropped = found.filter("NOT kept").select("doc_id", "text_key").distinct()
+    kept = found.filter("kept").groupBy("text_sha256", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    several = kept.groupBy("text_sha256").agg(F.sum("n").alias("n")).filter("n > 1")
+    repeated = save(kept.join(several, "text_sha256", "left_semi").drop("n"), "repeated-rows")
+
+    def same(keys: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(keys["doc_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == keys["text_key"])
+
+    clear = docs.join(dropped, same(dropped), "left_anti")
+    if repeated.isEmpty():
+        return clear
+    clear = clear.join(repeated, same(repeated), "left_anti")
+    row = F.struct((-F.coalesce(F.length(docs["text"]), F.lit(0))).alias("order"), F.struct(*(docs[c] for c in docs.columns)).alias("own"))
+    one = docs.join(repeated, same(repeated)).groupBy(repeated["text_sha256"]).agg(F.min(row).alias("row"))
+    return clear.unionByName(one.select("row.own.*"))
 
 
 def exact_copies_query(spark: SparkSession, sf_dir: str) -> DataFrame:

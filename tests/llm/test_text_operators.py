@@ -58,6 +58,14 @@ def test_exact_copies_keep_the_longest_text_even_if_hashes_collide(docs, rows, n
     assert exact_copies.drop_copies(docs).columns == docs.columns
 
 
+def test_one_copy_stays_of_repeated_rows_and_rows_without_id(spark, docs, rows):
+    more = [(None, "no  id", "en", None, None, 2), (None, "x", None, None, None, 1), (None, "x", None, None, None, 1), (0, rows[0][1], "en", None, "t", 1)]
+    left = exact_copies.drop_copies(docs.unionByName(spark.createDataFrame(more, DOCS))).collect()
+    content = lambda t: re.sub(r"[\x20\x09-\x0D]+", "", t or "")
+    assert sorted(content(r["text"]) for r in left) == sorted({content(r[1]) for r in [*rows, *more]})
+    assert [r["text"] for r in left if content(r["text"]) == "noid"] == ["no  id"]
+
+
 def test_mix_comes_near_its_targets(spark, docs, rows, nothing):
     found = mixing.mix_sources(docs).collect()
     assert Counter(r["size"] for r in found) == Counter(len(WORD.findall(t or "")) for _, t, *_ in rows)
