@@ -262,9 +262,13 @@ def kmeans_warm_start(spark: SparkSession, root: str) -> DataFrame:
 # -- fits over the shared tables ----------------------------------------------
 
 def _embedding_points(spark: SparkSession, root: str) -> DataFrame:
-    """Embeddings as double vectors; null ones are left out, and one of another length fails the fit."""
-    emb = read_table(spark, root, "embeddings").filter("embedding IS NOT NULL")
-    return emb.select("vec_id", F.col("embedding").cast("array<double>").alias("point"), F.lit("embeddings").alias("g"))
+    """Embeddings as double vectors, without those that are null or have a null or non-finite element.
+
+    One of another length fails the fit.
+    """
+    emb = read_table(spark, root, "embeddings")
+    points = emb.select("vec_id", F.col("embedding").cast("array<double>").alias("point"), F.lit("embeddings").alias("g"))
+    return points.filter(all_finite("point"))
 
 
 def _embedding_spec(points: DataFrame, k: int, variant: str, max_iterations: int) -> ModelSpec:

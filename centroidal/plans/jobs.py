@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,10 @@ from centroidal.session import new_work_dir
 from centroidal.sources import text
 from centroidal.sources.tables import read_table
 
-STEP_LOG_SCHEMA = "run_id BIGINT, iteration INT, cluster INT, centroid ARRAY<DOUBLE>, loss DOUBLE, committed BOOLEAN"
+STEP_LOG_TYPES = {
+    "run_id": pa.int64(), "iteration": pa.int32(), "cluster": pa.int32(), "centroid": pa.list_(pa.float64()),
+    "loss": pa.float64(), "committed": pa.bool_(),
+}
 
 
 class StepLog:
@@ -55,7 +59,9 @@ class StepLog:
             for c in sorted(cents)
         ]
         if rows:
-            saved = self.spark.createDataFrame(rows, STEP_LOG_SCHEMA).withColumn("saved_at", F.current_timestamp())
+            # An Arrow table becomes part of the plan, so saving takes one task and no Python process.
+            table = pa.table(dict(zip(STEP_LOG_TYPES, zip(*rows, strict=True), strict=True)), pa.schema(STEP_LOG_TYPES))
+            saved = self.spark.createDataFrame(table).withColumn("saved_at", F.current_timestamp())
             saved.coalesce(1).write.mode("append").parquet(self.path)
 
 

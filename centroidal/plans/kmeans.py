@@ -20,25 +20,21 @@ The *fixed* variant runs exactly ``max_iterations`` steps.  The *converge*
 variant stops after step ``t`` when ``|L(t-1) - L(t)| <= tolerance`` or at
 the cap.
 
-Physical plan of one pass (per step):
-
-* the points (group, vector) are read from a persisted table; every Spark
-  task runs an Arrow kernel that assigns its rows and keeps running sums per
-  (model, cluster) - the per-partition partial aggregate, so a partition
-  emits at most ``sum(k * (d + 2))`` small rows however many points it holds;
-* those rows are merged by a hash aggregate on ``(model, cluster, pos)``
-  with map-side combining, and the merged table - bounded by the models'
-  ``k * d``, not by the data - is collected to start the next step.
-
-The kernel sums, per cluster, the count ``n``, the squared distances ``S`` and
-the differences ``r = sum(x - c)`` to the current centroid ``c``.  They give the
-new centroid ``c + r / n`` and the step's loss ``sum(S - |r|**2 / n)`` from one
-distance evaluation, and stay exact for points far from the origin.  Every step
-that is asked for runs, and ``on_steps`` sees it before the next one starts.
-
-Lineage never grows: every pass starts from the same persisted points and
-literal centroids shipped in a broadcast variable; models whose centroids
-together exceed ``MAX_BROADCAST_BYTES`` are fitted in chunks, one scan per chunk.
+Physical plan:
+
+* the points are packed once into binary blocks, each holding vectors of one
+  group coordinate by coordinate, and persisted;
+* in every step each task reads its blocks, assigns their points and sums up each
+  cluster by its count, its mean and the squared distances to that mean.  Such
+  summaries merge without subtracting large numbers, so the loss is exact from one
+  distance evaluation, however far the points or the last centroids lie;
+* the merged summaries, bounded by the models' ``k * d``, reach the driver, in two
+  levels where there are many partitions.  Every step that is asked for runs, and
+  ``on_steps`` sees it before the next one starts.
+
+Every pass starts from the same persisted blocks and from centroids in a broadcast
+variable, so lineage never grows; models whose centroids together exceed
+``MAX_BROADCAST_BYTES`` are fitted in chunks, one scan per chunk.
 """
 
 from __future__ import annotations
@@ -47,31 +43,20 @@ from dataclasses import dataclass, field
 from typing import Any, Callable
 
 import numpy as np
-import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Centroids (bytes of doubles) shipped to executors per pass; a larger model has a pass of its own.
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-# Coordinates per cached partition the point table aims for, and the fewest
-# worth a task of their own (below that, task start-up dominates a step).
+# Coordinates per block, per partition the blocks aim for, and the fewest worth a
+# task of their own (below that, task start-up dominates a step).
+VALUES_PER_BLOCK = 65_536
 TARGET_VALUES_PER_PARTITION = 2_000_000
 MIN_VALUES_PER_PARTITION = 50_000
-
-# Positions in the kernel's long-form output besides coordinates 0..d-1.
-POS_COUNT = -1
-POS_SELF_LOSS = -2
-
-PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("model", T.IntegerType()),
-        T.StructField("cluster", T.IntegerType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("value", T.DoubleType()),
-    ]
-)
+# Partitions whose summaries the driver merges directly; with more, tasks merge them first.
+MAX_DIRECT_SUMMARIES = 64
 
 
 @dataclass
@@ -120,83 +105,100 @@ class _State:
     result: ModelResult | None = None
 
 
-def _make_kernel(payload_bc):
-    """Arrow kernel: assign each point, keep per-(model, cluster) sums for one partition.
+def _make_packer(dims: dict[Any, int], values_per_block: int):
+    """Arrow kernel: gather the vectors of each group into blocks of about ``values_per_block`` coordinates.
 
     Self-contained so that it can be shipped to executors by value.
     """
 
-    def kernel(batches):
+    def pack(batches):
         import numpy as np
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        payload = payload_bc.value
-        acc: dict[int, dict] = {}
+        held: dict[Any, list] = {}
 
-        def sqdist(x, c):
-            out = np.empty((x.shape[0], c.shape[0]))
-            for j in range(c.shape[0]):
-                diff = x - c[j]
-                out[:, j] = np.einsum("ij,ij->i", diff, diff)
-            return out
+        def block(group, kind):
+            content = np.concatenate(held.pop(group), axis=1).tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([group], kind), pa.array([content], pa.binary())], ["_group", "_block"])
 
+        kind = None
         for batch in batches:
-            groups = batch.column(0)
-            vectors = batch.column(1)
-            for g in pc.unique(groups).to_pylist():
-                models = payload.get(g)
-                if not models:
-                    continue
-                sel = pc.filter(vectors, pc.equal(groups, pa.scalar(g, groups.type)))
-                if len(sel) == 0:
-                    continue
-                dim = models[0][2].shape[1]
-                flat = sel.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-                if sel.null_count or flat.size != len(sel) * dim or np.isnan(flat).any():
-                    raise ValueError(f"points of group {g!r} must all be non-null with {dim} coordinates")
-                x = flat.reshape(len(sel), dim)
-                for index, ids, cents in models:
-                    k = len(ids)
-                    st = acc.get(index)
-                    if st is None:
-                        st = acc[index] = {
-                            "ids": ids, "sums": np.zeros((k, dim)), "counts": np.zeros(k), "self": np.zeros(k)
-                        }
-                    dist = sqdist(x, cents)
-                    label = dist.argmin(axis=1)
-                    counts = np.bincount(label, minlength=k)
-                    st["counts"] += counts
-                    st["self"] += np.bincount(label, weights=dist[np.arange(len(label)), label], minlength=k)
-                    order = np.argsort(label, kind="stable")
-                    used = np.flatnonzero(counts)
-                    starts = (np.cumsum(counts) - counts)[used]
-                    st["sums"][used] += np.add.reduceat((x - cents[label])[order], starts, axis=0)
-
-        models, clusters, positions, values = [], [], [], []
-        for index, st in acc.items():
-            k, dim = st["sums"].shape
-            ids = st["ids"].astype(np.int32)
-            block = np.concatenate(
-                [st["counts"][:, None], st["self"][:, None], st["sums"]], axis=1
-            )
-            pos = np.concatenate([[-1, -2], np.arange(dim)]).astype(np.int32)
-            models.append(np.full(k * (dim + 2), index, dtype=np.int32))
-            clusters.append(np.repeat(ids, dim + 2))
-            positions.append(np.tile(pos, k))
-            values.append(block.reshape(-1))
-        if models:
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate(models)),
-                    pa.array(np.concatenate(clusters)),
-                    pa.array(np.concatenate(positions)),
-                    pa.array(np.concatenate(values)),
-                ],
-                names=["model", "cluster", "pos", "value"],
-            )
-
-    return kernel
+            groups, vectors = batch.column(0), batch.column(1)
+            kind = groups.type
+            for group in pc.unique(groups).to_pylist():
+                own = vectors.filter(pc.equal(groups, pa.scalar(group, kind)))
+                flat = own.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+                lengths = pc.fill_null(pc.list_value_length(own), -1).to_numpy()
+                if (lengths != dims[group]).any() or not np.isfinite(flat).all():
+                    raise ValueError(f"points of group {group!r} must all have {dims[group]} finite coordinates")
+                held.setdefault(group, []).append(flat.reshape(len(own), -1).T)
+                if sum(x.size for x in held[group]) >= values_per_block:
+                    yield block(group, kind)
+        for group in list(held):
+            yield block(group, kind)
+
+    return pack
+
+
+def _make_summary(payload_bc):
+    """The function of one task of a pass, and the one that merges two results of it.
+
+    A result holds, per model, the count of each cluster, its mean minus the current
+    centroid, and the squared distances of its points to that mean.
+    """
+
+    def nearest(x, cents):
+        """Position of the nearest centroid of each column of ``x``, the first of equal ones."""
+        import numpy as np
+
+        labels = np.zeros(x.shape[1], dtype=np.int64)
+        step = max(256, 32_768 // len(x))
+        for a in range(0, x.shape[1], step):
+            part = x[:, a : a + step]
+            best = np.full(part.shape[1], np.inf)
+            for j, c in enumerate(cents):
+                apart = part - c[:, None]
+                squares = np.einsum("dn,dn->n", apart, apart)
+                np.copyto(labels[a : a + step], j, where=squares < best)
+                np.minimum(best, squares, out=best)
+        return labels
+
+    def merge(a, b):
+        import numpy as np
+
+        for index, (count, shift, spread) in b.items():
+            if index in a:
+                own, own_shift, own_spread = a[index]
+                part = count / np.maximum(own + count, 1)
+                apart = shift - own_shift
+                spread = own_spread + spread + np.einsum("kd,kd->k", apart, apart) * own * part
+                count, shift = own + count, own_shift + apart * part[:, None]
+            a[index] = (count, shift, spread)
+        return a
+
+    def summarise(blocks):
+        import numpy as np
+
+        found = {}
+        for group, content in blocks:
+            for index, cents in payload_bc.value.get(group, ()):
+                k, dim = cents.shape
+                x = np.frombuffer(content).reshape(dim, -1)
+                labels = nearest(x, cents)
+                count = np.bincount(labels, minlength=k)
+                used = np.flatnonzero(count)
+                starts = (np.cumsum(count) - count)[used]
+                order = np.argsort(labels, kind="stable")
+                apart = x[:, order] - cents[labels[order]].T
+                shift, spread = np.zeros((k, dim)), np.zeros(k)
+                shift[used] = (np.add.reduceat(apart, starts, axis=1) / count[used]).T
+                apart -= shift[labels[order]].T
+                spread[used] = np.add.reduceat(np.einsum("dn,dn->n", apart, apart), starts)
+                merge(found, {index: (count, shift, spread)})
+        yield found
+
+    return summarise, merge
 
 
 def _chunks(states: list[_State]) -> list[list[_State]]:
@@ -213,76 +215,49 @@ def _chunks(states: list[_State]) -> list[list[_State]]:
     return chunks
 
 
-def _run_pass(spark: SparkSession, points: DataFrame, states: list[_State]) -> dict[int, dict]:
-    """Assign against each model's current centroids and merge the partial sums.
+def _run_pass(spark: SparkSession, blocks: RDD, states: list[_State]) -> dict[int, tuple]:
+    """Assign against each model's current centroids; per model the summaries of its clusters.
 
     Normally one scan for all models; when their centroids together exceed
     the broadcast limit the models are split into chunks, one scan each.
     """
-    out: dict[int, dict] = {}
+    out: dict[int, tuple] = {}
     for chunk in _chunks(states):
-        out.update(_run_chunk(spark, points, chunk))
+        payload: dict[Any, list] = {}
+        for s in chunk:
+            payload.setdefault(s.spec.group, []).append((s.index, s.cents))
+        bc = spark.sparkContext.broadcast(payload)
+        try:
+            summarise, merge = _make_summary(bc)
+            levels = 1 if blocks.getNumPartitions() <= MAX_DIRECT_SUMMARIES else 2
+            out.update(blocks.mapPartitions(summarise).treeReduce(merge, levels))
+        finally:
+            bc.destroy()
     return out
 
 
-def _run_chunk(spark: SparkSession, points: DataFrame, states: list[_State]) -> dict[int, dict]:
-    payload: dict[Any, list] = {}
-    for s in states:
-        payload.setdefault(s.spec.group, []).append((s.index, s.ids, s.cents))
-    bc = spark.sparkContext.broadcast(payload)
-    try:
-        active = points.filter(F.col("_group").isin(list(payload)))
-        partials = active.mapInArrow(_make_kernel(bc), PARTIAL_SCHEMA)
-        table = partials.groupBy("model", "cluster", "pos").agg(F.sum("value").alias("value")).toArrow()
-    finally:
-        bc.destroy()
-    out: dict[int, dict] = {}
-    for model, cluster, pos, value in zip(*(c.to_pylist() for c in table.columns)):
-        out.setdefault(model, {}).setdefault(cluster, {})[pos] = value
-    return out
-
-
-def _cluster_stats(cells: dict[int, dict[int, float]], dim: int):
-    ids = sorted(cells)
-    counts = {c: int(round(cells[c].get(POS_COUNT, 0.0))) for c in ids}
-    self_loss = {c: cells[c].get(POS_SELF_LOSS, 0.0) for c in ids}
-    sums = {c: np.array([cells[c].get(j, 0.0) for j in range(dim)]) for c in ids}
-    return ids, counts, self_loss, sums
-
-
-def prepare_points(points: DataFrame, group_col: str, vector_col: str) -> tuple[DataFrame, list[DataFrame]]:
-    """Project, persist and size the partitions of the points of a fit.
+def pack_points(points: DataFrame, dims: dict[Any, int], group_col: str, vector_col: str) -> RDD:
+    """The points of the groups in ``dims`` as persisted blocks ``(group, content)``; the caller releases them.
 
-    Returns the table the passes read and the persisted frames to release
-    afterwards.  The input is evaluated once: it is persisted and counted,
-    then a tiny table is folded into few partitions (a narrow coalesce over
-    the cached blocks) and a coarse one (a single big file) is spread over
-    every core, aiming at about ``TARGET_VALUES_PER_PARTITION`` coordinates
-    per partition.
+    Raises ``ValueError`` if a vector is null, has a null or non-finite coordinate
+    or another length than ``dims`` says.  The input is evaluated once; blocks are
+    spread so that a coarse input (a single big file) uses every core and a tiny
+    one few tasks.
     """
     spark = points.sparkSession
-    base = points.select(F.col(group_col).alias("_group"), F.col(vector_col).alias("_point")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    # One job both materializes the cache and measures the coordinates held.
-    stats = base.agg(F.count("*").alias("n"), F.sum(F.size("_point")).alias("v")).first()
-    current = base.rdd.getNumPartitions()
-    values = max(int(stats["v"] or 0), int(stats["n"] or 0))
-    parallelism = spark.sparkContext.defaultParallelism
-    wanted = max(
-        -(-values // TARGET_VALUES_PER_PARTITION),
-        min(parallelism, -(-values // MIN_VALUES_PER_PARTITION)),
-        1,
-    )
-    wanted = min(wanted, max(current, parallelism))
-    if wanted < current:
-        return base.coalesce(wanted), [base]
-    if wanted > current:
-        spread = base.repartition(wanted).persist(StorageLevel.MEMORY_AND_DISK)
-        spread.count()
-        base.unpersist()
-        return spread, [spread]
-    return base, [base]
+    chosen = points.filter(F.col(group_col).isin(list(dims))).select(F.col(group_col), F.col(vector_col))
+    schema = T.StructType([T.StructField("_group", chosen.schema[0].dataType), T.StructField("_block", T.BinaryType())])
+    packed = chosen.mapInArrow(_make_packer(dims, VALUES_PER_BLOCK), schema).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        values = (packed.agg(F.sum(F.length("_block"))).first()[0] or 0) // 8
+        current, parallelism = packed.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+        wanted = max(-(-values // TARGET_VALUES_PER_PARTITION), min(parallelism, -(-values // MIN_VALUES_PER_PARTITION)), 1)
+        spread = packed.coalesce(wanted) if wanted <= current else packed.repartition(min(wanted, max(current, parallelism)))
+        blocks = spread.rdd.map(lambda row: (row[0], bytes(row[1]))).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks.count()
+    finally:
+        packed.unpersist()
+    return blocks
 
 
 def fit_models(
@@ -296,7 +271,7 @@ def fit_models(
 ) -> list[ModelResult]:
     """Fit every model in ``specs`` over ``points``; return one result per model.
 
-    ``points`` holds valid vectors only (each of its group's dimension).
+    Raises ``ValueError`` if a vector is null, not finite or not as long as its group's seeds.
     ``final_stats`` adds the member count and loss of a fresh labelling
     against the final centroids.  ``on_steps`` receives, once per pass, the
     steps completed in it as ``(key, iteration, centroids, loss)``; the loss
@@ -321,36 +296,32 @@ def fit_models(
         _check_resumed(st)
         states.append(st)
 
-    prepared, persisted = prepare_points(points, group_col, vector_col) if states else (None, [])
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    if not states:
+        return []
+    blocks = pack_points(points, {s.spec.group: s.cents.shape[1] for s in states}, group_col, vector_col)
     try:
-        # A pass is one small aggregate; planning it anew while it runs would cost more than the pass.
-        spark.conf.set("spark.sql.adaptive.enabled", "false")
         active = [s for s in states if s.result is None]
         while active:
-            stats = _run_pass(spark, prepared, active)
+            stats = _run_pass(spark, blocks, active)
             steps_done = []
             for s in active:
                 steps_done.extend(_advance(s, stats.get(s.index)))
             if on_steps and steps_done:
                 on_steps(steps_done)
             active = [s for s in states if s.result is None]
-        if final_stats:
-            need = [s for s in states if s.result.final_counts is None and s.result.centroids]
-            for s in need:
-                s.ids = np.array(sorted(s.result.centroids), dtype=np.int64)
-                s.cents = np.array([s.result.centroids[c] for c in s.ids])
-            if need:
-                stats = _run_pass(spark, prepared, need)
-                for s in need:
-                    cells = stats.get(s.index, {})
-                    _, counts, self_loss, _ = _cluster_stats(cells, s.cents.shape[1])
-                    s.result.final_counts = {int(c): counts.get(int(c), 0) for c in s.ids}
-                    s.result.final_loss = {int(c): self_loss.get(int(c), 0.0) for c in s.ids}
+        need = [s for s in states if final_stats and s.result.centroids]
+        for s in need:
+            s.ids = np.array(sorted(s.result.centroids), dtype=np.int64)
+            s.cents = np.array([s.result.centroids[c] for c in s.ids])
+        stats = _run_pass(spark, blocks, need) if need else {}
+        for s in need:
+            zero = np.zeros(len(s.ids))
+            count, shift, spread = stats.get(s.index, (zero, np.zeros_like(s.cents), zero))
+            loss = spread + count * np.einsum("kd,kd->k", shift, shift)
+            s.result.final_counts = dict(zip(s.ids.tolist(), map(int, count), strict=True))
+            s.result.final_loss = dict(zip(s.ids.tolist(), loss.tolist(), strict=True))
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-        for frame in persisted:
-            frame.unpersist()
+        blocks.unpersist()
     return [s.result for s in states]
 
 
@@ -378,21 +349,19 @@ def _check_resumed(s: _State) -> None:
             _finish(s)
 
 
-def _advance(s: _State, cells: dict | None) -> list:
+def _advance(s: _State, summary: tuple | None) -> list:
     """Apply one pass to a model: record the step it completed and decide whether to stop."""
     spec = s.spec
-    ids, counts, squares, differences = _cluster_stats(cells or {}, s.cents.shape[1])
-    keep = [c for c in ids if counts[c] > 0]
-    if not keep:
-        # No point reached any centroid (the group has no points): nothing to fit.
+    if summary is None:
+        # The group has no points: nothing to fit.
         s.ids, s.cents = s.ids[:0], s.cents[:0]
         _finish(s)
         return []
-    before = s.cents[np.searchsorted(s.ids, keep)]
-    moved = np.array([differences[c] / counts[c] for c in keep])
-    loss = sum(max(squares[c] - counts[c] * float(m @ m), 0.0) for c, m in zip(keep, moved))
-    s.ids, s.cents, s.t = np.array(keep, dtype=np.int64), before + moved, s.t + 1
-    s.last_counts = {int(c): counts[c] for c in keep}
+    count, shift, spread = summary
+    keep = count > 0
+    s.ids, s.cents, s.t = s.ids[keep], s.cents[keep] + shift[keep], s.t + 1
+    s.last_counts = dict(zip(s.ids.tolist(), map(int, count[keep]), strict=True))
+    loss = float(spread.sum())
     converged = False
     if spec.variant == "converge":
         delta = abs(s.loss - loss)

@@ -272,3 +272,21 @@ def test_scalability_varies_size_dimension_and_clusters(spark, sf0001):
     assert larger["points"] == 2 * base["points"] and larger["max_dim"] == base["max_dim"]
     assert wider["max_dim"] == 2 * base["max_dim"] and wider["points"] == base["points"]
     assert finer["k"] == 3 and finer["points"] == base["points"]
+
+
+def test_loss_is_right_when_seeds_lie_far_from_the_points(spark):
+    """Points near a million, spread by 0.1, started from the origin and from a third of the way."""
+    points = (1_000_000 + np.random.default_rng(8).normal(0, 0.1, (2000, 2))).tolist()
+    df = spark.createDataFrame([(0, p) for p in points], "g int, point array<double>")
+    exact = float(((np.array(points) - np.mean(points, axis=0)) ** 2).sum())
+    (found,) = fit_models(df, [ModelSpec("m", 0, {0: [0.0, 0.0]}, variant="converge")], group_col="g")
+    assert found.iterations == 2
+    assert [loss for _, loss, _, _ in found.history] == pytest.approx([exact, exact], rel=1e-9)
+
+
+@pytest.mark.parametrize("bad", [None, [1.0, None], [1.0, float("inf")], [1.0, float("nan")], [1.0], [1.0, 2.0, 3.0]])
+def test_unusable_points_fail_the_fit(spark, bad):
+    """Also where the lengths of bad vectors cancel out."""
+    rows = [(0, [1.0, 2.0]), (0, bad), (0, [1.0, 2.0, 3.0] if bad == [1.0] else [3.0, 4.0])]
+    with pytest.raises(Exception, match="must all have 2 finite coordinates"):
+        fit_models(spark.createDataFrame(rows, "g int, point array<double>"), [ModelSpec("m", 0, {0: [0.0, 0.0]})], group_col="g")
