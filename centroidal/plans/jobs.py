@@ -4,9 +4,10 @@ For every valid request (``run_configs`` after defaults and checks) the job
 reads its dataset's distinct text lines, fails the run if any line is
 invalid, seeds with the first k lines in file order, fits k-means with the
 request's variant and parameters, labels every line with its nearest final
-centroid, and publishes ``x1,...,xd,cluster`` text, final centroids and loss
-history under the request's output path in place of earlier ones.  All runs are fitted together, so runs on the same dataset share one
-scan per step.
+centroid, and writes ``x1,...,xd,cluster`` lines into the request's output path, in
+place of what it holds.  Subfolders ``_centroids`` and ``_loss_history``, which
+readers of the lines skip, hold the model.  All runs are fitted together, so runs
+on the same dataset share one scan per step.
 
 Each completed step's centroids (and loss, for the converging variant) are
 appended to a step log, so a stopped run can resume from its last committed
@@ -115,9 +116,12 @@ def run_jobs(
     output_root: str | None = None,
     step_log: str | None = None,
     write_output: bool = True,
+    count_changes: bool = False,
 ) -> JobRun:
     """Run every ok request of the given variants; optionally write text output and the step log.
 
+    ``count_changes`` adds to the results how many lines changed cluster in each step.
+
     The distinct lines are validated once and persisted: the run status, the
     seeds, the fit and the final labelling all read that one table.
     """
@@ -126,13 +130,13 @@ def run_jobs(
     )
     try:
         return _run_jobs(
-            spark, checked, point_datasets, run_configs, variants, file_order, output_root, step_log, write_output
+            spark, checked, point_datasets, run_configs, variants, file_order, output_root, step_log, write_output, count_changes
         )
     finally:
         checked.unpersist()
 
 
-def _run_jobs(spark, checked, point_datasets, run_configs, variants, file_order, output_root, step_log, write_output):
+def _run_jobs(spark, checked, point_datasets, run_configs, variants, file_order, output_root, step_log, write_output, count_changes):
     status = request_status(None, point_datasets, run_configs, checked=checked)
     runs = [r.asDict() for r in status.filter("status = 'ok'").filter(F.col("variant").isin(*variants)).collect()]
     datasets = sorted({r["dataset"] for r in runs})
@@ -177,6 +181,7 @@ def _run_jobs(spark, checked, point_datasets, run_configs, variants, file_order,
         group_col="dataset",
         final_stats=True,
         on_steps=log.append if log else None,
+        count_changes=count_changes,
     )
     cents = centroid_frame(spark, results, [T.StructField("run_id", T.LongType())])
     run_ds = spark.createDataFrame([(int(r["run_id"]), r["dataset"]) for r in runs], "run_id BIGINT, dataset STRING")
@@ -194,18 +199,24 @@ def _run_jobs(spark, checked, point_datasets, run_configs, variants, file_order,
         labelled.write.partitionBy("run_id").parquet(staged_path)
         staged = spark.read.parquet(staged_path).withColumn("run_id", F.col("run_id").cast("long"))
         outputs = {int(r["run_id"]): r["output_path"] for r in run_configs.select("run_id", "output_path").collect()}
-        # Each run has its own folder: independent write jobs, submitted together so Spark runs them side by side.
-        def write_run(result: ModelResult) -> None:
-            def fill(folder: str) -> None:
-                text.write_text(staged.filter(F.col("run_id") == int(result.key)), f"{folder}/text")
-                spark.createDataFrame(centroid_rows([result]), RUN_CENTROID_SCHEMA).write.parquet(f"{folder}/centroids")
-                spark.createDataFrame(history_rows([result]), HISTORY_SCHEMA).write.parquet(f"{folder}/loss_history")
-
+        targets: dict[str, list[ModelResult]] = {}
+        for result in sorted(results, key=lambda r: r.key):
             own = outputs[int(result.key)] or f"run-{result.key}"
-            text.publish(spark, f"{root}/{own.strip('/')}", fill)
+            targets.setdefault(f"{root}/{own.strip('/')}", []).append(result)
+
+        def write_runs(target: str) -> None:
+            for result in targets[target]:  # requests that share a folder replace each other in order
+
+                def fill(folder: str, result: ModelResult = result) -> None:
+                    text.write_text(staged.filter(F.col("run_id") == int(result.key)), folder)
+                    spark.createDataFrame(centroid_rows([result]), RUN_CENTROID_SCHEMA).write.parquet(f"{folder}/_centroids")
+                    spark.createDataFrame(history_rows([result]), HISTORY_SCHEMA).write.parquet(f"{folder}/_loss_history")
 
-        with ThreadPoolExecutor(max_workers=min(8, len(runs))) as pool:
-            list(pool.map(write_run, results))
+                text.replace_folder(spark, target, fill)
+
+        # Folders are independent: their write jobs are submitted together so Spark runs them side by side.
+        with ThreadPoolExecutor(max_workers=min(8, len(targets))) as pool:
+            list(pool.map(write_runs, targets))
         labelled = staged.select("run_id", "file_path", "line_no", "cluster", "value")
     return JobRun(status, results, labelled, root)
 
@@ -287,6 +298,14 @@ def run_loss_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(history_rows(out.results), HISTORY_SCHEMA)
 
 
+def run_label_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per successful run and step from the second on, how many lines changed cluster: 0 once the run has settled."""
+    pl, pds, rc = _tables(spark, root)
+    out = run_jobs(spark, pl, pds, rc, write_output=False, count_changes=True)
+    rows = [(int(r.key), int(t), int(changed)) for r in out.results for t, changed in r.changes]
+    return spark.createDataFrame(rows, "run_id BIGINT, iteration INT, changed_lines BIGINT")
+
+
 def kmeans_unordered_seeds(spark: SparkSession, root: str) -> DataFrame:
     """The job with seeds taken as lines arrive (no ordering), then the usual fit and labelling."""
     pl, pds, rc = _tables(spark, root)

@@ -90,6 +90,7 @@ class ModelResult:
     last_counts: dict[int, int] = field(default_factory=dict)
     final_counts: dict[int, int] | None = None
     final_loss: dict[int, float] | None = None
+    changes: list[tuple[int, int]] = field(default_factory=list)
 
 
 @dataclass
@@ -103,6 +104,8 @@ class _State:
     history: list[tuple[int, float, float, bool]] = field(default_factory=list)
     last_counts: dict[int, int] = field(default_factory=dict)
     result: ModelResult | None = None
+    before: tuple[np.ndarray, np.ndarray] | None = None
+    changes: list[tuple[int, int]] = field(default_factory=list)
 
 
 def _make_packer(dims: dict[Any, int], values_per_block: int):
@@ -145,7 +148,8 @@ def _make_summary(payload_bc):
     """The function of one task of a pass, and the one that merges two results of it.
 
     A result holds, per model, the count of each cluster, its mean minus the current
-    centroid, and the squared distances of its points to that mean.
+    centroid, and the squared distances of its points to that mean; then how many
+    points had another cluster under the centroids before, if the model gives them.
     """
 
     def nearest(x, cents):
@@ -167,14 +171,15 @@ def _make_summary(payload_bc):
     def merge(a, b):
         import numpy as np
 
-        for index, (count, shift, spread) in b.items():
+        for index, (count, shift, spread, changed) in b.items():
             if index in a:
-                own, own_shift, own_spread = a[index]
+                own, own_shift, own_spread, own_changed = a[index]
+                changed += own_changed
                 part = count / np.maximum(own + count, 1)
                 apart = shift - own_shift
                 spread = own_spread + spread + np.einsum("kd,kd->k", apart, apart) * own * part
                 count, shift = own + count, own_shift + apart * part[:, None]
-            a[index] = (count, shift, spread)
+            a[index] = (count, shift, spread, changed)
         return a
 
     def summarise(blocks):
@@ -182,7 +187,7 @@ def _make_summary(payload_bc):
 
         found = {}
         for group, content in blocks:
-            for index, cents in payload_bc.value.get(group, ()):
+            for index, ids, cents, before in payload_bc.value.get(group, ()):
                 k, dim = cents.shape
                 x = np.frombuffer(content).reshape(dim, -1)
                 labels = nearest(x, cents)
@@ -195,7 +200,10 @@ def _make_summary(payload_bc):
                 shift[used] = (np.add.reduceat(apart, starts, axis=1) / count[used]).T
                 apart -= shift[labels[order]].T
                 spread[used] = np.add.reduceat(np.einsum("dn,dn->n", apart, apart), starts)
-                merge(found, {index: (count, shift, spread)})
+                changed = 0
+                if before is not None and not (np.array_equal(before[0], ids) and np.array_equal(before[1], cents)):
+                    changed = int((before[0][nearest(x, before[1])] != ids[labels]).sum())
+                merge(found, {index: (count, shift, spread, changed)})
         yield found
 
     return summarise, merge
@@ -225,7 +233,7 @@ def _run_pass(spark: SparkSession, blocks: RDD, states: list[_State]) -> dict[in
     for chunk in _chunks(states):
         payload: dict[Any, list] = {}
         for s in chunk:
-            payload.setdefault(s.spec.group, []).append((s.index, s.cents))
+            payload.setdefault(s.spec.group, []).append((s.index, s.ids, s.cents, s.before))
         bc = spark.sparkContext.broadcast(payload)
         try:
             summarise, merge = _make_summary(bc)
@@ -268,6 +276,7 @@ def fit_models(
     vector_col: str = "point",
     final_stats: bool = False,
     on_steps: Callable[[list[tuple[Any, int, dict[int, np.ndarray], float | None]]], None] | None = None,
+    count_changes: bool = False,
 ) -> list[ModelResult]:
     """Fit every model in ``specs`` over ``points``; return one result per model.
 
@@ -275,7 +284,9 @@ def fit_models(
     ``final_stats`` adds the member count and loss of a fresh labelling
     against the final centroids.  ``on_steps`` receives, once per pass, the
     steps completed in it as ``(key, iteration, centroids, loss)``; the loss
-    is None for the fixed variant.
+    is None for the fixed variant.  ``count_changes`` records for each step after
+    the first how many points left the cluster of the step before, found in the
+    same pass from the centroids of both steps.
     """
     spark = points.sparkSession
     states: list[_State] = []
@@ -305,18 +316,20 @@ def fit_models(
             stats = _run_pass(spark, blocks, active)
             steps_done = []
             for s in active:
+                before = (s.ids, s.cents) if count_changes else None
                 steps_done.extend(_advance(s, stats.get(s.index)))
+                s.before = before
             if on_steps and steps_done:
                 on_steps(steps_done)
             active = [s for s in states if s.result is None]
         need = [s for s in states if final_stats and s.result.centroids]
         for s in need:
-            s.ids = np.array(sorted(s.result.centroids), dtype=np.int64)
+            s.ids, s.before = np.array(sorted(s.result.centroids), dtype=np.int64), None
             s.cents = np.array([s.result.centroids[c] for c in s.ids])
         stats = _run_pass(spark, blocks, need) if need else {}
         for s in need:
             zero = np.zeros(len(s.ids))
-            count, shift, spread = stats.get(s.index, (zero, np.zeros_like(s.cents), zero))
+            count, shift, spread, _ = stats.get(s.index, (zero, np.zeros_like(s.cents), zero, 0))
             loss = spread + count * np.einsum("kd,kd->k", shift, shift)
             s.result.final_counts = dict(zip(s.ids.tolist(), map(int, count), strict=True))
             s.result.final_loss = dict(zip(s.ids.tolist(), loss.tolist(), strict=True))
@@ -333,6 +346,7 @@ def _finish(s: _State) -> None:
         iterations=s.t,
         history=list(s.history),
         last_counts=dict(s.last_counts),
+        changes=list(s.changes),
     )
 
 
@@ -357,10 +371,12 @@ def _advance(s: _State, summary: tuple | None) -> list:
         s.ids, s.cents = s.ids[:0], s.cents[:0]
         _finish(s)
         return []
-    count, shift, spread = summary
+    count, shift, spread, changed = summary
     keep = count > 0
     s.ids, s.cents, s.t = s.ids[keep], s.cents[keep] + shift[keep], s.t + 1
     s.last_counts = dict(zip(s.ids.tolist(), map(int, count[keep]), strict=True))
+    if s.before is not None:
+        s.changes.append((s.t, changed))
     loss = float(spread.sum())
     converged = False
     if spec.variant == "converge":

@@ -120,7 +120,7 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
 def write_points(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
     """Valid typed vectors exported as headerless text lines; returns ``(vector_id, value)``.
 
-    Readers of ``output_path`` see the new lines in place of earlier ones once all are written.
+    The lines take the place of what ``output_path`` holds, once all are written.
 
     The rendered rows are written once to a staging table next to the text
     output and both the text and the returned frame are read from it.
@@ -129,7 +129,7 @@ def write_points(spark: SparkSession, root: str, output_path: str | None = None)
     out = output_path or new_work_dir(spark, "points-text") + "/text"
     rendered = text.point_text(valid_vectors(fv, pds)).select("vector_id", "value")
     staged = _materialize(rendered, new_work_dir(spark, "points-text") + "/rows")
-    text.publish(spark, out, lambda folder: text.write_text(staged, folder))
+    text.replace_folder(spark, out, lambda folder: text.write_text(staged, folder))
     return staged
 
 
@@ -140,7 +140,7 @@ def write_clustered(spark: SparkSession, root: str, output_path: str | None = No
     labelled = assign_latest(valid_vectors(fv, pds), cs, pds)
     rendered = text.clustered_text(labelled).select("vector_id", "cluster", "value")
     staged = _materialize(rendered, new_work_dir(spark, "clustered-text") + "/rows")
-    text.publish(spark, out, lambda folder: text.write_text(staged, folder))
+    text.replace_folder(spark, out, lambda folder: text.write_text(staged, folder))
     return staged
 
 

@@ -54,7 +54,7 @@ class KMeansModel:
                 F.struct(F.lit(c).alias("cluster"), F.array(*[F.lit(v) for v in vec]).cast("array<double>").alias("centroid"))
                 for c, vec in rows
             ]
-        )
+        ).cast("array<struct<cluster: int, centroid: array<double>>>")  # also without any centroid
         return df.withColumn(output_col, nearest_centroid(F.col(self.vector_col), literal)["cluster"])
 
 

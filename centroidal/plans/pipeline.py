@@ -4,8 +4,8 @@ Reads every text file under ``input_path`` as ``x1,...,xd`` lines, fails on
 any line that does not parse or has another dimension, seeds with the first
 ``k`` lines in file order (file path, then line number), fits k-means with
 the chosen variant, labels every line with its nearest final centroid and
-writes ``x1,...,xd,cluster`` lines as the new published version of
-``output_path`` (:func:`centroidal.sources.text.published` finds it).
+writes ``x1,...,xd,cluster`` lines into the folder ``output_path``, in place of
+what it holds.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ class InvalidInput(ValueError):
 
 
 def _write(lines: DataFrame, path: str) -> None:
-    text.publish(lines.sparkSession, path, lambda folder: text.write_text(lines, folder))
+    text.replace_folder(lines.sparkSession, path, lambda folder: text.write_text(lines, folder))
 
 
 def kmeans_pipeline(

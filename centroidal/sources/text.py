@@ -263,23 +263,30 @@ def write_text(lines: DataFrame, path: str, column: str = "value") -> None:
     lines.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
-    """Replace what readers find at ``path``: write a whole new version, then point to it.
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let the folder ``path`` hold what ``write`` puts into a new folder, in place of what it held.
 
-    ``write`` fills the new version's folder.  Earlier versions stay until their
-    owner removes them, so a run that stops half-way leaves the last one readable.
+    Everything is written before anything moves, so a run that fails on the way
+    leaves ``path`` as it was.  Nothing is deleted: what stood there moves to a
+    subfolder ``_replaced-...``, which Spark's readers skip and its owner may remove.
     """
-    version = f"{path.rstrip('/')}/version-{uuid.uuid4().hex}"
-    write(version)
-    pointer = spark.createDataFrame([(version,)], "folder string").select("folder", F.current_timestamp().alias("at"))
-    pointer.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/published")
-    return version
-
-
-def published(spark: SparkSession, path: str) -> str:
-    """The folder of the version last published at ``path``."""
-    versions = spark.read.parquet(f"{path.rstrip('/')}/published")
-    return versions.orderBy(F.col("at").desc()).first()["folder"]
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    target, token = hadoop.Path(path), uuid.uuid4().hex
+    staged, earlier = hadoop.Path(target, f"_new-{token}"), hadoop.Path(target, f"_replaced-{token}")
+    write(str(staged))
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def move(source, into, skip: tuple[str, ...] = ()) -> None:
+        for entry in files.listStatus(source):
+            if entry.getPath().getName().startswith(skip or "/"):
+                continue
+            files.mkdirs(into)
+            if not files.rename(entry.getPath(), hadoop.Path(into, entry.getPath().getName())):
+                raise OSError(f"{entry.getPath()} could not be moved to {into}")
+
+    move(target, earlier, skip=("_new-", "_replaced-"))
+    move(staged, target)
+    files.delete(staged, False)  # the empty folder made above
 
 
 def point_text(points: DataFrame, vector_col: str = "point") -> DataFrame:

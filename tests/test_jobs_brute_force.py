@@ -112,3 +112,22 @@ def test_seed_centroids(spark, sf001, expected):
         c, rows, _, _, _, _ = e
         for i, (_, _, p) in enumerate(rows[: c["k"]]):
             assert got[(rid, i)] == p
+
+
+def test_lines_that_change_cluster_are_counted_per_step(spark, sf001, expected):
+    want = {}
+    for rid, found in expected.items():
+        if found is None:
+            continue
+        x, steps = found[2], found[4]
+        cents, ids, before = np.array([p for _, _, p in found[1][: found[0]["k"]]], dtype=float), None, None
+        ids = np.arange(len(cents))
+        for t in range(1, steps + 1):
+            nearest = ((x[:, None, :] - cents[None]) ** 2).sum(-1).argmin(1)
+            labels = ids[nearest]
+            if before is not None:
+                want[rid, t] = int((labels != before).sum())
+            keep = sorted(set(nearest))
+            cents, ids, before = np.array([x[nearest == j].mean(0) for j in keep]), ids[keep], labels
+    got = {(r["run_id"], r["iteration"]): r["changed_lines"] for r in jobs.run_label_changes(spark, sf001).collect()}
+    assert got == want and any(got.values())

@@ -27,10 +27,10 @@ def test_file_to_file_pipeline(spark, scratch):
     assert sorted(model.result.centroids) == sorted(want)
     for c in want:
         assert np.allclose(model.result.centroids[c], want[c], rtol=1e-9)
-    out = spark.read.text(text.published(spark, f"{scratch}/out")).collect()
+    out = spark.read.text(f"{scratch}/out").collect()
     assert len(out) == 400
     kmeans_pipeline(spark, f"{scratch}/in", f"{scratch}/out", 2, max_iterations=1)
-    again = spark.read.text(text.published(spark, f"{scratch}/out")).collect()
+    again = spark.read.text(f"{scratch}/out").collect()
     assert len(again) == 400 and {r["value"].rsplit(",", 1)[1] for r in again} == {"0", "1"}
     for r in out[:50]:
         values = [float(v) for v in r["value"].split(",")]

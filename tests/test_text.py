@@ -178,3 +178,21 @@ def test_a_line_end_inside_a_line_is_no_part_of_a_number(spark, end):
     fields = text.split_fields(F.col("value"))
     found = rows.select(F.size(fields).alias("n"), text.has_bad_field(fields).alias("bad")).collect()
     assert [tuple(r) for r in found] == [(2, end != "\r"), (3, True)]
+
+
+@pytest.mark.parametrize("write", [line_reports.write_points, line_reports.write_clustered])
+def test_exports_replace_what_the_target_holds(spark, sf0001, scratch, write):
+    target = f"{scratch}/out"
+    spark.createDataFrame([("earlier line",)], "value STRING").write.text(target)
+    for _ in range(2):
+        rows = write(spark, sf0001, target)
+        assert sorted(r["value"] for r in spark.read.text(target).collect()) == sorted(r["value"] for r in rows.collect())
+    assert rows.select("vector_id").distinct().count() == rows.count() > 0
+
+
+def test_a_failed_write_leaves_the_target_as_it_was(spark, scratch):
+    spark.createDataFrame([("earlier line",)], "value STRING").write.text(f"{scratch}/out")
+    broken = spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("string").alias("value"))
+    with pytest.raises(Exception, match="made to fail"):
+        text.replace_folder(spark, f"{scratch}/out", lambda folder: text.write_text(broken, folder))
+    assert [r["value"] for r in spark.read.text(f"{scratch}/out").collect()] == ["earlier line"]
