@@ -24,6 +24,9 @@ from centroidal.sources.tables import read_table
 #: Minimum hashes on a path, and the bits kept of each; a path is one number.
 PATH, PATH_BITS = 6, 10
 
+#: Size limit of the filter that goes to all tasks: 64 MB.
+MOST_BITS = 1 << 29
+
 
 def shingles(words: np.ndarray, length: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``length`` words; a shorter text has itself as its only run."""
@@ -86,6 +89,20 @@ def forest_paths(texts: DataFrame, length: int, trees: int) -> DataFrame:
     return texts.mapInArrow(paths, "doc_id long, digest binary, paths array<long>")
 
 
+def id_filter(ids: DataFrame, count: int) -> np.ndarray:
+    """A table of bits that is set for all ``ids`` and, with 16 bits for each, for about one in 16 others.
+
+    It has at most ``MOST_BITS``; beyond that it lets more of the others pass.
+    """
+    bits = min(max(1 << 15, 1 << (16 * count).bit_length()), MOST_BITS)
+    slot = F.pmod(F.xxhash64("id"), F.lit(bits)) + 1
+    found = ids.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    out = np.zeros(bits // 8, dtype=np.uint8)
+    for part, content in zip(*(column.to_pylist() for column in found.toArrow().columns), strict=True):
+        out[(part - 1) * 4096 : part * 4096] = np.frombuffer(content, np.uint8)
+    return out
+
+
 def near_texts(
     docs: DataFrame,
     least_jaccard: float = 0.8,
@@ -107,6 +124,7 @@ def near_texts(
     kept.  The shared starts are shortened until the links found before make up
     ``recall`` of those found with the shorter start, which are returned.
     """
+    spark = docs.sparkSession
     known = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     signed = save(forest_paths(known, length, trees), "paths")
     unique = save(
@@ -116,12 +134,23 @@ def near_texts(
         "distinct-texts",
     )
 
-    @F.arrow_udf("binary")
-    def grams(texts: pa.Array) -> pa.Array:
-        words, bounds = word_hashes(texts)
-        return pa.array(
-            [shingles(words[a:b], length).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()
-        )
+    def members(grown: DataFrame) -> DataFrame:
+        """The n-gram sets of all texts in ``grown``; texts that the filter keeps out never leave their task."""
+        bits = id_filter(grown, grown.count())
+        wanted = spark.sparkContext.broadcast(bits)
+        slotted = known.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(len(bits) * 8)).alias("slot"))
+
+        def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                slot = batch["slot"].to_numpy()
+                here = wanted.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1
+                for part in text_slices(batch.filter(pa.array(here.astype(bool))), "text"):
+                    words, bounds = word_hashes(part["text"])
+                    sets = [shingles(words[a:b], length).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                    yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sets, pa.binary())], ["id", "content"])
+
+        found = slotted.mapInArrow(grams, "id long, content binary")
+        return save(found.join(grown, "id").select("id", "copies", "cluster", "content"), "n-grams")
 
     # Every text starts as a cluster of its own.  A shorter start can only merge
     # clusters, so each depth compares the members of merged clusters alone.
@@ -139,9 +168,7 @@ def near_texts(
             "id", "copies", F.coalesce("component", "cluster").alias("cluster"), F.col("component").isNotNull().alias("grown")
         ), "candidates")
         grown = clusters.filter("grown")
-        members = known.join(grown, known["doc_id"] == grown["id"])
-        members = save(members.select("id", "copies", "cluster", grams("text").alias("content")), "n-grams")
-        links = save(count_links(members, "cluster", rows_per_part, overlap_matrix(least_jaccard)), "links")
+        links = save(count_links(members(grown), "cluster", rows_per_part, overlap_matrix(least_jaccard)), "links")
         found = links if found is None else found.join(grown, "id", "left_anti").unionByName(links)
         total = found.agg(F.sum("n_links")).first()[0] or 0
         if before is not None and before >= recall * total:

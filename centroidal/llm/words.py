@@ -39,6 +39,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``limit`` bytes of text each (one row at least)."""
+    if not len(batch):
+        return
     sizes = np.nan_to_num(np.asarray(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False), dtype=float))
     group = np.cumsum(sizes) // limit
     starts = np.flatnonzero(np.diff(group, prepend=-1.0))
