@@ -87,22 +87,24 @@ def license_places(
         .groupBy(*text, (F.col("at") - F.col("place")).alias("diagonal"))
         .agg(F.collect_set("place").alias("places"))
     )
-    phrase = diagonals.filter(F.col("whole") & (F.size("places") == F.col("total"))).select(
-        "doc_id", "text_key", "label", "whole", F.col("diagonal").alias("start"),
-        (F.col("diagonal") + F.col("total") + length - 1).alias("end"), F.lit(1.0).alias("share"),
-    )
+    # Phrases and notices go through the same steps, so the texts are read once.
     near = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal").rangeBetween(-slack, slack)
-    ends = F.struct((F.col("diagonal") + F.array_min("places")).alias("start"), (F.col("diagonal") + F.array_max("places") + length).alias("end"))
     merged = (
-        diagonals.filter(~F.col("whole"))
-        .withColumn("ends", ends)
-        .withColumn("strongest", F.max(F.struct(F.size("places"), -F.col("diagonal"))).over(near))
-        .withColumn("start", F.min("ends.start").over(near))
-        .withColumn("end", F.max("ends.end").over(near))
-        .withColumn("share", F.size(F.array_distinct(F.flatten(F.collect_list("places").over(near)))) / F.col("total"))
+        diagonals.withColumn("start", F.col("diagonal") + F.array_min("places"))
+        .withColumn("end", F.col("diagonal") + F.array_max("places") + length)
+        .withColumn("strongest", F.max(F.struct(F.size("places").alias("votes"), (-F.col("diagonal")).alias("first"))).over(near))
+        .withColumn("first", F.min("start").over(near))
+        .withColumn("last", F.max("end").over(near))
+        .withColumn("shared", F.size(F.array_distinct(F.flatten(F.collect_list("places").over(near)))))
+    )
+    own = lambda phrase, notice: F.when(F.col("whole"), phrase).otherwise(notice)
+    share = own(F.size("places"), F.col("shared")) / F.col("total")
+    found = F.col("share") >= own(F.lit(1.0), F.lit(least))
+    strongest = F.col("whole") | (F.col("strongest.first") == -F.col("diagonal"))
+    return merged.withColumn("share", share).filter(found & strongest).select(
+        "doc_id", "text_key", "label", "whole", own(F.col("start"), F.col("first")).alias("start"),
+        own(F.col("end"), F.col("last")).alias("end"), "share",
     )
-    notice = merged.filter((F.col("strongest.col2") == -F.col("diagonal")) & (F.col("share") >= least))
-    return phrase.unionByName(notice.select(phrase.columns))
 
 
 def scan_licenses(docs: DataFrame, **options) -> DataFrame:
@@ -114,7 +116,7 @@ def scan_licenses(docs: DataFrame, **options) -> DataFrame:
     and ``score``, the largest share of a template found (0 if none).  Labels are
     distinct, sorted and joined by commas.  Null and empty texts have no words.
     """
-    whole = lambda value: F.when("whole", value) if isinstance(value, str) else F.when(F.col("whole"), value)
+    whole = lambda value: F.when(F.col("whole"), value)
     joined = lambda value: F.array_join(F.sort_array(F.collect_set(value)), ",")
     found = license_places(docs, **options).groupBy("doc_id", "text_key").agg(
         F.count_if("whole").alias("n_base"),
