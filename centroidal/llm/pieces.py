@@ -15,34 +15,26 @@ import functools
 import heapq
 import itertools
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centroidal.llm.words import mix
+from centroidal.llm.words import mix, text_slices
 from centroidal.sources.tables import read_table
 
 GAP = "▁"
 _BASE = np.uint64(0xD1342543DE82EF95)
 _SLOT = 20
 
-ENCODED = (
-    "ids array<int>, score double, "
-    "nbest array<struct<score double, changes array<struct<at int, pieces int, ids array<int>>>>>"
-)
+ENCODED = "ids array<int>, nbest array<struct<score double, changes array<struct<at int, pieces int, ids array<int>>>>>"
 _CHANGE = pa.struct([("at", pa.int32()), ("pieces", pa.int32()), ("ids", pa.list_(pa.int32()))])
-_ENCODED = pa.struct([
-    ("ids", pa.list_(pa.int32())),
-    ("score", pa.float64()),
-    ("nbest", pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(_CHANGE))]))),
-])
+_NBEST = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(_CHANGE))]))
 
 
 def expand(counts: np.ndarray) -> np.ndarray:
@@ -276,7 +268,7 @@ class PieceModel:
         return found
 
     def encode(self, texts: list[str | None], n: int = 1) -> list[dict]:
-        """Rows of ``ENCODED`` for some texts; null and empty ones have no pieces and score 0."""
+        """``ids``, ``score`` and ``nbest`` for some texts; null and empty ones have no pieces and score 0."""
         texts = [f"{GAP}{text.replace(' ', GAP)}" if text else "" for text in texts]
         content = "".join(texts).encode("utf-32-le", "replace")
         whole, codes = content.decode("utf-32-le"), np.frombuffer(content, dtype=np.uint32)
@@ -328,7 +320,7 @@ class PieceModel:
     def alternatives(
         self, best: np.ndarray, path: np.ndarray, before: np.ndarray, total: float, less: np.ndarray, word, n: int
     ) -> list[dict]:
-        """The ``n - 1`` segmentations of a text with the best scores, other than ``best``, as changes to it.
+        """The ``n - 1`` segmentations of a text with the best scores, other than ``best``, each as changes to the one before.
 
         ``path`` is the one with the best score, ``total``; its word ``w`` starts at
         ``before[w]``.  In the ``n`` best, at most the ``n - 1`` words whose second
@@ -339,7 +331,7 @@ class PieceModel:
         paths = [self.search(word(w), n) for w in near]
         cost = lambda choice: sum(p[0][0] - p[c][0] for p, c in zip(paths, choice, strict=True))
         start = (0,) * len(near)
-        queue, seen, out = [(0.0, start)], {start}, []
+        queue, seen, out, last = [(0.0, start)], {start}, [], best
         while queue and len(out) < n - 1:
             less_by, choice = heapq.heappop(queue)
             parts, end = [], 0
@@ -349,7 +341,8 @@ class PieceModel:
                     end = before[w + 1]
             ids = np.concatenate([*parts, path[end:]])
             if not np.array_equal(ids, best):
-                out.append({"score": total - less_by, "changes": [change(best, ids)]})
+                out.append({"score": total - less_by, "changes": [change(last, ids)]})
+                last = ids
             for k in range(len(near)):
                 following = (*choice[:k], choice[k] + 1, *choice[k + 1 :])
                 if following[k] < len(paths[k]) and following not in seen:
@@ -369,38 +362,38 @@ class PieceModel:
         return b"".join(map(self.spelling.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
-def slices(sizes: Iterable[int], limit: int) -> Iterator[tuple[int, int]]:
-    """Ranges of rows whose sizes sum up to about ``limit``."""
-    start = held = end = 0
-    for end, size in enumerate(sizes, 1):
-        held += size
-        if held >= limit:
-            yield start, end
-            start, held = end, 0
-    if start < end:
-        yield start, end
+def encode_documents(docs: DataFrame, model: PieceModel, n: int = 3, slice_bytes: int = 1_000_000) -> DataFrame:
+    """Encode every row of ``docs`` and decode it again: ``doc_id, n_pieces, score, ids, nbest, restored``.
 
+    The ``ids`` are those that the model's merges give.  ``nbest`` has the ``n - 1``
+    other segmentations with the best sums of piece scores, which can pass that of
+    the ids.  Each is given by its changes to the one before, the first to the ids:
+    from piece ``at`` on, ``pieces`` pieces become ``ids``.  ``restored`` tells
+    whether decoding the ids gives back the text; null counts as empty.
 
-def encode_pieces(text: Column | str, model: PieceModel, n: int = 1) -> Column:
-    """A struct ``ENCODED`` for a text column: its ids, their score, and ``n - 1`` more segmentations.
-
-    The ids are those that the model's merges give.  The others are those with the
-    best sums of piece scores, which can pass that of the ids; they are given as
-    changes to the ids: from piece ``at`` on, ``pieces`` pieces become ``ids``.
+    Rows with null or repeated ids are encoded like others; other columns of
+    ``docs`` are not read.  Results leave a task for every ``slice_bytes`` of text.
     """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text", slice_bytes):
+                texts = [text or "" for text in part["text"].to_pylist()]
+                rows = model.encode(texts, n)
+                counts = [len(r["ids"]) for r in rows]
+                bounds = pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part["doc_id"], pa.array(counts, pa.int32()), pa.array([r["score"] for r in rows], pa.float64()),
+                        pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([r["ids"] for r in rows]).astype(np.int32))),
+                        pa.array([r["nbest"] for r in rows], _NBEST),
+                        pa.array([model.decode(r["ids"].tolist()) == text for r, text in zip(rows, texts, strict=True)]),
+                    ],
+                    ["doc_id", "n_pieces", "score", "ids", "nbest", "restored"],
+                )
 
-    @F.arrow_udf(ENCODED)
-    def encode(texts: pa.Array) -> pa.Array:
-        parts, sizes = [], pc.fill_null(pc.binary_length(texts), 0).to_pylist()
-        for a, b in slices(sizes, 2_000_000):
-            rows = model.encode(texts.slice(a, b - a).to_pylist(), n)
-            bounds = np.concatenate(([0], np.cumsum([len(r["ids"]) for r in rows]))).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([r["ids"] for r in rows]).astype(np.int32)))
-            nbest = pa.array([r["nbest"] for r in rows], _ENCODED["nbest"].type)
-            parts.append(pa.StructArray.from_arrays([ids, pa.array([r["score"] for r in rows]), nbest], fields=list(_ENCODED)))
-        return pa.concat_arrays(parts) if parts else pa.array([], _ENCODED)
-
-    return encode(text)
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, n_pieces int, score double, {ENCODED}, restored boolean")
 
 
 def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
@@ -413,20 +406,6 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
     return decode(ids)
 
 
-def encode_documents(docs: DataFrame, model: PieceModel, n: int = 3) -> DataFrame:
-    """``doc_id, n_pieces, score, ids, nbest, restored`` for every row of ``docs``.
-
-    ``restored`` tells whether decoding the ids gives back the text; null counts
-    as empty.  Rows with null or repeated ids are encoded like others; other
-    columns of ``docs`` are not read.
-    """
-    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("e", encode_pieces("text", model, n))
-    return found.select(
-        "doc_id", F.size("e.ids").alias("n_pieces"), "e.score", "e.ids", "e.nbest",
-        (decode_pieces("e.ids", model) == F.col("text")).alias("restored"),
-    )
-
-
 def default_path() -> str:
     """The piece model in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -166,16 +166,20 @@ def test_best_segmentations_match_the_library():
         assert [score for score, _ in model.search(pieces.GAP + word, 4)] == want
         # With one more asked for than the library gave, leaving out the merged one keeps its order.
         found, merged = model.encode([word], 5)[0], sentencepiece.SentencePieceProcessor(model_file=pieces.default_path()).encode(word)
-        others = [applied(found["ids"].tolist(), other["changes"]) for other in found["nbest"]]
+        others = segmentations(found)
         lattice = [ids for _, ids in model.search(pieces.GAP + word, 5)]
         assert found["ids"].tolist() == merged and others == [ids for ids in lattice if ids != merged][:4]
         assert [other["score"] for other in found["nbest"]] == [sum(model.scores[k] for k in ids) for ids in others]
 
 
-def applied(ids, changes):
-    for c in changes:
-        ids = [*ids[: c["at"]], *c["ids"], *ids[c["at"] + c["pieces"] :]]
-    return ids
+def segmentations(found):
+    """The further segmentations, each made from the one before."""
+    ids, out = found["ids"].tolist(), []
+    for other in found["nbest"]:
+        for c in other["changes"]:
+            ids = [*ids[: c["at"]], *c["ids"], *ids[c["at"] + c["pieces"] :]]
+        out.append(ids)
+    return out
 
 
 def test_ids_are_those_of_the_library(rows):
@@ -187,7 +191,7 @@ def test_ids_are_those_of_the_library(rows):
         assert [f["ids"].tolist() for f in found] == library.encode(texts)
     assert [library.id_to_piece(int(k)) for k in model.encode(["information"])[0]["ids"]] == ["▁information"]
     for text, f in zip(texts, found, strict=True):
-        others = [applied(f["ids"].tolist(), other["changes"]) for other in f["nbest"]]
+        others = segmentations(f)
         assert all(model.decode(ids) == text for ids in others)
         assert len({tuple(ids) for ids in [f["ids"].tolist(), *others]}) == 1 + len(others)
 
@@ -255,3 +259,42 @@ def test_a_missing_segment_is_an_error():
     table = warc.pa.table({"origin_id": ["a"], "number": [2], "total": [9], "block": [b"x"]})
     with pytest.raises(ValueError):
         warc.joined_segments(table)
+
+
+def test_scores_are_those_of_a_plain_model(spark):
+    """Good-Turing discounts and backoff weights worked out word by word; what may follow a word sums to 1."""
+    random = np.random.default_rng(12)
+    vocabulary = [f"w{k}" for k in range(30)]
+    weights = 1 / np.arange(1, 31) ** 1.2
+    texts = [" ".join(random.choice(vocabulary, 40, p=weights / weights.sum())) for _ in range(60)]
+    texts += ["w0 never seen before", ""]
+    rows = [(k, t, k % 5 == 0) for k, t in enumerate(texts)]
+    found = {r["doc_id"]: r["score"] for r in backoff_model.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), chunk_bytes=2000, keys_per_task=50).collect()}
+
+    tokens = {k: [*t.split(), "</s>"] for k, t, _ in rows}
+    single = Counter(w for k, _, held in rows if not held for w in tokens[k])
+    pairs = Counter(p for k, _, held in rows if not held for p in zip(["<s>", *tokens[k]], tokens[k], strict=False))
+    spectrum = lambda counts: np.bincount([c for c in counts.values() if c < 7], minlength=7)
+    off = lambda count, factors: count * (factors[count] if count <= 5 else 1)
+    one, two = backoff_model.discounts(spectrum(single)), backoff_model.discounts(spectrum(pairs))
+    kept = sum(off(c, one) for c in single.values())
+    lost = sum(single.values()) - kept or 1.0
+    unseen = lost / (kept + lost)
+    chance = {w: off(c, one) / (kept + lost) for w, c in single.items()}
+
+    def follows(before, word):
+        own = {b: off(c, two) for (a, b), c in pairs.items() if a == before}
+        count = sum(c for (a, _), c in pairs.items() if a == before)
+        if not own:
+            return chance.get(word, unseen)
+        mass = sum(own.values())
+        count += 1 if count - mass < 1e-9 * count else 0
+        left = (count - mass) / count / (1 - sum(chance[b] for b in own))
+        return own[word] / count if word in own else left * chance.get(word, unseen)
+
+    for before in ("<s>", "w0", "w29"):
+        assert sum(follows(before, w) for w in single) + follows(before, "unseen") == pytest.approx(1)
+    for k, own in tokens.items():
+        plain = sum(math.log10(follows(a, b)) for a, b in zip(["<s>", *own], own, strict=False))
+        assert found[k] == pytest.approx(plain, rel=1e-9), texts[k]
