@@ -132,7 +132,7 @@ def ask(rows: DataFrame, request: Callable[[dict], tuple[np.ndarray, np.ndarray]
                 part = (own >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(own), np.int64)
                 edges = np.concatenate((np.flatnonzero(np.diff(part, prepend=-1)), [len(own)]))
                 out = [
-                    {"part": int(part[a]), "chunk": row["chunk"], "keys": own[a:b].tobytes(), "numbers": zlib.compress(numbers[a:b].tobytes(), 1)}
+                    {"part": int(part[a]), "chunk": row["chunk"], "keys": own[a:b].tobytes(), "numbers": squeezed(numbers[a:b])}
                     for a, b in zip(edges[:-1], edges[1:], strict=True)
                 ]
                 yield pa.RecordBatch.from_pylist(out, schema)
@@ -149,15 +149,14 @@ def ask(rows: DataFrame, request: Callable[[dict], tuple[np.ndarray, np.ndarray]
         spans = list(zip(ends[:-1], ends[1:], strict=True))
         return pa.table({
             "part": table["part"], "chunk": table["chunk"],
-            "sums": pa.array([sums[a:b].tobytes() for a, b in spans], pa.binary()),
+            "sums": pa.array([squeezed(sums[a:b]) for a, b in spans], pa.binary()),
             "first": pa.array([owner[a:b].tobytes() for a, b in spans], pa.binary()),
         })
 
     def collect(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
-        sums, first = (b"".join(table[c].to_pylist()) for c in ("sums", "first"))
-        sums = zlib.compress(sums, 1)
-        first = np.packbits(np.frombuffer(first, bool)).tobytes()
+        sums = squeezed(np.concatenate([unpacked(part) for part in table["sums"].to_pylist()]))
+        first = np.packbits(np.frombuffer(b"".join(table["first"].to_pylist()), bool)).tobytes()
         return pa.table({"chunk": table["chunk"][:1], "sums": pa.array([sums], pa.binary()), "first": pa.array([first], pa.binary())})
 
     parts = rows.mapInArrow(split, "part long, chunk long, keys binary, numbers binary")
@@ -165,9 +164,13 @@ def ask(rows: DataFrame, request: Callable[[dict], tuple[np.ndarray, np.ndarray]
     return added.groupBy("chunk").applyInArrow(collect, "chunk long, sums binary, first binary")
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Compress numbers byte by byte: small counts differ in two of their eight bytes alone."""
+    return zlib.compress(np.ascontiguousarray(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T), 1)
+
+
 def unpacked(numbers: bytes) -> np.ndarray:
-    """Compressed numbers; most are counts of 1 and take next to no room."""
-    return np.frombuffer(zlib.decompress(numbers), np.float64)
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(numbers), np.uint8).reshape(8, -1).T).view(np.float64).ravel()
 
 
 def marked(first: bytes, size: int) -> np.ndarray:
