@@ -10,7 +10,7 @@ text, later ``landed_at``) or stored twice.  Four incremental jobs:
 * :func:`stream_cluster_totals` - running number of lines and loss per
   cluster, a stateful streaming aggregate over de-duplicated lines;
 * :func:`label_upsert` - a labelled table keyed by file position, merged
-  period by period with the new and repeated deliveries.
+  day by day with the new and repeated deliveries.
 
 The append-once jobs write every micro-batch into its own ``batch_id=N``
 folder (overwritten if the batch is replayed after a failure) without reading
@@ -34,6 +34,7 @@ from centroidal.plans.reports import latest_usable_centroids
 from centroidal.session import new_work_dir
 from centroidal.sources import text
 from centroidal.sources.tables import read_table
+from centroidal.streaming.keyed_table import KeyedTable
 
 
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -188,39 +189,33 @@ UPSERT_SCHEMA = (
 )
 
 
-def merge_arrivals(
-    state: DataFrame, arrivals: DataFrame, point_datasets: DataFrame, models: DataFrame
-) -> DataFrame:
-    """Merge one period's raw arrivals into the labelled table keyed by ``(file_path, line_no)``.
+_LABELLED = ["file_path", "line_no", "dataset", "model_id", "cluster"]
+
+
+def label_arrivals(arrivals: DataFrame, point_datasets: DataFrame, models: DataFrame, *period: str) -> DataFrame:
+    """Valid lines of raw arrivals with their label and deliveries, as rows of the table; one per line and ``period``.
 
-    Existing rows get the earlier first and later last delivery and their
-    delivery count increased by the new distinct ``landed_at`` values; new
-    valid lines of datasets with a model are labelled and inserted.
+    Identical repeated rows count once.
     """
-    arrived = (
-        arrivals.select(*text.POSITION_COLUMNS, "landed_at")
-        .distinct()
-        .groupBy(*text.POSITION_COLUMNS)
-        .agg(F.min("landed_at").alias("_first"), F.max("landed_at").alias("_last"), F.count("*").alias("_n"))
+    arrived = arrivals.select(*text.POSITION_COLUMNS, *period, "landed_at").distinct().groupBy(*text.POSITION_COLUMNS, *period).agg(
+        F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"), F.count("*").alias("deliveries")
     )
-    existing = state.select("file_path", "line_no", F.lit(True).alias("_known"))
-    fresh = arrived.join(existing, ["file_path", "line_no"], "left_anti")
-    points = text.parse_valid_lines(text.validate_lines(fresh, point_datasets.select("dataset", "dim")))
-    inserted = points.join(models, "dataset", "inner").select(
-        "file_path", "line_no", "dataset", "model_id",
-        nearest_centroid("point", "centroids")["cluster"].alias("cluster"),
-        F.col("_first").alias("first_landed_at"),
-        F.col("_last").alias("last_landed_at"),
-        F.col("_n").alias("deliveries"),
+    points = text.parse_valid_lines(text.validate_lines(arrived, point_datasets.select("dataset", "dim")))
+    near = nearest_centroid("point", "centroids")["cluster"].alias("cluster")
+    return points.join(models, "dataset", "inner").select(
+        "file_path", "line_no", "dataset", "model_id", near, "first_landed_at", "last_landed_at", "deliveries", *period
     )
-    updates = arrived.select("file_path", "line_no", "_first", "_last", "_n")
-    updated = state.join(updates, ["file_path", "line_no"], "left").select(
-        "file_path", "line_no", "dataset", "model_id", "cluster",
-        F.least("first_landed_at", "_first").alias("first_landed_at"),
-        F.greatest("last_landed_at", "_last").alias("last_landed_at"),
-        (F.col("deliveries") + F.coalesce("_n", F.lit(0))).alias("deliveries"),
+
+
+def merge_labelled(state: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Add labelled arrivals to the table: lines already there get their new deliveries, others are inserted.
+
+    ``arrived`` holds only ``landed_at`` values that earlier merges did not have.
+    """
+    return state.unionByName(arrived.select(state.columns)).groupBy(*_LABELLED).agg(
+        F.min("first_landed_at").alias("first_landed_at"), F.max("last_landed_at").alias("last_landed_at"),
+        F.sum("deliveries").alias("deliveries"),
     )
-    return updated.unionByName(inserted)
 
 
 def label_upsert(
@@ -229,32 +224,22 @@ def label_upsert(
     point_datasets: DataFrame,
     centroid_sets: DataFrame,
     table_path: str,
-    period: str = "month",
+    period: str = "day",
 ) -> DataFrame:
     """Merge the arrivals of each ``period`` (``day``, ``week``, ``month``) in order; return the final table.
 
-    Each merge writes a new version of the table and reads it back, so the
-    plan never grows with the number of periods.  Identical repeated rows
-    count once; a period only adds ``landed_at`` values no earlier period has.
+    Lines are labelled once and kept by period.  Each merge rewrites only the
+    buckets of the table that its files fall into.
     """
-    models = latest_models_for_join(centroid_sets, point_datasets).cache()
-    # Split the arrivals by period once, so each merge reads only its own
-    # period's files instead of scanning the whole feed again.
-    by_period = f"{table_path}/_arrivals"
-    point_lines.withColumn("_period", F.date_format(F.date_trunc(period, "landed_at"), "yyyyMMddHH")).write.mode(
-        "errorifexists"
-    ).partitionBy("_period").parquet(by_period)
-    stamped = spark.read.parquet(by_period)
-    periods = [r[0] for r in stamped.select("_period").distinct().orderBy("_period").collect()]
-    state = spark.createDataFrame([], UPSERT_SCHEMA)
-    for i, p in enumerate(periods):
-        arrivals = stamped.filter(F.col("_period") == p).drop("_period").dropDuplicates(["line_id", "landed_at"])
-        merged = merge_arrivals(state, arrivals, point_datasets, models)
-        version = f"{table_path}/v={i:05d}"
-        merged.write.mode("errorifexists").parquet(version)
-        state = spark.read.parquet(version)
-    models.unpersist()
-    return state
+    models = latest_models_for_join(centroid_sets, point_datasets)
+    stamped = point_lines.withColumn("period", F.date_format(F.date_trunc(period, "landed_at"), "yyyyMMdd"))
+    by_period = f"{table_path}/arrivals"
+    label_arrivals(stamped, point_datasets, models, "period").repartition("period").write.partitionBy("period").parquet(by_period)
+    table = KeyedTable(spark, f"{table_path}/labelled", UPSERT_SCHEMA, "file_path", buckets=8)
+    periods = spark.read.schema(f"{UPSERT_SCHEMA}, period STRING").parquet(by_period).select("period").distinct()
+    for number, own in enumerate(sorted(r[0] for r in periods.collect())):
+        table.merge(number, spark.read.schema(UPSERT_SCHEMA).parquet(f"{by_period}/period={own}"), merge_labelled)
+    return table.read()
 
 
 # -- registered queries over the table catalogue ---------------------------------
@@ -320,6 +305,6 @@ def stream_cluster_loss_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_upsert_query(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled line table after merging every month's arrivals in order."""
+    """Labelled line table after merging every day's arrivals in order."""
     pl, pds, cs = (read_table(spark, root, n) for n in ("point_lines", "point_datasets", "centroid_sets"))
     return label_upsert(spark, pl, pds, cs, new_work_dir(spark, "label-upsert"))

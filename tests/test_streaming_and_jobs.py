@@ -3,7 +3,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from centroidal.plans import jobs, lines, reports
-from centroidal.streaming import ingest
+from centroidal.streaming import files, ingest
+from centroidal.streaming.keyed_table import KeyedTable
 
 
 @pytest.fixture(scope="module")
@@ -174,7 +175,7 @@ def test_stream_loss_matches_batch_distances(spark, sf001):
 
 def test_upsert_labels_and_deliveries(spark, sf001, scratch):
     pl, pds, cs = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("point_lines", "point_datasets", "centroid_sets"))
-    table = {(r["file_path"], r["line_no"]): r for r in ingest.label_upsert(spark, pl, pds, cs, f"{scratch}/t").collect()}
+    table = {(r["file_path"], r["line_no"]): r for r in ingest.label_upsert(spark, pl, pds, cs, f"{scratch}/t", period="month").collect()}
     labels = {(r["file_path"], r["line_no"]): r["cluster"] for r in _batch_labels(spark, sf001)}
     assert table.keys() == labels.keys()
     stamps = {}
@@ -184,3 +185,45 @@ def test_upsert_labels_and_deliveries(spark, sf001, scratch):
         assert row["cluster"] == labels[key]
         assert row["first_landed_at"] == min(stamps[key]) and row["last_landed_at"] == max(stamps[key])
         assert row["deliveries"] == len(stamps[key])
+
+
+def test_each_day_is_merged_once(spark, sf0001, scratch):
+    pl, pds, cs = (spark.read.parquet(f"{sf0001}/{n}.parquet") for n in ("point_lines", "point_datasets", "centroid_sets"))
+    some = pl.filter("dataset = 'meter_readings'").orderBy("landed_at", "line_id").limit(60)
+    days = ingest.label_upsert(spark, some, pds, cs, f"{scratch}/d").collect()
+    arrival_days = {r["first_landed_at"].date() for r in days} | {r["last_landed_at"].date() for r in days}
+    assert spark.read.parquet(f"{scratch}/d/labelled/versions").count() == len(arrival_days) > 1
+    whole = ingest.label_upsert(spark, some, pds, cs, f"{scratch}/m", period="month").collect()
+    assert sorted(map(tuple, days)) == sorted(map(tuple, whole))
+
+
+def test_a_merge_rewrites_what_it_touches_and_runs_once(spark, scratch):
+    rows = lambda *r: spark.createDataFrame(r, "k INT, n INT")
+    add = lambda old, new: old.unionByName(new).groupBy("k").agg({"n": "sum"}).toDF("k", "n").selectExpr("k", "int(n) AS n")
+    table = KeyedTable(spark, f"{scratch}/t", "k INT, n INT", "k", buckets=64)
+    table.merge(0, rows(*((k, 1) for k in range(40))), add)
+    before = dict(table.folders)
+    (touched,) = table.merge(1, rows((7, 5)), add)
+    assert {b for b in before if table.folders[b] != before[b]} == {touched}
+    again = KeyedTable(spark, f"{scratch}/t", "k INT, n INT", "k", buckets=64)
+    assert again.merge(1, rows((7, 5)), add) == [] and again.merge(2, rows(), add) == []
+    assert {r["k"]: r["n"] for r in again.read().collect()} == {k: 6 if k == 7 else 1 for k in range(40)}
+
+
+def test_files_are_released_once_when_complete(spark, sf001, landing, scratch):
+    manifests = spark.read.parquet(f"{sf001}/file_manifests.parquet")
+    _stream_in_two_runs(spark, landing, lambda s: files.watch_files(s, manifests, f"{scratch}/out", f"{scratch}/ck", buckets=4), scratch)
+    positions = KeyedTable(spark, f"{scratch}/out/positions", files.POSITIONS, "file_path", buckets=4).read()
+    found = {r["file_path"]: r for r in files.file_states(positions, manifests).collect()}
+    arrivals = lines.file_arrivals(spark, sf001)
+    assert {p: tuple(r[c] for c in arrivals.columns) for p, r in found.items()} == {r["file_path"]: tuple(r) for r in arrivals.collect()}
+    landed, announced = {}, {}
+    for r in spark.read.parquet(f"{sf001}/point_lines.parquet").select("file_path", "line_no").collect():
+        landed.setdefault(r[0], set()).add(r[1])
+    for r in sorted(manifests.collect(), key=lambda r: (r["sent_at"], r["manifest_id"])):
+        announced[r["file_path"]] = r["expected_lines"]
+    complete = {p for p, own in landed.items() if p in announced and set(range(1, announced[p] + 1)) <= own}
+    assert {p: r["expected_lines"] for p, r in found.items()} == {p: announced.get(p) for p in landed}
+    assert {p for p, r in found.items() if r["complete"]} == complete and 0 < len(complete) < len(landed)
+    released = files.released_files(spark, f"{scratch}/out").collect()
+    assert sorted(r["file_path"] for r in released) == sorted(complete) and len({r["batch"] for r in released}) > 1
