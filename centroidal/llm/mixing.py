@@ -138,7 +138,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), repeat_li
 def take_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), repeat_limit: int = 3) -> DataFrame:
     """The documents of the mix with all their columns, each as often as ``mix_sources`` takes it."""
     _, plan = mix_plan(docs, weights, repeat_limit)
-    repeats = F.explode(F.array_repeat(F.lit(1), copies(position(), plan)))
+    unused = "_" * (1 + max(map(len, docs.columns)))  # longer than any name of the documents
+    repeats = F.explode(F.array_repeat(F.lit(1), copies(position(), plan))).alias(unused)
     taken = docs.join(plan, docs["source"].eqNullSafe(plan["named"]))
     return taken.select(*[docs[c] for c in docs.columns], repeats).select(*docs.columns)
 

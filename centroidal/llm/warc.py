@@ -7,9 +7,9 @@ which serve as its separator.  Pages go into HTTP responses with chunked bodies.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -153,7 +153,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 rows = []
-                for record in parse_records(zlib.decompress(content.as_py(), wbits=31)):
+                for record in parse_records(gzip.decompress(content.as_py())):
                     rows.append(record)
                     if len(rows) == 500:
                         yield pa.RecordBatch.from_pylist(rows, schema)

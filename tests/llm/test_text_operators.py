@@ -1,6 +1,7 @@
 """The text operators against plain Python versions, on small rows made up for these tests."""
 
 import base64
+import gzip
 import hashlib
 import math
 import re
@@ -298,3 +299,17 @@ def test_scores_are_those_of_a_plain_model(spark):
     for k, own in tokens.items():
         plain = sum(math.log10(follows(a, b)) for a, b in zip(["<s>", *own], own, strict=False))
         assert found[k] == pytest.approx(plain, rel=1e-9), texts[k]
+
+
+def test_archives_compressed_record_by_record_are_read_whole(spark, tmp_path):
+    page = lambda k: (
+        f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:{k}>\r\nWARC-Target-URI: http://a/{k}\r\n"
+        f"Content-Length: 2\r\n\r\nx{k}\r\n\r\n"
+    ).encode()
+    (tmp_path / "part-0.warc.gz").write_bytes(b"".join(gzip.compress(page(k)) for k in range(3)))
+    assert sorted(bytes(r["block"]) for r in warc.read_records(spark, str(tmp_path)).collect()) == [b"x0", b"x1", b"x2"]
+
+
+def test_a_mix_keeps_a_column_named_like_an_unnamed_one(spark):
+    docs = spark.createDataFrame([(k, "a b", "s", k) for k in range(5)], "doc_id long, text string, source string, col int")
+    assert mixing.take_mix(docs).columns == docs.columns and mixing.take_mix(docs).count() == 5
