@@ -75,7 +75,7 @@ def pack(docs: DataFrame, chunk_bytes: int) -> DataFrame:
                 row = {
                     "chunk": uuid.uuid4().int >> 66, "doc_ids": part["doc_id"].to_pylist(),
                     "held": np.asarray(part["held_out"].to_pylist(), dtype=bool).tobytes(),
-                    "bounds": bounds.tobytes(), "words": words[order].tobytes(), "codes": zlib.compress(codes, 1),
+                    "bounds": bounds.tobytes(), "words": squeezed_keys(words[order]), "codes": zlib.compress(codes, 1),
                     "n_words": len(words), "n_pairs": len(tokens),
                 }
                 yield pa.RecordBatch.from_pylist([row], _PACKED)
@@ -93,7 +93,7 @@ class Chunk:
     """The arrays of one packed chunk."""
 
     def __init__(self, row: dict):
-        words = np.frombuffer(row["words"], np.uint64)
+        words = unpacked_keys(row["words"])
         order = np.argsort(words)
         place = np.empty(len(words), dtype=np.int32)
         place[order] = np.arange(len(words))
@@ -113,11 +113,15 @@ class Chunk:
         return np.unique(keys, return_index=True, return_inverse=True)
 
 
-def ask(rows: DataFrame, request: Callable[[dict], tuple[np.ndarray, np.ndarray]], keys: int, keys_per_task: int) -> DataFrame:
+def ask(
+    rows: DataFrame, request: Callable[[dict], tuple[np.ndarray, np.ndarray]], keys: int, keys_per_task: int,
+    answer: Callable[[np.ndarray], np.ndarray] = lambda sums: sums[0],
+) -> DataFrame:
     """Add up values by key over all rows: ``chunk``, ``sums`` and ``first`` for every chunk.
 
-    ``request`` gives a row's sorted 64-bit keys and an array with a row of
-    numbers for each.  ``sums`` has the totals of these keys in the same order;
+    ``request`` gives a row's sorted 64-bit keys and an array with one or more
+    lines of numbers for them.  ``answer`` makes one number for each key of the
+    totals of these lines; ``sums`` has those of a chunk's keys in the same order.
     ``first`` has a bit for each key, set in exactly one of the chunks that have it.
     ``keys`` is the number of keys of all rows together.
     """
@@ -132,20 +136,21 @@ def ask(rows: DataFrame, request: Callable[[dict], tuple[np.ndarray, np.ndarray]
                 part = (own >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(own), np.int64)
                 edges = np.concatenate((np.flatnonzero(np.diff(part, prepend=-1)), [len(own)]))
                 out = [
-                    {"part": int(part[a]), "chunk": row["chunk"], "keys": own[a:b].tobytes(), "numbers": squeezed(numbers[a:b])}
+                    {"part": int(part[a]), "chunk": row["chunk"], "keys": squeezed_keys(own[a:b]), "numbers": squeezed(numbers[:, a:b])}
                     for a, b in zip(edges[:-1], edges[1:], strict=True)
                 ]
                 yield pa.RecordBatch.from_pylist(out, schema)
 
     def add(table: pa.Table) -> pa.Table:
-        contents = table["keys"].to_pylist()
-        _, first, which = np.unique(np.frombuffer(b"".join(contents), np.uint64), return_index=True, return_inverse=True)
-        numbers = np.concatenate([unpacked(n) for n in table["numbers"].to_pylist()])
-        numbers = numbers.reshape(len(which), -1)
-        sums = np.stack([np.bincount(which, weights=column)[which] for column in numbers.T], axis=1)
+        contents = [unpacked_keys(k) for k in table["keys"].to_pylist()]
+        numbers = np.concatenate(
+            [unpacked(n).reshape(-1, len(k)) for n, k in zip(table["numbers"].to_pylist(), contents, strict=True)], axis=1
+        )
+        _, first, which = np.unique(np.concatenate(contents), return_index=True, return_inverse=True)
+        sums = answer(np.stack([np.bincount(which, weights=line) for line in numbers]))[which]
         owner = np.zeros(len(which), dtype=bool)
         owner[first] = True
-        ends = np.cumsum([0] + [len(c) // 8 for c in contents])
+        ends = np.cumsum([0] + [len(c) for c in contents])
         spans = list(zip(ends[:-1], ends[1:], strict=True))
         return pa.table({
             "part": table["part"], "chunk": table["chunk"],
@@ -169,8 +174,17 @@ def squeezed(numbers: np.ndarray) -> bytes:
     return zlib.compress(np.ascontiguousarray(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T), 1)
 
 
-def unpacked(numbers: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zlib.decompress(numbers), np.uint8).reshape(8, -1).T).view(np.float64).ravel()
+def unpacked(numbers: bytes, kind: type = np.float64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(numbers), np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def squeezed_keys(keys: np.ndarray) -> bytes:
+    """Compress keys by the steps between them, whose high bytes are 0 wherever many keys rise."""
+    return squeezed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(steps: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(steps, np.uint64), dtype=np.uint64)
 
 
 def marked(first: bytes, size: int) -> np.ndarray:
@@ -220,12 +234,12 @@ def score_texts(docs: DataFrame, chunk_bytes: int = 8_000_000, keys_per_task: in
         chunk = Chunk(row)
         counts = np.bincount(chunk.codes[chunk.trained], minlength=len(chunk.words)).astype(float)
         counts[0] = (~chunk.held).sum()  # the start is the smallest key
-        return chunk.words, counts[:, None]
+        return chunk.words, counts[None]
 
     def pair_counts(row: dict) -> tuple[np.ndarray, np.ndarray]:
         chunk = Chunk(row)
         keys, _, which = chunk.pairs()
-        return keys, np.bincount(which, weights=chunk.trained, minlength=len(keys))[:, None]
+        return keys, np.bincount(which, weights=chunk.trained, minlength=len(keys))[None]
 
     words = save(ask(chunks, word_counts, n_words, keys_per_task), "word-counts")
     pairs = save(ask(chunks, pair_counts, n_pairs, keys_per_task), "pair-counts")
@@ -245,7 +259,7 @@ def score_texts(docs: DataFrame, chunk_bytes: int = 8_000_000, keys_per_task: in
     )
 
     def followers(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        """For each word the frequency and discounted counts of what follows it, each pair counted once."""
+        """For each word the frequency of what follows it, and what the discounts took there; each pair counted once."""
         chunk = Chunk(row)
         _, place, _ = chunk.pairs()
         counts = unpacked(row["pair_sums"])
@@ -255,10 +269,18 @@ def score_texts(docs: DataFrame, chunk_bytes: int = 8_000_000, keys_per_task: in
         history, size = chunk.before[place], len(chunk.words)
         return chunk.words, np.stack([
             np.bincount(history, weights=after, minlength=size),
-            np.bincount(history, weights=discounted(counts, pair_factors), minlength=size),
-        ], axis=1)
+            np.bincount(history, weights=counts - discounted(counts, pair_factors), minlength=size),
+        ])
+
+    def left_over(sums: np.ndarray) -> np.ndarray:
+        """What a word gives to each unit of frequency that never followed it.
+
+        Where discounts took nothing, it is one more occurrence, marked by a minus sign.
+        """
+        seen, taken = sums
+        return np.where(taken > 0, taken, -1.0) / (1 - seen)
 
-    histories = save(ask(joined, followers, n_words, keys_per_task), "histories")
+    histories = save(ask(joined, followers, n_words, keys_per_task, left_over), "histories")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,10 +289,9 @@ def score_texts(docs: DataFrame, chunk_bytes: int = 8_000_000, keys_per_task: in
                 chunk = Chunk(row)
                 _, _, which = chunk.pairs()
                 counts = unpacked(row["word_sums"])
-                seen, mass = unpacked(row["history_sums"]).reshape(-1, 2).T
-                # A word whose followers lost nothing to discounts gets one more occurrence to give away.
-                total = np.where(counts - mass < 1e-9 * np.maximum(counts, 1), counts + 1, counts)
-                backoff = np.where(counts > 0, (total - mass) / total / (1 - seen), 1.0)
+                spare = unpacked(row["history_sums"])
+                total = counts + (spare < 0)
+                backoff = np.where(counts > 0, np.abs(spare) / total, 1.0)
                 together = unpacked(row["pair_sums"])[which]
                 chance = np.where(
                     together > 0,
