@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from centroidal.plans import jobs, lines, reports
-from centroidal.streaming import files, ingest
+from centroidal.streaming import anomalies, files, ingest
 from centroidal.streaming.keyed_table import KeyedTable
 
 
@@ -227,3 +227,42 @@ def test_files_are_released_once_when_complete(spark, sf001, landing, scratch):
     assert {p for p, r in found.items() if r["complete"]} == complete and 0 < len(complete) < len(landed)
     released = files.released_files(spark, f"{scratch}/out").collect()
     assert sorted(r["file_path"] for r in released) == sorted(complete) and len({r["batch"] for r in released}) > 1
+
+
+def test_distant_lines_are_reported_once(spark, sf001, landing, scratch):
+    """Over a restart and repeated deliveries; distances and limits are worked out in NumPy."""
+    tables = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("feature_vectors", "point_datasets", "centroid_sets")}
+    vectors = tables["feature_vectors"].filter("dataset != 'gps_fixes'")  # its clusters have no known range
+    anomalies.distance_limits(vectors, tables["point_datasets"], tables["centroid_sets"]).write.parquet(f"{scratch}/limits")
+    limits = spark.read.parquet(f"{scratch}/limits")
+    run = lambda s: anomalies.stream_anomalies(
+        s, tables["point_datasets"], tables["centroid_sets"], limits, f"{scratch}/far", f"{scratch}/ckpt")
+    _stream_in_two_runs(spark, landing, run, scratch)
+    rows = spark.read.schema(anomalies.ANOMALIES).parquet(f"{scratch}/far").collect()
+    found = {r["line_id"]: r for r in rows}
+    assert len(found) == len(rows) > 0
+
+    models = {}
+    for r in reports.latest_usable_centroids(tables["centroid_sets"], tables["point_datasets"]).collect():
+        models.setdefault(r["dataset"], []).append((r["cluster"], np.array(r["centroid"])))
+    def nearest(dataset, point):
+        return min((float(np.sqrt(((np.array(point) - c) ** 2).sum())), k) for k, c in models[dataset])
+    known = {}
+    for r in reports.valid_vectors(vectors, tables["point_datasets"]).collect():
+        if r["dataset"] in models:
+            distance, cluster = nearest(r["dataset"], r["point"])
+            known.setdefault((r["dataset"], cluster), []).append(distance)
+    want = {}
+    for r in lines.read_points(spark, sf001, f"{scratch}/q").collect():
+        if r["dataset"] in models:
+            distance, cluster = nearest(r["dataset"], r["point"])
+            own = known.get((r["dataset"], cluster))
+            limit = np.mean(own) + 3 * np.std(own) if own else None
+            if limit is None or distance > limit:
+                want[r["line_id"]] = (cluster, distance, limit)
+    assert found.keys() == want.keys()
+    assert any(limit is None for _, _, limit in want.values()) and any(limit is not None for _, _, limit in want.values())
+    for key, (cluster, distance, limit) in want.items():
+        r = found[key]
+        assert r["cluster"] == cluster and r["distance"] == pytest.approx(distance, rel=1e-9)
+        assert r["limit_distance"] == (None if limit is None else pytest.approx(limit, rel=1e-6))
