@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 import uuid
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -75,7 +74,7 @@ def pack(docs: DataFrame, chunk_bytes: int) -> DataFrame:
                 row = {
                     "chunk": uuid.uuid4().int >> 66, "doc_ids": part["doc_id"].to_pylist(),
                     "held": np.asarray(part["held_out"].to_pylist(), dtype=bool).tobytes(),
-                    "bounds": bounds.tobytes(), "words": squeezed_keys(words[order]), "codes": zlib.compress(codes, 1),
+                    "bounds": bounds.tobytes(), "words": squeezed_keys(words[order]), "codes": compressed(codes),
                     "n_words": len(words), "n_pairs": len(tokens),
                 }
                 yield pa.RecordBatch.from_pylist([row], _PACKED)
@@ -98,7 +97,7 @@ class Chunk:
         place = np.empty(len(words), dtype=np.int32)
         place[order] = np.arange(len(words))
         self.words = words[order]
-        packed = np.frombuffer(zlib.decompress(row["codes"]), np.uint8).reshape(4, -1)
+        packed = expanded(row["codes"]).reshape(4, -1)
         self.codes = place[np.ascontiguousarray(packed.T).view(np.int32).ravel()]
         self.bounds = np.frombuffer(row["bounds"], np.int64)
         self.held = np.frombuffer(row["held"], bool)
@@ -169,13 +168,21 @@ def ask(
     return added.groupBy("chunk").applyInArrow(collect, "chunk long, sums binary, first binary")
 
 
+def compressed(data: np.ndarray) -> bytes:
+    return pa.compress(data, codec="zstd", asbytes=True)
+
+
+def expanded(data: bytes) -> np.ndarray:
+    return np.frombuffer(pa.input_stream(pa.py_buffer(data), compression="zstd").read(), np.uint8)
+
+
 def squeezed(numbers: np.ndarray) -> bytes:
     """Compress numbers byte by byte: small counts differ in two of their eight bytes alone."""
-    return zlib.compress(np.ascontiguousarray(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T), 1)
+    return compressed(np.ascontiguousarray(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T))
 
 
 def unpacked(numbers: bytes, kind: type = np.float64) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zlib.decompress(numbers), np.uint8).reshape(8, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(expanded(numbers).reshape(8, -1).T).view(kind).ravel()
 
 
 def squeezed_keys(keys: np.ndarray) -> bytes:
