@@ -7,77 +7,78 @@ NaN and infinities are ``NaN``, ``Infinity`` and ``-Infinity``.
 
 Spark's own ``CAST(double AS STRING)`` uses the JVM's ``Double.toString``,
 which on older JVMs sometimes prints more digits than needed (for example
-``2.82879384806159008E17``), so rendering is done by a vectorised pandas UDF.
+``2.82879384806159008E17``), so whole Arrow columns are rendered at once instead.
 Null handling stays in the JVM: a null array or a null element gives null.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
 def _make_formatter():
     """Build the formatter as a closure so Spark ships it to workers by value."""
-    import math
-
-    _INF = float("inf")
-
-    def format_double(x: float) -> str:
-        """Shortest round-trip rendering of one double in the JVM style."""
-        if x != x:
-            return "NaN"
-        if x == _INF:
-            return "Infinity"
-        if x == -_INF:
-            return "-Infinity"
-        if x == 0.0:
-            return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
-        r = repr(x)
-        negative = r[0] == "-"
-        if negative:
-            r = r[1:]
-        e = r.find("e")
-        mantissa, exponent = (r[:e], int(r[e + 1:])) if e >= 0 else (r, 0)
-        dot = mantissa.find(".")
-        whole, frac = (mantissa[:dot], mantissa[dot + 1:]) if dot >= 0 else (mantissa, "")
-        digits = whole + frac
-        point = len(whole) + exponent
-        stripped = digits.lstrip("0")
-        point -= len(digits) - len(stripped)
-        digits = stripped.rstrip("0") or "0"
-        if len(digits) == 1:
-            # A one-digit decimal may lose to a closer two-digit one (subnormals).
-            two = "%.1e" % abs(x)
-            if float(two) == abs(x) and two[2] != "0":
-                digits = two[0] + two[2]
-                point = int(two[4:]) + 1
-        magnitude = abs(x)
-        if 1e-3 <= magnitude < 1e7:
-            if point <= 0:
-                text = "0." + "0" * (-point) + digits
-            elif point >= len(digits):
-                text = digits + "0" * (point - len(digits)) + ".0"
-            else:
-                text = digits[:point] + "." + digits[point:]
-        else:
-            text = digits[0] + "." + (digits[1:] or "0") + "E" + str(point - 1)
-        return "-" + text if negative else text
-
-    return format_double
-
-
-format_double = _make_formatter()
-format_double.__doc__ = "Shortest round-trip rendering of one double in the JVM style."
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def scientific(magnitudes: pa.Array) -> pa.Array:
+        """Positive finite numbers as one digit, a fraction and an exponent."""
+        pattern = r"^(?P<whole>[0-9]+)(?:\.(?P<frac>[0-9]+))?(?:e(?P<exp>[+-]?[0-9]+))?$"
+        whole, frac, exponent = pc.extract_regex(magnitudes.cast(pa.string()), pattern).flatten()
+        digits = pc.binary_join_element_wise(whole, frac, "")
+        significant = pc.utf8_ltrim(digits, "0")
+        zeros = pc.subtract(pc.utf8_length(digits), pc.utf8_length(significant))
+        power = pc.if_else(pc.equal(exponent, ""), "0", pc.utf8_ltrim(exponent, "+")).cast(pa.int32())
+        power = pc.subtract(pc.add(power, pc.utf8_length(whole)), pc.add(zeros, 1))
+        rest = pc.utf8_rtrim(pc.utf8_slice_codeunits(significant, 1), "0")
+        rest = pc.if_else(pc.equal(rest, ""), "0", rest)
+        first = pc.utf8_slice_codeunits(significant, 0, 1)
+        text = pc.binary_join_element_wise(
+            pc.binary_join_element_wise(first, rest, "."), power.cast(pa.string()), "E"
+        )
+        # Next to zero doubles lie so far apart that two digits come closer than one.
+        tiny = pc.less_equal(magnitudes, 1e-322)
+        if pc.any(tiny).as_py():
+            closest = [("%.1e" % x).replace("e", "E") for x in magnitudes.filter(tiny).to_pylist()]
+            text = pc.replace_with_mask(text, tiny, pa.array(closest, pa.string()))
+        return text
+
+    def format_doubles(numbers: pa.Array) -> pa.Array:
+        """Shortest round-trip rendering of a column of doubles in the JVM style; null stays null."""
+        size = pc.abs(numbers)
+        text = size.cast(pa.string())
+        text = pc.if_else(pc.match_substring(text, "."), text, pc.binary_join_element_wise(text, "0", "."))
+        far = pc.and_(pc.is_finite(size), pc.or_(pc.less(size, 1e-3), pc.greater_equal(size, 1e7)))
+        far = pc.fill_null(pc.and_(far, pc.greater(size, 0.0)), False)
+        if pc.any(far).as_py():
+            text = pc.replace_with_mask(text, far, scientific(size.filter(far)))
+        text = pc.if_else(pc.is_inf(size), "Infinity", text)
+        negative = pa.array(np.signbit(numbers.to_numpy(zero_copy_only=False)))
+        text = pc.if_else(negative, pc.binary_join_element_wise("-", text, ""), text)
+        return pc.if_else(pc.is_nan(size), "NaN", text)
+
+    return format_doubles
+
+
+format_doubles = _make_formatter()
 
 
 def _joiner(sep: str):
-    fmt = _make_formatter()
+    render = _make_formatter()
+
+    @F.arrow_udf(T.StringType())
+    def join_doubles(vectors: pa.Array) -> pa.Array:
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
 
-    @F.pandas_udf(T.StringType())
-    def join_doubles(vectors: pd.Series) -> pd.Series:
-        return vectors.map(lambda v: None if v is None else sep.join(fmt(float(x)) for x in v))
+        sizes = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy()
+        ends = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(ends, render(vectors.flatten())), sep)
 
     return join_doubles
 

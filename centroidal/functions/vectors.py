@@ -1,6 +1,6 @@
 """Vector arithmetic as Spark column expressions.
 
-A vector is an ``ARRAY<DOUBLE>`` column.  Every builder returns a native
+A vector is an ``ARRAY<DOUBLE>`` column.  Every element-wise builder returns a native
 column expression (higher-order array functions), so the work stays in the
 JVM and composes with ``select``/``filter``/``agg`` like any other column.
 
@@ -16,6 +16,10 @@ Shared rules for element-wise operators on two vectors ``a`` and ``b``:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -210,19 +214,45 @@ def nearest_centroid(point, centroids, with_centroid: bool = False) -> Column:
     return F.array_min(F.transform(centroids, entry))
 
 
-def vector_sum_by(df: DataFrame, keys: list[str], vector_col: str) -> DataFrame:
-    """Element-wise vector sum and row count per key: ``(*keys, point_sum, num_points)``.
+def vector_sum_by(df: DataFrame, keys: list[str], vector_col: str, count_col: str | None = None) -> DataFrame:
+    """Element-wise vector sum and number of points per key: ``(*keys, point_sum, num_points)``.
 
-    Vectors are exploded to ``(position, value)`` inside the scan stage and
-    summed by a hash aggregate with map-side combining, so each task ships at
-    most one partial sum per key and position; no group is ever collected.
-    All vectors of one key must have the same length.
+    A row counts as one point, or as ``count_col`` points if it is a sum itself.
+    Tasks add up the vectors of each Arrow batch, so only a sum per key and batch
+    is split by position, combined and shuffled; no group is ever collected.
+    Null elements add nothing, null and empty vectors are left out, and all
+    vectors of one key must have the same length.
     """
-    exploded = df.select(*keys, F.posexplode(vector_col).alias("_pos", "_x"))
-    per_pos = exploded.groupBy(*keys, "_pos").agg(
-        F.sum("_x").alias("_s"), F.count("*").alias("_n")
-    )
-    return per_pos.groupBy(*keys).agg(
+    count = F.col(count_col).cast("long") if count_col else F.lit(1).cast("long")
+    rows = df.filter(F.size(vector_col) > 0).select(*keys, F.col(vector_col).cast("array<double>").alias("_sum"), count.alias("_n"))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            group = np.zeros(len(batch), dtype=np.int64)
+            for column in batch.columns[:-2]:
+                codes = column.dictionary_encode(null_encoding="encode")
+                group = np.unique(group * len(codes.dictionary) + codes.indices.to_numpy(), return_inverse=True)[1]
+            _, first = np.unique(group, return_index=True)
+            vectors = batch.column("_sum")
+            sizes = vectors.value_lengths().to_numpy()
+            if (sizes != sizes[first][group]).any():
+                raise ValueError("vectors of one key differ in length")
+            starts = np.concatenate(([0], np.cumsum(sizes[first])))
+            ends = np.cumsum(sizes)
+            place = np.arange(ends[-1]) + np.repeat(starts[group] - ends + sizes, sizes)
+            values = vectors.flatten().fill_null(0.0).to_numpy()
+            sums = pa.array(np.bincount(place, weights=values, minlength=starts[-1]))
+            points = np.zeros(len(first), dtype=np.int64)
+            np.add.at(points, group, batch.column("_n").to_numpy())
+            own = [column.take(pa.array(first)) for column in batch.columns[:-2]]
+            sums = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), sums)
+            yield pa.RecordBatch.from_arrays([*own, sums, pa.array(points)], names=batch.schema.names)
+
+    partial = rows.mapInArrow(add, rows.schema).select(*keys, "_n", F.posexplode("_sum").alias("_pos", "_x"))
+    by_position = partial.groupBy(*keys, "_pos").agg(F.sum("_x").alias("_s"), F.sum("_n").alias("_n"))
+    return by_position.groupBy(*keys).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_s"))), lambda e: e["_s"]).alias("point_sum"),
-        F.max(F.when(F.col("_pos") == 0, F.col("_n"))).cast("long").alias("num_points"),
+        F.max("_n").alias("num_points"),
     )

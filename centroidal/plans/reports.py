@@ -123,18 +123,18 @@ def partial_sums(spark: SparkSession, root: str, shards: int = 16) -> DataFrame:
         "shard", F.pmod(F.col("vector_id"), F.lit(shards)).cast("int")
     )
     sums = vector_sum_by(labelled, ["model_id", "shard", "cluster"], "point")
-    present = labelled.select("model_id", "shard").distinct()
+    found = F.map_from_entries(F.collect_list(F.struct("cluster", F.struct("point_sum", "num_points"))))
+    shards_found = sums.groupBy("model_id", "shard").agg(found.alias("found"))
     usable = usable_centroids(cs, pds).join(latest_models(cs), ["dataset", "model_id"], "inner").select(
         "model_id", "cluster", F.size("centroid").alias("_dim")
     )
-    grid = present.join(usable, "model_id", "inner")
-    zeros = F.array_repeat(F.lit(0.0), F.col("_dim"))
-    return grid.join(sums, ["model_id", "shard", "cluster"], "left").select(
+    own = F.col("found")[F.col("cluster")]
+    return shards_found.join(usable, "model_id", "inner").select(
         "model_id",
         "shard",
         "cluster",
-        F.coalesce("point_sum", zeros).alias("point_sum"),
-        F.coalesce("num_points", F.lit(0)).cast("long").alias("num_points"),
+        F.coalesce(own["point_sum"], F.array_repeat(F.lit(0.0), F.col("_dim"))).alias("point_sum"),
+        F.coalesce(own["num_points"], F.lit(0)).cast("long").alias("num_points"),
     )
 
 
@@ -142,15 +142,13 @@ def merge_partials(spark: SparkSession, root: str) -> DataFrame:
     """Global centroids from per-partition partial sums: sum of sums over sum of counts."""
     (ps,) = _tables(spark, root, "partial_sums")
     rows = ps.dropDuplicates().filter(F.col("num_points") > 0)
-    sums = vector_sum_by(rows, ["run_id", "step", "cluster"], "point_sum").drop("num_points")
-    counts = rows.groupBy("run_id", "step", "cluster").agg(F.sum("num_points").alias("num_points"))
-    merged = sums.join(counts, ["run_id", "step", "cluster"])
+    merged = vector_sum_by(rows, ["run_id", "step", "cluster"], "point_sum", "num_points")
     return merged.select(
         "run_id",
         "step",
         "cluster",
         F.transform("point_sum", lambda x: x / F.col("num_points")).alias("centroid"),
-        F.col("num_points").cast("long").alias("num_points"),
+        "num_points",
     )
 
 

@@ -236,9 +236,11 @@ def label_upsert(
     by_period = f"{table_path}/arrivals"
     label_arrivals(stamped, point_datasets, models, "period").repartition("period").write.partitionBy("period").parquet(by_period)
     table = KeyedTable(spark, f"{table_path}/labelled", UPSERT_SCHEMA, "file_path", buckets=8)
-    periods = spark.read.schema(f"{UPSERT_SCHEMA}, period STRING").parquet(by_period).select("period").distinct()
-    for number, own in enumerate(sorted(r[0] for r in periods.collect())):
-        table.merge(number, spark.read.schema(UPSERT_SCHEMA).parquet(f"{by_period}/period={own}"), merge_labelled)
+    arrived = spark.read.schema(f"{UPSERT_SCHEMA}, period STRING").parquet(by_period)
+    touched = arrived.groupBy("period").agg(F.collect_set(table.bucket()).alias("buckets")).orderBy("period")
+    for number, own in enumerate(touched.collect()):
+        changes = spark.read.schema(UPSERT_SCHEMA).parquet(f"{by_period}/period={own['period']}")
+        table.merge(number, changes, merge_labelled, own["buckets"])
     return table.read()
 
 

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -42,21 +42,29 @@ class KeyedTable:
         ]
         return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], self.schema)
 
-    def merge(self, number: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.xxhash64(self.by), F.lit(self.buckets)).cast("int")
+
+    def merge(
+        self, number: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], touched: list[int] | None = None
+    ) -> list[int]:
         """Replace the touched buckets by ``combine(their rows, changes)``; the buckets rewritten.
 
-        Merges are numbered in ascending order.  ``changes`` is read twice.
+        Merges are numbered in ascending order.  ``changes`` is read once more to
+        find its buckets, unless ``touched`` names them.
         """
         if number <= self.merged:
             return []
-        bucket = F.pmod(F.xxhash64(self.by), F.lit(self.buckets)).cast("int")
-        touched = sorted(r[0] for r in changes.select(bucket).distinct().collect())
+        if touched is None:
+            touched = sorted(r[0] for r in changes.select(self.bucket()).distinct().collect())
         if touched:
             folder = f"{self.path}/merge-{number:06d}-{uuid.uuid4().hex}"
-            rows = combine(self.read(touched), changes).withColumn("bucket", bucket)
+            rows = combine(self.read(touched), changes).withColumn("bucket", self.bucket())
             rows.repartition(len(touched), "bucket").write.partitionBy("bucket").parquet(folder)
             self.folders |= dict.fromkeys(touched, folder)
-        listed = self.spark.createDataFrame([(number, self.folders)], "merged BIGINT, folders MAP<INT, STRING>")
-        listed.coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
+        folders = F.create_map(*[F.lit(x) for entry in self.folders.items() for x in entry]).cast("map<int,string>")
+        listed = self.spark.range(number, number + 1, 1, 1).select(F.col("id").alias("merged"), folders.alias("folders"))
+        listed.write.mode("append").parquet(f"{self.path}/versions")
         self.merged = number
         return touched

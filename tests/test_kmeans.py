@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from centroidal.functions.vectors import vector_sum_by
 from centroidal.operators.assign import assign_by_partition
 from centroidal.plans import fits, reports
 from centroidal.plans.kmeans import ModelSpec, fit_models
@@ -172,6 +173,32 @@ def test_join_and_partition_labellers_agree(spark, sf001):
     assert by_join == by_part and len(by_join) > 0
 
 
+def test_models_in_many_blocks_give_the_same_labels(spark):
+    # Centroids 0 and 3 are equal: ties between blocks go to the lowest id.
+    cents = [("a", 7, c, [float(x), 0.0]) for c, x in enumerate([5, 1, 9, 5, 20])] + [("b", 8, 4, [0.0])]
+    cents = spark.createDataFrame(cents, "g STRING, model_id BIGINT, cluster INT, centroid ARRAY<DOUBLE>")
+    rows = [(i, "a", [i * 0.7, 1.0]) for i in range(40)] + [(50, "b", [3.0]), (51, "c", [3.0]), (52, None, [1.0])]
+    points = spark.createDataFrame(rows, "i INT, g STRING, p ARRAY<DOUBLE>").repartition(3)
+    label = lambda size: sorted(
+        tuple(r) for r in assign_by_partition(points, cents, group_col="g", vector_col="p", keep=["i"], block_bytes=size).collect()
+    )
+    whole = label(1 << 20)
+    assert len(whole) == 41 and (7, 7, 0) in {r[:3] for r in whole} and whole[-1] == (50, 8, 4, 9.0)
+    assert label(130) == whole
+
+
+def test_vector_sums_by_several_keys(spark):
+    rows = [(k % 3 or None, "xy"[k % 2], [float(k)] * (1 + k % 2)) for k in range(600)] + [(1, "x", None), (1, "y", [])]
+    df = spark.createDataFrame(rows, "a INT, b STRING, v ARRAY<DOUBLE>").repartition(4)
+    want = {}
+    for a, b, v in rows:
+        if v:
+            total, n = want.get((a, b), ([0.0] * len(v), 0))
+            want[a, b] = [x + y for x, y in zip(total, v, strict=True)], n + 1
+    got = {(r["a"], r["b"]): (r["point_sum"], r["num_points"]) for r in vector_sum_by(df, ["a", "b"], "v").collect()}
+    assert got == want
+
+
 def test_partial_sums_total_to_cluster_spread(spark, sf001):
     ps = reports.partial_sums(spark, sf001)
     totals = {(r["model_id"], r["cluster"]): r["n"] for r in ps.groupBy("model_id", "cluster").agg(F.sum("num_points").alias("n")).collect()}
@@ -181,8 +208,6 @@ def test_partial_sums_total_to_cluster_spread(spark, sf001):
 
 
 def test_merge_partials_is_sum_over_count(spark):
-    from centroidal.functions.vectors import vector_sum_by
-
     rows = [(0, [3.0, 3.0], 3), (0, [5.0, 9.0], 1), (1, [0.0, 0.0], 0), (1, [8.0, 4.0], 2), (2, [0.0, 0.0], 0)]
     df = spark.createDataFrame(rows, "cluster INT, point_sum ARRAY<DOUBLE>, num_points BIGINT").filter("num_points > 0")
     sums = {r["cluster"]: r["point_sum"] for r in vector_sum_by(df, ["cluster"], "point_sum").collect()}

@@ -2,12 +2,13 @@ import math
 import os
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from centroidal.functions.formatting import format_double, vec_to_csv, vec_to_debug
+from centroidal.functions.formatting import format_doubles, vec_to_csv, vec_to_debug
 from centroidal.plans import lines as line_reports
 from centroidal.sources import text
 
@@ -91,6 +92,10 @@ def test_parse_examples(spark):
     assert by["\ufeff1,2"]["reason"] == "not_a_number"
 
 
+def rendered(*numbers):
+    return format_doubles(pa.array(numbers, pa.float64())).to_pylist()
+
+
 def test_format_examples():
     cases = [
         (1.0, "1.0"), (1e7, "1.0E7"), (1e-4, "1.0E-4"), (123.456, "123.456"), (0.001, "0.001"),
@@ -99,14 +104,14 @@ def test_format_examples():
         (float("inf"), "Infinity"), (-float("inf"), "-Infinity"), (100.0, "100.0"), (1.5e-5, "1.5E-5"),
         (-2.5, "-2.5"), (12345678.9, "1.23456789E7"), (5e-324, "4.9E-324"),
     ]
-    for x, want in cases:
-        assert format_double(x) == want, (x, format_double(x), want)
+    assert rendered(*[x for x, _ in cases]) == [want for _, want in cases]
+    assert rendered(1e-322, 1.04e-322, 2**-1074 * 3) == ["9.9E-323", "1.04E-322", "1.5E-323"]
 
 
 @settings(max_examples=500, deadline=None)
 @given(st.floats(allow_nan=False, allow_infinity=False))
 def test_format_round_trips(x):
-    s = format_double(x)
+    s = rendered(x)[0]
     assert float(s) == x
     assert re.fullmatch(r"-?[0-9]+\.[0-9]+(E-?[0-9]+)?", s)
     if s.find("E") >= 0:
