@@ -9,8 +9,10 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +92,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, segment: i
     ``page_id`` comes last, and rows that repeat the largest are responses too.
     Null ``html`` is an empty payload, a null ``url`` gives a record without
     address.  A file has ``records`` records at most, each of ``segment``
-    characters at most, so readers can hold a file.
+    characters at most.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("sha1", F.sha1(F.col("html").cast("binary")))
@@ -114,17 +116,24 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, segment: i
     writer.option("maxRecordsPerFile", records).text(path)
 
 
-def parse_records(data: bytes) -> Iterator[dict]:
-    """The records of one unpacked archive, as rows of ``RECORD``; raises ValueError if one is cut off."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode("utf-8", "replace").split(END)
-        if not lines[0].startswith("WARC/"):
-            raise ValueError(f"no record starts at byte {at}")
-        head = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
+def parse_records(archive: BinaryIO) -> Iterator[dict]:
+    """The records of one unpacked archive, as rows of ``RECORD``; raises ValueError if one is cut off.
+
+    The archive is read as a stream, one record at a time.
+    """
+    while line := archive.readline():
+        if line == b"\r\n":  # two of these end a record
+            continue
+        if not line.startswith(b"WARC/"):
+            raise ValueError(f"no record starts with {line[:40]}")
+        head = {}
+        while (line := archive.readline()) != b"\r\n":
+            if not line:
+                raise ValueError("the last record is cut off")
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            head[name.lower()] = value.strip()
         size = int(head["content-length"])
-        block = data[end + 4 : end + 4 + size]
+        block = archive.read(size)
         if len(block) != size:
             raise ValueError("the last record is cut off")
         number, total, page = (head.get(k) for k in ("warc-segment-number", "warc-segment-total-length", "x-page-id"))
@@ -139,7 +148,6 @@ def parse_records(data: bytes) -> Iterator[dict]:
             "digest": head.get("warc-payload-digest", "").removeprefix("sha1:"),
             "block": block,
         }
-        at = end + 4 + size + 4
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -152,12 +160,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
-                rows = []
-                for record in parse_records(gzip.decompress(content.as_py())):
-                    rows.append(record)
-                    if len(rows) == 500:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows = []
+                rows, size = [], 0
+                with gzip.open(pa.BufferReader(content.as_buffer())) as archive:
+                    for record in parse_records(io.BufferedReader(archive, 1 << 17)):
+                        rows.append(record)
+                        size += len(record["block"])
+                        if len(rows) == 500 or size > 8_000_000:
+                            yield pa.RecordBatch.from_pylist(rows, schema)
+                            rows, size = [], 0
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
