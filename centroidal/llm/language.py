@@ -22,6 +22,8 @@ from centroidal.sources.tables import read_table
 
 FEATURES = 1 << 14
 UNKNOWN = "und"
+#: Texts in no learned language score little more than chance; below this multiple of it an ambiguous text has none.
+LEAST_OVER_CHANCE = 4 / 3
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 
 
@@ -97,13 +99,20 @@ class LanguageModel:
         return names, scores, unsure
 
     def identify(self, text: Column | str) -> Column:
-        """A struct of ``lang``, ``score`` and ``ambiguous`` for a text column."""
+        """A struct of ``lang``, ``score``, ``ambiguous`` and ``known`` for a text column.
 
-        @F.arrow_udf("lang string, score double, ambiguous boolean")
+        ``known`` is false for texts without letters and for ambiguous ones whose
+        best language scores below ``LEAST_OVER_CHANCE`` times an even share.
+        """
+
+        @F.arrow_udf("lang string, score double, ambiguous boolean, known boolean")
         def predicted(texts: pa.Array) -> pa.Array:
             names, scores, unsure = self.predict(texts.to_pylist())
+            known = ~unsure | (scores * len(self.languages) >= LEAST_OVER_CHANCE)
+            known &= np.array([name != UNKNOWN for name in names], dtype=bool)
             return pa.StructArray.from_arrays(
-                [pa.array(names, pa.string()), pa.array(scores), pa.array(unsure)], ["lang", "score", "ambiguous"]
+                [pa.array(names, pa.string()), pa.array(scores), pa.array(unsure), pa.array(known)],
+                ["lang", "score", "ambiguous", "known"],
             )
 
         return predicted(text)

@@ -14,14 +14,15 @@ from centroidal.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose text has a language; those without text or letters go.
+    """Keep documents in one of the languages that the documents name.
 
+    Texts without letters go, and so do those that fit none of these languages.
     If no document names its language, none can be learned, and every text with a letter stays.
     """
     model = language.fit(docs)
     if not model.languages:
         return docs.filter(docs["text"].rlike(r"\p{L}"))
-    return docs.filter(model.identify("text")["lang"] != language.UNKNOWN)
+    return docs.filter(model.identify("text")["known"])
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

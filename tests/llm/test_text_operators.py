@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import io
 import math
 import re
 from collections import Counter
@@ -221,6 +222,26 @@ def test_documents_stay_if_none_names_its_language(spark):
     assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, frame, "").collect()) == [0, 1]
 
 
+def test_the_whole_pipeline_on_odd_rows(spark, tmp_path):
+    """Made-up languages: one has no labelled rows, so its text is rejected."""
+    syllables = {"aa": ["ka", "lo", "mi"], "bb": ["str", "un", "ge"], "cc": ["qui", "eau", "oi"], "dd": ["zy", "py", "vv"]}
+    random = np.random.default_rng(4)
+    text = lambda lang, n=60: " ".join("".join(random.choice(syllables[lang], 3)) for _ in range(n))
+    rows = [(k, text(lang), lang, f"s{k % 2}") for k, lang in enumerate(["aa", "bb", "cc", "dd"] * 15) if lang != "dd"]
+    near = rows[0][1].rsplit(" ", 1)[0] + " milolo"
+    odd = [(100, rows[0][1] + "\n", "aa", None), (101, near, None, "s0"), (102, None, "aa", "s0"), (103, "", None, None)]
+    odd += [(104, "12 !", "bb", "s1"), (105, text("dd"), None, "s0"), (106, text("bb", 20_000), "bb", "s1"), rows[1]]
+    frame = spark.createDataFrame([*rows, *odd], "doc_id long, text string, lang string, source string")
+    frame.write.parquet(str(tmp_path / "documents.parquet"))
+    known = {r["doc_id"] for r in corpus_pipeline.known_language(spark, frame, "").collect()}
+    assert known == {r[0] for r in [*rows, *odd]} - {102, 103, 104, 105}
+    once = corpus_pipeline.without_near_copies(spark, corpus_pipeline.without_copies(spark, frame.filter(F.col("doc_id").isin(*known)), ""), "")
+    kept = [r["doc_id"] for r in once.collect()]
+    assert len(kept) == len(set(kept)) == len(rows) + 1 and len({0, 100, 101} & set(kept)) == 1
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert found and {r["doc_id"] for r in found} <= set(kept) and all(r["restored"] for r in found)
+
+
 def test_distrust_flows_back_to_hosts_that_link_to_blocked_ones(spark):
     page = lambda k, url, *links: (k, url, "".join(f'<a href="{link}">x</a>' for link in links), "clash")
     rows = [
@@ -308,6 +329,9 @@ def test_archives_compressed_record_by_record_are_read_whole(spark, tmp_path):
     ).encode()
     (tmp_path / "part-0.warc.gz").write_bytes(b"".join(gzip.compress(page(k)) for k in range(3)))
     assert sorted(bytes(r["block"]) for r in warc.read_records(spark, str(tmp_path)).collect()) == [b"x0", b"x1", b"x2"]
+    for cut in (-5, 40):
+        with pytest.raises(ValueError, match="cut off"):
+            list(warc.parse_records(io.BytesIO(page(1)[:cut])))
 
 
 def test_a_mix_keeps_a_column_named_like_an_unnamed_one(spark):
