@@ -34,7 +34,7 @@ from centroidal.plans.reports import latest_usable_centroids
 from centroidal.session import new_work_dir
 from centroidal.sources import text
 from centroidal.sources.tables import read_table
-from centroidal.streaming.keyed_table import KeyedTable
+from centroidal.streaming.keyed_table import LayeredTable
 
 
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -207,12 +207,9 @@ def label_arrivals(arrivals: DataFrame, point_datasets: DataFrame, models: DataF
     )
 
 
-def merge_labelled(state: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Add labelled arrivals to the table: lines already there get their new deliveries, others are inserted.
-
-    ``arrived`` holds only ``landed_at`` values that earlier merges did not have.
-    """
-    return state.unionByName(arrived.select(state.columns)).groupBy(*_LABELLED).agg(
+def fold_labelled(rows: DataFrame) -> DataFrame:
+    """One row per line from rows of the table that count different deliveries."""
+    return rows.groupBy(*_LABELLED).agg(
         F.min("first_landed_at").alias("first_landed_at"), F.max("last_landed_at").alias("last_landed_at"),
         F.sum("deliveries").alias("deliveries"),
     )
@@ -228,19 +225,19 @@ def label_upsert(
 ) -> DataFrame:
     """Merge the arrivals of each ``period`` (``day``, ``week``, ``month``) in order; return the final table.
 
-    Lines are labelled once and kept by period.  Each merge rewrites only the
-    buckets of the table that its files fall into.
+    Lines are labelled once and kept by period.  What a merge costs depends on its
+    arrivals, not on the size of the table: see :class:`LayeredTable`.
     """
     models = latest_models_for_join(centroid_sets, point_datasets)
     stamped = point_lines.withColumn("period", F.date_format(F.date_trunc(period, "landed_at"), "yyyyMMdd"))
     by_period = f"{table_path}/arrivals"
-    label_arrivals(stamped, point_datasets, models, "period").repartition("period").write.partitionBy("period").parquet(by_period)
-    table = KeyedTable(spark, f"{table_path}/labelled", UPSERT_SCHEMA, "file_path", buckets=8)
+    labelled = label_arrivals(stamped, point_datasets, models, "period")
+    # Rebalancing splits a period with very many lines over several tasks.
+    labelled.hint("rebalance", F.col("period")).write.partitionBy("period").parquet(by_period)
+    table = LayeredTable(spark, f"{table_path}/labelled", UPSERT_SCHEMA, fold_labelled)
     arrived = spark.read.schema(f"{UPSERT_SCHEMA}, period STRING").parquet(by_period)
-    touched = arrived.groupBy("period").agg(F.collect_set(table.bucket()).alias("buckets")).orderBy("period")
-    for number, own in enumerate(touched.collect()):
-        changes = spark.read.schema(UPSERT_SCHEMA).parquet(f"{by_period}/period={own['period']}")
-        table.merge(number, changes, merge_labelled, own["buckets"])
+    for number, (own,) in enumerate(arrived.select("period").distinct().orderBy("period").collect()):
+        table.merge(number, arrived.filter(F.col("period").eqNullSafe(own)).drop("period"))
     return table.read()
 
 

@@ -1,4 +1,4 @@
-"""A table that grows by merges which rewrite only what they touch."""
+"""Tables that grow by merges which rewrite only a small part of them."""
 
 from __future__ import annotations
 
@@ -68,3 +68,54 @@ class KeyedTable:
         listed.write.mode("append").parquet(f"{self.path}/versions")
         self.merged = number
         return touched
+
+
+class LayeredTable:
+    """Rows in layers, one row per key in each, for tables that take in many merges.
+
+    A merge folds its changes with the newest layers that stand for as many merges
+    as it has gathered so far, as a binary counter carries, and writes one layer in
+    their place.  So a row is rewritten at most log2(merges) times, however many rows
+    the table holds.  Reading folds the few layers left to one row per key, which
+    shows every merge's updates at once.  ``fold`` makes one row per key of any rows
+    of the table.
+
+    Readers see a merge once its list of layers is written; a merge whose number is
+    already there is skipped.  Older folders stay until the table's owner removes them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame]):
+        self.spark, self.path, self.schema, self.fold = spark, path.rstrip("/"), schema, fold
+        self.merged, self.layers = -1, []
+        try:
+            last = spark.read.parquet(f"{self.path}/versions").orderBy(F.desc("merged")).first()
+            self.merged, self.layers = last["merged"], [(x["carries"], x["folder"]) for x in last["layers"]]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # a new table has no list yet
+                raise
+
+    def read(self) -> DataFrame:
+        """The current rows, one per key."""
+        if not self.layers:
+            return self.spark.createDataFrame([], self.schema)
+        return self.fold(self._rows(self.layers))
+
+    def _rows(self, layers: list[tuple[int, str]]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[folder for _, folder in layers])
+
+    def merge(self, number: int, changes: DataFrame) -> None:
+        """Update the rows whose keys are in ``changes`` and insert the others.  Merges are numbered in ascending order."""
+        if number <= self.merged:
+            return
+        kept, carries = list(self.layers), 0
+        while kept and kept[-1][0] == carries:
+            kept.pop()
+            carries += 1
+        taken = self.layers[len(kept):]
+        folder = f"{self.path}/merge-{number:06d}-{uuid.uuid4().hex}"
+        self.fold(self._rows(taken).unionByName(changes) if taken else changes).write.parquet(folder)
+        layers = [*kept, (carries, folder)]
+        listed = F.array(*[F.struct(F.lit(n).alias("carries"), F.lit(f).alias("folder")) for n, f in layers])
+        version = self.spark.range(number, number + 1, 1, 1).select(F.col("id").alias("merged"), listed.alias("layers"))
+        version.write.mode("append").parquet(f"{self.path}/versions")
+        self.merged, self.layers = number, layers

@@ -1,10 +1,12 @@
+from datetime import datetime, timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from centroidal.plans import jobs, lines, reports
 from centroidal.streaming import anomalies, files, ingest
-from centroidal.streaming.keyed_table import KeyedTable
+from centroidal.streaming.keyed_table import KeyedTable, LayeredTable
 
 
 @pytest.fixture(scope="module")
@@ -197,6 +199,32 @@ def test_each_day_is_merged_once(spark, sf0001, scratch):
     assert sorted(map(tuple, days)) == sorted(map(tuple, whole))
 
 
+def test_daily_merges_rewrite_few_rows_of_the_table(spark, scratch):
+    """Eight days bring a new line each to one file, the last also the first line again; all made up for the test."""
+    stamp = lambda day: datetime(2024, 5, day, 12)
+    landed = [(day, "d", "f", day, f"{day}.0", stamp(day)) for day in range(1, 9)] + [(1, "d", "f", 1, "1.0", stamp(8))]
+    pl = spark.createDataFrame(landed, "line_id long, dataset string, file_path string, line_no long, value string, landed_at timestamp")
+    pds = spark.createDataFrame([("d", 1)], "dataset string, dim int")
+    cs = spark.createDataFrame(
+        [(1, "r", "d", stamp(1), 0, [0.0]), (1, "r", "d", stamp(1), 1, [9.0])],
+        "model_id long, run_id string, dataset string, created_at timestamp, cluster int, centroid array<double>")
+    found = {r["line_no"]: r for r in ingest.label_upsert(spark, pl, pds, cs, f"{scratch}/t").collect()}
+    assert {n: (r["cluster"], r["deliveries"]) for n, r in found.items()} == {n: (int(n > 4), 1 + (n == 1)) for n in range(1, 9)}
+    assert found[1]["last_landed_at"] - found[1]["first_landed_at"] == timedelta(days=7)
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/t/labelled/merge-*").count()
+    assert written <= 8 * 3  # rewriting the table every day takes 36
+
+
+def test_a_layered_table_is_current_after_every_merge(spark, scratch):
+    fold = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    for number in range(5):  # opened anew each time, as after a stop
+        table = LayeredTable(spark, f"{scratch}/t", "k INT, n BIGINT", fold)
+        changes = spark.createDataFrame([(0, 1), (number + 1, 1)], "k INT, n BIGINT")
+        table.merge(number, changes)
+        table.merge(number, changes)  # a replay changes nothing
+        assert {r["k"]: r["n"] for r in table.read().collect()} == {0: number + 1} | dict.fromkeys(range(1, number + 2), 1)
+
+
 def test_a_merge_rewrites_what_it_touches_and_runs_once(spark, scratch):
     rows = lambda *r: spark.createDataFrame(r, "k INT, n INT")
     add = lambda old, new: old.unionByName(new).groupBy("k").agg({"n": "sum"}).toDF("k", "n").selectExpr("k", "int(n) AS n")
