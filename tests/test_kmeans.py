@@ -299,6 +299,23 @@ def test_scalability_varies_size_dimension_and_clusters(spark, sf0001):
     assert finer["k"] == 3 and finer["points"] == base["points"]
 
 
+def test_scalability_parses_points_once_and_seeds_different_clusters(spark, sf0001, monkeypatch):
+    from centroidal.plans import fits
+
+    plans, clusters = [], []
+
+    def watched(points, specs, **options):
+        plans.append(points._jdf.queryExecution().optimizedPlan().toString())
+        results = fit_models(points, specs, **options)
+        clusters.append(sum(len(r.centroids) for r in results) / len(results))
+        return results
+
+    monkeypatch.setattr(fits, "fit_models", watched)
+    fits.scalability_benchmark(spark, sf0001, settings=((1, 1, 2), (2, 1, 2)), steps=1).collect()
+    assert len(plans) == 3 and all("InMemoryRelation" in plan for plan in plans)
+    assert clusters[2] == clusters[1] > 1.5
+
+
 def test_loss_is_right_when_seeds_lie_far_from_the_points(spark):
     """Points near a million, spread by 0.1, started from the origin and from a third of the way."""
     points = (1_000_000 + np.random.default_rng(8).normal(0, 0.1, (2000, 2))).tolist()
