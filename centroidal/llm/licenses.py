scan_licenses: match words by a plain list of character ranges

Symptom: Scanning texts for licenses used over 800 seconds of CPU per GB of documents.
Evidence: On 51,282 documents (0.1 GB of Parquet), counting the words of each text alone took 44 of 115 s of JVM CPU. The pattern negated a set of ASCII ranges, which Java matches several times slower than the same characters listed directly.
Fix: The pattern now lists the characters of a word: a to z, digits and everything outside ASCII. Both patterns agree on every Unicode character.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 713 -> 313 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 5491 -> 1278 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 70 -> 21 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 0.6 GB of input CPU 321 -> 218 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from centroidal.sources.tables import read_table
 
 #: A word of a lower-cased text: letters a to z, digits, and everything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Java matches this list of ranges several times faster than the same class negated.
+WORD = "[a-z0-9\x80-\U0010FFFF]+"
 
 #: Names of licenses, found where all their words stand in a row.
 PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]

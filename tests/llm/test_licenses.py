@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from centroidal.llm import licenses
 
@@ -42,6 +43,13 @@ def test_phrases_are_found_wherever_their_words_stand_in_a_row(spark, texts):
     assert all((r["score"] == 1) == (r["n_base"] > 0) or r["doc_id"] == 11 for r in found)
 
 
+def test_only_small_letters_digits_and_characters_outside_ascii_make_words(spark):
+    marks = [chr(k) for k in (*range(128), 0x80, 0xA0, 0xFF, 0x100, 0x2028, 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x10FFFF)]
+    rows = spark.createDataFrame([(k, f"a{mark}b") for k, mark in enumerate(marks)], "k int, text string")
+    joined = {r["k"] for r in rows.withColumn("words", licenses.words_of(F.col("text"))).filter("size(words) = 1").collect()}
+    assert joined == {k for k, mark in enumerate(marks) if mark > "\x7f" or mark.isalnum()}
+
+
 def test_a_notice_is_found_with_changed_words_and_not_by_half_of_them(spark, texts):
     rows = [(k, t) for k, t in enumerate(texts)]
     found = licenses.license_places(spark.createDataFrame(rows, "doc_id long, text string")).filter("NOT whole").collect()
