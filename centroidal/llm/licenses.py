scan_licenses: build runs of words only where a template can match

Symptom: Most of the CPU left in scan_licenses went into word runs that no template contains.
Evidence: On 51,282 documents (0.1 GB of Parquet) the step that finds template runs took 66 of 94 s of JVM CPU. It joined the words of every run of every text, though few words stand in a template at all.
Fix: Texts are split into single words first, and a run is built and looked up only from words on that occur in a template. Texts are cut into words once in this step.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 713 -> 313 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 5491 -> 1278 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 70 -> 21 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 0.6 GB of input CPU 321 -> 218 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -39,10 +39,15 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
 
 
+def run_at(words: Column, place: Column, length: int) -> Column:
+    """The ``length`` words from ``place`` (counted from 0) on, joined by spaces; fewer at the end."""
+    return F.array_join(F.slice(words, place + 1, length), " ")
+
+
 def runs_of(words: Column, length: int) -> Column:
     """All runs of ``length`` words, each joined by spaces; none if there are fewer words."""
     starts = F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(0)))
-    return F.transform(starts, lambda _, k: F.array_join(F.slice(words, k + 1, length), " "))
+    return F.transform(starts, lambda _, k: run_at(words, k, length))
 
 
 def template_runs(
@@ -78,9 +83,14 @@ def license_places(
     ``least`` of its runs lie on diagonals within ``slack`` of the strongest one.
     Words are compared as well as their hashes.  Equal rows give their places once.
     """
+    phrases, notices = list(phrases), list(notices)
     templates = F.broadcast(template_runs(docs.sparkSession, phrases, notices, length))  # as large as the templates given
     words = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), words_of(F.col("text")).alias("words"))
-    runs = words.select("doc_id", "text_key", F.posexplode(runs_of(F.col("words"), length)).alias("at", "found"))
+    # Most words stand in no template, so no run is built from them on.  The outer form gives a text without
+    # words a null; for the other form Spark would look for such texts first and cut each into words once more.
+    places = words.select("doc_id", "text_key", "words", F.posexplode_outer("words").alias("at", "word"))
+    known = sorted({word for _, template in [*phrases, *notices] for word in template.split(" ")})
+    runs = places.filter(F.col("word").isin(known)).withColumn("found", run_at(F.col("words"), F.col("at"), length))
     same = (F.xxhash64("found") == F.col("run_hash")) & (F.col("found") == F.col("run"))
     text = ["doc_id", "text_key", "template", "label", "whole", "total"]
     diagonals = (

@@ -58,6 +58,20 @@ def test_a_notice_is_found_with_changed_words_and_not_by_half_of_them(spark, tex
     assert place["end"] == len(texts[11].split()) - 1 and 0.8 <= place["share"] < 1
 
 
+def test_texts_are_cut_into_words_once_and_only_templates_into_all_their_runs(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    plan = licenses.license_places(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
+    assert plan.count("posexplode(transform(") == 1
+
+
+@pytest.mark.parametrize("length", [1, 2, 3])
+def test_runs_of_any_length_up_to_the_end_of_a_text(spark, length):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b"), (3, "x a b c a b c"), (4, "c"), (5, "a b x")], "doc_id int, text string")
+    found = licenses.license_places(docs, phrases=[("abc", "a b c")], notices=[], length=length).collect()
+    assert sorted((r["doc_id"], r["start"], r["end"]) for r in found) == [(1, 0, 3), (3, 1, 4), (3, 4, 7)]
+
+
 def test_no_documents_and_short_templates(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     assert licenses.scan_licenses(nothing).count() == 0
